@@ -43,6 +43,11 @@ class TableName(NamedTuple):
         return ".".join(self)
 
 
+def quoted(*pieces: str) -> str:
+    """An identifier with each piece in backticks, so that dots and spaces are plain characters."""
+    return ".".join("`" + piece.replace("`", "``") + "`" for piece in pieces)
+
+
 def cleaned(name: str) -> str:
     """:func:`clean_name` for a single name."""
     return re.sub(NOT_ALPHANUMERIC, "_", name)

@@ -47,8 +47,10 @@ def number_rows(ordered: DataFrame, column: str = "row_no") -> DataFrame:
     )
 
 
-def assign_batches(ordered: DataFrame, batch_size: int) -> DataFrame:
-    """Add ``batch_id`` and ``batch_offset``, both from 0, following the frame's own order.
+def assign_batches(
+    ordered: DataFrame, batch_size: int, batch_id: str = "batch_id", offset: str = "batch_offset"
+) -> DataFrame:
+    """Add each row's batch and its offset there, both from 0, following the frame's own order.
 
     Every batch but the last has exactly ``batch_size`` rows.
     """
@@ -56,8 +58,8 @@ def assign_batches(ordered: DataFrame, batch_size: int) -> DataFrame:
     row_no = F.col("_row_no")
     return (
         number_rows(ordered, "_row_no")
-        .withColumn("batch_id", F.call_function("div", row_no, F.lit(batch_size)))
-        .withColumn("batch_offset", (row_no % batch_size).cast("int"))
+        .withColumn(batch_id, F.call_function("div", row_no, F.lit(batch_size)))
+        .withColumn(offset, (row_no % batch_size).cast("int"))
         .drop("_row_no")
     )
 
@@ -69,32 +71,31 @@ def process_batches(
     batch_size: int,
     *,
     as_arrow: bool = False,
+    finished: DataFrame | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Call ``function(batch_id, rows)`` on each batch of :func:`assign_batches`.
 
     The function sees its batch whole and in order, and returns a frame with the columns of
     ``schema``. It should be safe to repeat, since Spark reruns the tasks of a lost executor.
-    """
-    numbered = assign_batches(ordered, batch_size)
-    return apply_to_batches(numbered, function, schema, as_arrow=as_arrow)
-
 
-def apply_to_batches(
-    numbered: DataFrame,
-    function: Callable[[int, Batch], Batch],
-    schema: Schema,
-    *,
-    as_arrow: bool = False,
-) -> DataFrame:
-    """:func:`process_batches` for rows that :func:`assign_batches` has already numbered."""
+    Work can be done in instalments: the batch ids in the one-column frame ``finished`` are passed
+    over, and ``stop_after`` ends this instalment after so many of the others.
+    """
+    numbered = assign_batches(ordered, batch_size, "_batch", "_offset")
+    if finished is not None:
+        numbered = numbered.join(finished.toDF("_batch"), "_batch", "left_anti")
+    if stop_after is not None:
+        instalment = numbered.select("_batch").distinct().orderBy("_batch").limit(stop_after)
+        numbered = numbered.join(instalment, "_batch", "left_semi")
     struct = as_struct(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def call(key, rows):
-        batch = rows.sort_by("batch_offset").drop_columns(["batch_id", "batch_offset"])
+        batch = rows.sort_by("_offset").drop_columns(["_batch", "_offset"])
         return _from_caller(function(key[0].as_py(), _for_caller(batch, as_arrow)), arrow_schema)
 
-    return numbered.groupBy("batch_id").applyInArrow(call, struct)
+    return numbered.groupBy("_batch").applyInArrow(call, struct)
 
 
 def map_batches(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeops.functions.names import quoted
+
 Columns = str | Sequence[str]
 
 
@@ -39,6 +41,7 @@ def latest_per_key(rows: DataFrame, keys: Columns, order_by: Columns) -> DataFra
     Each task reduces its own rows first, so a hot key sends one row per task into the shuffle.
     """
     keys = column_list(keys)
-    rest = [name for name in rows.columns if name not in keys]
+    rest = [quoted(name) for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*rest), F.struct(*column_list(order_by))).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+    reduced = rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+    return reduced.select(*map(quoted, rows.columns))

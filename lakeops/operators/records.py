@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeops.functions.csv_text import csv_fields, csv_header, csv_records
 from lakeops.functions.json_text import has_value, json_fields, json_type, json_value
-from lakeops.functions.names import clean_name
+from lakeops.functions.names import clean_name, quoted
 from lakeops.functions.values import parse_value
 from lakeops.session import Schema, as_struct
 
@@ -33,7 +33,7 @@ def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     struct = as_struct(schema)
     fields = F.col("_fields")
     extra = F.map_filter(fields, lambda name, _: ~name.isin(struct.names))
-    misfits = (has_value(fields[name]) & F.col(name).isNull() for name in struct.names)
+    misfits = (has_value(fields[name]) & F.isnull(quoted(name)) for name in struct.names)
     return (
         lines.where(F.trim("raw_line") != "")
         .withColumn("_fields", json_fields(F.col("raw_line")))
@@ -55,7 +55,7 @@ def parse_csv_fields(records: DataFrame, schema: Schema) -> DataFrame:
         f.name: F.when(texts[f.name] != "", parse_value(texts[f.name], f.dataType)) for f in struct
     }
     malformed = ~F.array_size("fields").eqNullSafe(len(struct))
-    misfits = ((text != "") & F.col(name).isNull() for name, text in texts.items())
+    misfits = ((text != "") & F.isnull(quoted(name)) for name, text in texts.items())
     typed = records.withColumns(values)
     return typed.withColumn("reason", _reason(malformed, misfits)).drop("fields")
 

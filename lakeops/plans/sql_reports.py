@@ -317,8 +317,11 @@ def asset_details(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-ASSET_DETAILS_SQL = """
-SELECT asset_id, lower(trim(title, ' ')) AS title_clean, length(title)::INT AS title_length,
+# DuckDB lower-cases letter by letter, so Unicode's rule for a final sigma is spelled out.
+ASSET_DETAILS_SQL = r"""
+SELECT asset_id,
+       lower(regexp_replace(trim(title, ' '), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS title_clean,
+       length(title)::INT AS title_length,
        date_trunc('month', created_date)::DATE AS created_month,
        (updated_at::DATE - created_date)::INT AS days_to_update,
        CASE WHEN json_type(TRY_CAST(props AS JSON), '$.origin.tool') = 'VARCHAR'

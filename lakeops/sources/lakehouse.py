@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import threading
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.errors import ColumnMismatch, InvalidWriteMode, TableAlreadyExists, TableNotFound
-from lakeops.functions.names import DEFAULT_CATALOG, DEFAULT_SCHEMA, TableName, cleaned
+from lakeops.functions.names import DEFAULT_CATALOG, DEFAULT_SCHEMA, TableName, cleaned, quoted
 from lakeops.operators.batches import Batch, check_batch_size, process_batches
 from lakeops.scratch import new_folder
 from lakeops.session import Schema, as_frame, as_struct
@@ -204,8 +205,12 @@ class Lakehouse:
     def rewrite_table(self, name: Name, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table by a function of itself, keeping its partitioning."""
         rows = change(self.read_table(name))
-        columns = self.spark.catalog.listColumns(self.identifier(name))
-        self.write_table(rows, name, partition_by=[c.name for c in columns if c.isPartition])
+        self.write_table(rows, name, partition_by=self.describe(name).get("partition_columns", ()))
+
+    def describe(self, name: Name) -> dict[str, Any]:
+        """What the catalog knows about a table, such as ``location`` and ``partition_columns``."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(name)} AS JSON")
+        return json.loads(described.first()[0])
 
     def attach_table(
         self, name: Name, path: str, columns: Schema, file_format: str = "parquet", **options: str
@@ -260,7 +265,8 @@ class Lakehouse:
         stored = self.read_table(name).columns
         if sorted(map(str.lower, rows.columns)) != sorted(map(str.lower, stored)):
             raise ColumnMismatch(f"table {name} has the columns {stored}, not {rows.columns}")
-        rows.select(*map(quoted, stored)).write.insertInto(self.identifier(name))
+        insert = f"INSERT INTO {self.identifier(name)} BY NAME SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(insert, rows=rows)
         self.spark.catalog.refreshTable(self.identifier(name))
 
     def _replace(self, rows: DataFrame, name: TableName, partition_by: Sequence[str]) -> None:
@@ -291,11 +297,9 @@ class Lakehouse:
     def _rename(self, old: TableName, new: TableName) -> None:
         target = quoted(self._namespace(new)[1], _storable(new.table))
         self.spark.sql(f"ALTER TABLE {self.identifier(old)} RENAME TO {target}")
-
-
-def quoted(*pieces: str) -> str:
-    """An identifier for SQL text, each of its pieces in backticks."""
-    return ".".join("`" + piece.replace("`", "``") + "`" for piece in pieces)
+        if "partition_columns" in self.describe(new):
+            # Spark's in-memory catalog moves the files but lets the partitions point at the old place.
+            self.spark.sql(f"REPAIR TABLE {self.identifier(new)} SYNC PARTITIONS")
 
 
 def _storable(name: str) -> str:

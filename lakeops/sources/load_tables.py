@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import json
 import threading
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeops.errors import ColumnMismatch
+from lakeops.functions.names import quoted
 from lakeops.operators.joins import Columns, column_list, latest_per_key
 from lakeops.session import Schema, as_struct
-from lakeops.sources.lakehouse import Lakehouse, Name, quoted
+from lakeops.sources.lakehouse import Lakehouse, Name
 
 _SCHEMA_CHANGE_LOCK = threading.Lock()
 
@@ -51,7 +50,8 @@ class LoadTable:
         values = [f"{column}={load[column]:d}" for column in self._load_key.names]
         partition = f"PARTITION ({', '.join(values)})"
         if not spark.sql(f"SHOW PARTITIONS {self._identifier} {partition}").collect():
-            rows.write.mode("overwrite").parquet("/".join([self._details["location"], *values]))
+            folder = "/".join([self.lake.describe(self.name)["location"], *values])
+            rows.write.mode("overwrite").parquet(folder)
             spark.sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {partition}")
 
     def read(self) -> DataFrame:
@@ -62,13 +62,8 @@ class LoadTable:
         """The number of stored loads."""
         return len(self.lake.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect())
 
-    @cached_property
-    def _details(self) -> dict:
-        described = self.lake.spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier} AS JSON")
-        return json.loads(described.first()[0])
-
     def _widen(self, columns: StructType) -> None:
-        if self._details.get("partition_columns") != self._load_key.names:
+        if self.lake.describe(self.name).get("partition_columns") != self._load_key.names:
             raise ColumnMismatch(f"table {self.name} is not partitioned by {self._load_key.names}")
         stored = {field.name.lower(): field.dataType for field in self.read().schema}
         clashes = [f.name for f in columns if stored.get(f.name.lower(), f.dataType) != f.dataType]

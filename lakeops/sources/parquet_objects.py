@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeops.functions.keys import folder_prefix, without_prefix
-from lakeops.operators.batches import apply_to_batches, assign_batches, check_batch_size
+from lakeops.operators.batches import check_batch_size, process_batches
 from lakeops.operators.joins import lookup
 from lakeops.scratch import materialize
 from lakeops.session import Schema, as_struct
@@ -129,13 +129,16 @@ def export_batches(
 
     name = without_prefix(F.col("object_key"), prefix)
     number = F.regexp_extract(name, r"\A(0|[1-9]\d*)\.parquet\z", 1).try_cast("bigint")
-    finished = store.list(prefix).select(number.alias("batch_id"))
-    due = assign_batches(ordered, batch_size).join(finished, "batch_id", "left_anti")
-    if stop_after is not None:
-        first = due.select("batch_id").distinct().orderBy("batch_id").limit(stop_after)
-        due = due.join(first, "batch_id", "left_semi")
-    receipt = "object_key string, batch_id bigint, n_rows bigint"
-    return materialize(apply_to_batches(due, write, receipt, as_arrow=True), "exported")
+    written = process_batches(
+        ordered,
+        write,
+        "object_key string, batch_id bigint, n_rows bigint",
+        batch_size,
+        as_arrow=True,
+        finished=store.list(prefix).select(number),
+        stop_after=stop_after,
+    )
+    return materialize(written, "exported")
 
 
 def _read_split(

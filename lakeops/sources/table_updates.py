@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeops.functions.names import quoted
 from lakeops.operators.joins import Columns, column_list, latest_per_key
-from lakeops.sources.lakehouse import Lakehouse, Name, quoted
+from lakeops.sources.lakehouse import Lakehouse, Name
 from lakeops.sources.load_tables import LoadTable
 
 
@@ -44,7 +45,7 @@ def merge_into(
         candidates = stored.withColumn("_stored", F.lit(True)).unionByName(
             incoming.withColumn("_stored", F.lit(False))
         )
-        values = F.struct(*(name for name in candidates.columns if name not in keys))
+        values = F.struct(*(quoted(name) for name in candidates.columns if name not in keys))
         rank = F.struct(*column_list(order_by), "_stored")
         winners = (
             candidates.groupBy(*keys)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from lakeops.errors import JobRefused, UnsafeKey
 from lakeops.functions.content import without_carriage_return
 from lakeops.functions.keys import FORMAT_SUFFIXES, data_format, key_of_uri
 from lakeops.operators.joins import lookup
@@ -26,6 +27,13 @@ COLUMNAR_FORMATS = ("parquet", "orc")
 # Spark would ignore a file that is a week older than the newest one. Here only the key counts.
 _ANY_AGE = "100000d"
 
+# On a mounted disk Hadoop looks for a checksum file beside each file, and fails to name one if the
+# file's name has a colon. Landed files have no such checksums.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # Writes the fields of a record back as they were read, for the quarantine.
 _CSV_AS_READ = {
     "escape": '"',
@@ -112,14 +120,23 @@ class LandingFolder:
             maxFileAge=_ANY_AGE,
             maxFilesPerTrigger=files_per_load,
             lineSep="\n",
+            **_WITHOUT_CHECKSUM_FILES,
         )
 
     def _load(self, reader: DataStreamReader, source: str) -> DataFrame:
-        folder = self.folder.removesuffix("/")
-        self.store.files.create_folder(folder)
-        rows = reader.format(source).load(self.store.files.pattern(folder))
+        rows = reader.format(source).load(self._watched_path())
         return self._with_key(rows, F.col("_metadata.file_path"))
 
+    def _watched_path(self) -> str:
+        """The folder as Spark reads it. A job may start before its first file, so it is created."""
+        files = self.store.files
+        try:
+            if not files.is_folder(self.folder):
+                files.create_folder(self.folder)
+        except (UnsafeKey, FileExistsError, NotADirectoryError) as error:
+            raise JobRefused(f"{self.folder!r} cannot be a folder of the landing store") from error
+        return files.pattern(self.folder.removesuffix("/"))
+
     def _lines(self, reader: DataStreamReader, name: str) -> DataFrame:
         line = without_carriage_return(F.col("value"))
         return self._load(reader, "text").select("file_key", line.alias(name))

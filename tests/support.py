@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from lakeops import ObjectStore
+from lakeops.session import literal_frame
 from lakeops.sources.datasets import SCHEMAS
+from lakeops.sources.files import FileTree
 
 
 def data_folder(scale: str) -> str:
@@ -49,6 +54,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert_rows(frame, expected.fetchall())
 
 
+def keys_frame(spark: SparkSession, *keys: str | None) -> DataFrame:
+    """A frame of object keys."""
+    return literal_frame(spark, zip(keys), "object_key string")
+
+
 def write_files(root: Path, files: Mapping[str, bytes | str]) -> None:
     """Create files below a folder."""
     for key, content in files.items():
@@ -62,6 +72,26 @@ def read_files(root: Path) -> dict[str, bytes]:
     return {str(p.relative_to(root)): p.read_bytes() for p in root.rglob("*") if p.is_file()}
 
 
+def file_identities(root: Path) -> dict[Path, tuple[int, int]]:
+    """Something for each file that changes whenever the file is written again."""
+    return {p: (p.stat().st_ino, p.stat().st_mtime_ns) for p in root.rglob("*") if p.is_file()}
+
+
+def breaking_store(spark: SparkSession, root: Path, n_writes: int) -> ObjectStore:
+    """A store that fails the whole job once its single task has written so many files."""
+
+    class BreakingTree(FileTree):
+        writes_left = n_writes
+
+        def write(self, key, content):
+            if not self.writes_left:
+                raise RuntimeError("the connection is gone")
+            self.writes_left -= 1
+            super().write(key, content)
+
+    return ObjectStore(spark, BreakingTree(root), tasks=1)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -78,6 +108,32 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+class Crash(Exception):
+    """Stands for the sudden end of an application."""
+
+
+@contextmanager
+def crash_at(owner: type, method: str, after: bool = False) -> Iterator[None]:
+    """Within the block, raise :class:`Crash` in place of a method, or right after it."""
+    original = getattr(owner, method)
+
+    def crash(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise Crash(method)
+
+    with mock.patch.object(owner, method, crash):
+        yield
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a frame, and give the plan that adaptive execution ended up with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
     plain = (tuple(v.asDict(True) if isinstance(v, Row) else v for v in row) for row in rows)
     return sorted(plain, key=lambda row: [f"{v:.6g}" if type(v) is float else repr(v) for v in row])
