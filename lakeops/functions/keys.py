@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def folder_prefix(folder: str) -> str:
     return folder if not folder or folder.endswith("/") else folder + "/"
 
 
+def escape_wildcards(path: str) -> str:
+    """What Spark's readers must be given to read exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def as_folder(key: Column) -> Column:
     """Add the final ``/`` unless it is there."""
     return F.when(key.endswith("/"), key).otherwise(F.concat(key, F.lit("/")))
@@ -63,10 +70,15 @@ def without_prefix(key: Column, prefix: str) -> Column:
     return F.substr(key, F.lit(len(prefix) + 1))
 
 
+def is_hidden(key: Column) -> Column:
+    """True if a segment starts with ``_`` or a dot."""
+    return key.rlike(r"(\A|/)[_.]")
+
+
 def data_format(key: Column) -> Column:
     """The format of a data file; null for other endings and for hidden files and folders."""
     formats = [F.when(key.endswith(suffix), name) for name, suffix in FORMAT_SUFFIXES.items()]
-    return F.when(~key.rlike(r"(\A|/)[_.]"), F.coalesce(*formats))
+    return F.when(~is_hidden(key), F.coalesce(*formats))
 
 
 def key_of_uri(uri: Column, root_path: str) -> Column:

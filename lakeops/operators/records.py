@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeops.functions.csv_text import csv_fields, csv_header, csv_records
 from lakeops.functions.json_text import has_value, json_fields, json_type, json_value
@@ -23,6 +24,11 @@ MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
 UNREADABLE = "unreadable"
 
+# The types that Spark's JSON reader never coerces, given these options. It would read a number as
+# text, though, so values of all other types are read as variants and checked afterwards.
+_READ_STRICTLY = (T.LongType, T.IntegerType, T.DoubleType, T.BooleanType)
+_STRICT_OPTIONS = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "raw_line"}
+
 
 def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Add the columns of ``schema``, ``rescued`` and ``reason`` to rows with a ``raw_line``.
@@ -31,33 +37,38 @@ def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     null if there are none.
     """
     struct = as_struct(schema)
-    fields = F.col("_fields")
-    extra = F.map_filter(fields, lambda name, _: ~name.isin(struct.names))
-    misfits = (has_value(fields[name]) & F.isnull(quoted(name)) for name in struct.names)
+    line, record, extra = F.col("raw_line"), F.col("_record"), F.col("_extra")
+    loose = {f.name: f.dataType for f in struct if not isinstance(f.dataType, _READ_STRICTLY)}
+    as_read = T.StructType(
+        [T.StructField(f.name, T.VariantType() if f.name in loose else f.dataType) for f in struct]
+    )
+    values = {name: record[name] for name in struct.names}
+    values |= {name: json_value(record[name], data_type) for name, data_type in loose.items()}
+    misfits = [has_value(record[name]) & F.isnull(quoted(name)) for name in loose]
     return (
-        lines.where(F.trim("raw_line") != "")
-        .withColumn("_fields", json_fields(F.col("raw_line")))
-        .withColumns({f.name: json_value(fields[f.name], f.dataType) for f in struct})
+        lines.where(F.trim(line) != "")
+        .withColumn("_record", F.from_json(line, as_read.add("raw_line", "string"), _STRICT_OPTIONS))
+        .withColumn("_extra", F.map_filter(json_fields(line), lambda key, _: ~key.isin(struct.names)))
+        .withColumns(values)
         .withColumn("rescued", F.when(F.size(extra) > 0, F.to_json(extra)))
-        .withColumn("reason", _reason(fields.isNull(), misfits))
-        .drop("_fields")
+        .withColumn("reason", _reason(extra.isNull(), [record["raw_line"].isNotNull(), *misfits]))
+        .drop("_record", "_extra")
     )
 
 
 def parse_csv_fields(records: DataFrame, schema: Schema) -> DataFrame:
-    """Replace the text array ``fields`` by the columns of ``schema``, by position, and ``reason``.
+    """Add the columns of ``schema``, by position in the text array ``_fields``, and ``reason``.
 
     An empty field is null. A record is malformed unless it has one field per column.
     """
     struct = as_struct(schema)
-    texts = {f.name: F.get("fields", n) for n, f in enumerate(struct)}
+    texts = {f.name: F.get("_fields", n) for n, f in enumerate(struct)}
     values = {
         f.name: F.when(texts[f.name] != "", parse_value(texts[f.name], f.dataType)) for f in struct
     }
-    malformed = ~F.array_size("fields").eqNullSafe(len(struct))
+    malformed = ~F.array_size("_fields").eqNullSafe(len(struct))
     misfits = ((text != "") & F.isnull(quoted(name)) for name, text in texts.items())
-    typed = records.withColumns(values)
-    return typed.withColumn("reason", _reason(malformed, misfits)).drop("fields")
+    return records.withColumns(values).withColumn("reason", _reason(malformed, misfits))
 
 
 def parse_csv_objects(objects: DataFrame, schema: Schema) -> DataFrame:
@@ -66,10 +77,10 @@ def parse_csv_objects(objects: DataFrame, schema: Schema) -> DataFrame:
     split = (
         objects.select("*", records.alias("_record_no", "raw_line"))
         .where(F.col("_record_no") > 0)
-        .withColumn("fields", csv_fields(F.col("raw_line")))
+        .withColumn("_fields", csv_fields(F.col("raw_line")))
         .drop("body", "_record_no")
     )
-    return parse_csv_fields(split, schema)
+    return parse_csv_fields(split, schema).drop("_fields")
 
 
 def csv_column_names(objects: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeops.functions.keys import escape_wildcards
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,10 +40,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     true size, which it cannot guess for the output of Python code and would otherwise
     underestimate when it decides what to broadcast.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return store_at(frame, new_folder(frame.sparkSession, label))
+
+
+def store_at(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Write a frame as Parquet to a folder that does not exist yet, and return the stored copy."""
+    frame.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return frame.sparkSession.read.schema(frame.schema).parquet(escape_wildcards(folder))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ _SCHEMA_CHANGE_LOCK = threading.Lock()
 class LoadTable:
     """A Parquet table with one partition per load, identified by the integers ``load_key``.
 
-    A load's files are written first and its partition is registered last. Readers therefore see
-    a load whole or not at all, repeating a load changes nothing, and different jobs can append to
-    the same table at the same time.
+    A load's files are written first, to a folder of their own, and its partition is registered
+    last. Readers therefore see a load whole or not at all, repeating a load changes nothing, and
+    different jobs can append to the same table at the same time.
     """
 
     def __init__(self, lake: Lakehouse, name: Name, load_key: Schema = "load_no bigint") -> None:
@@ -46,13 +47,21 @@ class LoadTable:
 
     def append(self, rows: DataFrame, **load: int) -> None:
         """Store rows with prepared columns as the given load, unless that load is stored."""
-        spark = self.lake.spark
-        values = [f"{column}={load[column]:d}" for column in self._load_key.names]
-        partition = f"PARTITION ({', '.join(values)})"
-        if not spark.sql(f"SHOW PARTITIONS {self._identifier} {partition}").collect():
-            folder = "/".join([self.lake.describe(self.name)["location"], *values])
-            rows.write.mode("overwrite").parquet(folder)
-            spark.sql(f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {partition}")
+        stored = self.lake.spark.sql(f"SHOW PARTITIONS {self._identifier} {self._partition(load)}")
+        if not stored.collect():
+            folder = self.new_folder(**load)
+            rows.write.parquet(folder)
+            self.publish(folder, **load)
+
+    def new_folder(self, **load: int) -> str:
+        """An unused place for the files of a load, which no reader sees before :meth:`publish`."""
+        location = self.lake.describe(self.name)["location"]
+        return "/".join([location, *self._values(load), uuid.uuid4().hex[:12]])
+
+    def publish(self, folder: str, **load: int) -> None:
+        """Make the Parquet files of a folder the given load, unless that load is stored."""
+        add = f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {self._partition(load)} LOCATION ?"
+        self.lake.spark.sql(add, [folder])
 
     def read(self) -> DataFrame:
         """The rows of all stored loads, with the columns of the load key."""
@@ -62,6 +71,12 @@ class LoadTable:
         """The number of stored loads."""
         return len(self.lake.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect())
 
+    def _values(self, load: dict[str, int]) -> list[str]:
+        return [f"{column}={load[column]:d}" for column in self._load_key.names]
+
+    def _partition(self, load: dict[str, int]) -> str:
+        return f"PARTITION ({', '.join(self._values(load))})"
+
     def _widen(self, columns: StructType) -> None:
         if self.lake.describe(self.name).get("partition_columns") != self._load_key.names:
             raise ColumnMismatch(f"table {self.name} is not partitioned by {self._load_key.names}")

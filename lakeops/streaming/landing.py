@@ -1,4 +1,4 @@
-"""A landing folder as a stream of checked records."""
+"""A landing folder as a stream, and what arrives there as checked records."""
 
 from __future__ import annotations
 
@@ -13,10 +13,8 @@ from pyspark.sql.types import StructType
 
 from lakeops.errors import JobRefused, UnsafeKey
 from lakeops.functions.content import without_carriage_return
-from lakeops.functions.keys import FORMAT_SUFFIXES, data_format, key_of_uri
-from lakeops.operators.joins import lookup
-from lakeops.operators.records import UNREADABLE, parse_csv_fields, parse_json_lines
-from lakeops.scratch import materialize
+from lakeops.functions.keys import FORMAT_SUFFIXES, data_format, is_hidden, key_of_uri
+from lakeops.operators.records import parse_csv_fields, parse_json_lines
 from lakeops.session import set_default
 from lakeops.sources.object_store import ObjectStore
 from lakeops.sources.storage_calls import STORAGE_ERRORS
@@ -51,22 +49,30 @@ class LandingFolder:
     file_format: str
 
     def stream(self, columns: StructType, files_per_load: int) -> DataFrame:
-        """The records of arriving files, with ``file_key``, ``raw_line`` and ``reason``.
-
-        ``reason`` is null for a good record. Text files give ``log_line`` instead of ``columns``.
-        """
+        """The lines, CSV records or rows of arriving files, unchecked, each with its ``file_key``."""
         reader = self._reader(files_per_load)
+        if self.file_format in COLUMNAR_FORMATS:
+            lenient = reader.schema(columns).option("ignoreCorruptFiles", True)
+            return self._load(lenient, self.file_format)
         if self.file_format == "csv":
-            return parse_csv_fields(self._csv_records(reader, len(columns)), columns)
+            return self._csv_records(reader, len(columns))
+        return self._lines(reader, "raw_line" if self.file_format == "json" else "log_line")
+
+    def check(self, arrived: DataFrame, columns: StructType) -> DataFrame:
+        """Turn rows of :meth:`stream` into ``columns``, or for text files into ``log_line``.
+
+        A bad record has a ``reason`` and its ``raw_line``; both are null for a good one.
+        """
         if self.file_format == "json":
-            return parse_json_lines(self._lines(reader, "raw_line"), columns)
-        if self.file_format == "text":
-            records = self._lines(reader, "log_line")
+            records, text = parse_json_lines(arrived, columns), F.col("raw_line")
+        elif self.file_format == "csv":
+            fields = F.struct(*(F.get("_fields", n) for n in range(len(columns))))
+            text = F.coalesce("raw_line", F.to_csv(fields, _CSV_AS_READ))
+            records = parse_csv_fields(arrived, columns)
         else:
-            lenient = reader.schema(columns).option("ignoreCorruptFiles", True)
-            records = self._load(lenient, self.file_format)
-        no_text = F.lit(None).cast("string")
-        return records.withColumns({"raw_line": no_text, "reason": no_text})
+            text = F.lit(None).cast("string")
+            records = arrived.withColumn("reason", text)
+        return records.withColumn("raw_line", F.when(F.isnotnull("reason"), text)).drop("_fields")
 
     def files_taken(self, progress: str, load_no: int) -> DataFrame:
         """The ``file_key`` of each file in one load, from the stream's saved progress.
@@ -80,13 +86,14 @@ class LandingFolder:
         """The inventory of the data files that have landed but are in no load up to this one."""
         taken = self._file_log(f"{progress}/sources/0").where(F.col("load_no") <= load_no)
         landed = self.store.list(self.folder).withColumnRenamed("object_key", "file_key")
-        return landed.where(self._is_data_file()).join(taken, "file_key", "left_anti")
+        data_files = landed.where(data_format(F.col("file_key")) == self.file_format)
+        return data_files.join(taken, "file_key", "left_anti")
 
-    def reject_unreadable(self, records: DataFrame, files: DataFrame) -> DataFrame:
-        """Replace the rows of each columnar file that was not read whole by one rejected record.
+    def unreadable(self, files: DataFrame, rows: DataFrame) -> DataFrame:
+        """The ``file_key`` of the columnar files that were not read whole, and the ``n_rows`` read.
 
-        Spark skips the broken part of such a file silently, so the rows that it gave are counted
-        against the number in the file's footer.
+        Spark skips the broken part of such a file silently, so the ``rows`` that it gave are
+        counted against the number in the file's footer.
         """
         tree, file_format = self.store.files, self.file_format
 
@@ -99,15 +106,13 @@ class LandingFolder:
             except STORAGE_ERRORS:
                 return (None,)
 
-        unreadable = (
+        return (
             self.store.call(files, rows_in_footer, ["file_key"], "expected bigint")
-            .join(records.groupBy("file_key").count(), "file_key", "left")
-            .where(~F.col("expected").eqNullSafe(F.coalesce("count", F.lit(0))))
-            .select("file_key", F.lit(UNREADABLE).alias("reason"))
+            .join(rows.groupBy("file_key").count(), "file_key", "left")
+            .withColumn("n_rows", F.coalesce("count", F.lit(0)))
+            .where(~F.col("expected").eqNullSafe(F.col("n_rows")))
+            .select("file_key", "n_rows")
         )
-        unreadable = materialize(unreadable, "unreadable")
-        whole = lookup(records, unreadable, "file_key", "left_anti")
-        return whole.unionByName(unreadable, allowMissingColumns=True)
 
     def _reader(self, files_per_load: int) -> DataStreamReader:
         spark = self.store.spark
@@ -155,14 +160,13 @@ class LandingFolder:
         fields = F.array(*names[:-1], without_carriage_return(F.col(names[-1])))
         misshapen = F.col("misshapen")
         empty_line = F.col(names[0]).eqNullSafe("\r") & (misshapen.isNotNull() | (n_fields == 1))
-        rewritten = F.to_csv(F.struct(*(fields[n] for n in range(n_fields))), _CSV_AS_READ)
         return (
             self._load(reader, "csv")
             .where(~empty_line)
             .select(
                 "file_key",
-                F.coalesce(misshapen, rewritten).alias("raw_line"),
-                F.when(misshapen.isNull(), fields).alias("fields"),
+                misshapen.alias("raw_line"),
+                F.when(misshapen.isNull(), fields).alias("_fields"),
             )
         )
 
@@ -172,7 +176,4 @@ class LandingFolder:
 
     def _with_key(self, rows: DataFrame, uri: Column) -> DataFrame:
         keyed = rows.withColumn("file_key", key_of_uri(uri, self.store.files.path))
-        return keyed.where(self._is_data_file())
-
-    def _is_data_file(self) -> Column:
-        return data_format(F.col("file_key")) == self.file_format
+        return keyed.where(~is_hidden(F.col("file_key")))
