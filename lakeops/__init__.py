@@ -8,12 +8,14 @@ from lakeops.operators.batches import assign_batches, map_batches, process_batch
 from lakeops.operators.sets import in_set, not_in_set
 from lakeops.session import build_session
 from lakeops.sources.cache import ObjectCache
+from lakeops.sources.file_cache import FileCache
 from lakeops.sources.lakehouse import Lakehouse
 from lakeops.sources.object_store import ObjectStore, ObjectTable, read_objects
 from lakeops.streaming.ingestion import IngestOptions, auto_ingest
 from lakeops.streaming.service import IngestService
 
 __all__ = [
+    "FileCache",
     "IngestOptions",
     "IngestService",
     "Lakehouse",

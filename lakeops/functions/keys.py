@@ -72,7 +72,7 @@ def without_prefix(key: Column, prefix: str) -> Column:
 
 def is_hidden(key: Column) -> Column:
     """True if a segment starts with ``_`` or a dot."""
-    return key.rlike(r"(\A|/)[_.]")
+    return F.concat(F.lit("/"), key).rlike("/[_.]")
 
 
 def data_format(key: Column) -> Column:
@@ -82,7 +82,11 @@ def data_format(key: Column) -> Column:
 
 
 def key_of_uri(uri: Column, root_path: str) -> Column:
-    """The key, below ``root_path``, of a file that Spark names by its percent-encoded URI."""
-    encoded_path = F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    return without_prefix(path, root_path + "/")
+    """The key, below ``root_path``, of a file that Spark names by its percent-encoded URI.
+
+    This runs for every row that is ingested, so it decodes only the keys that need it.
+    """
+    n_leading = root_path.count("/") + 1
+    key = F.split(F.replace(uri, F.lit("://")), "/", n_leading + 1)[n_leading]
+    decoded = F.url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(key)

@@ -55,4 +55,4 @@ def trace_roots(rows: DataFrame, node: str, parent: str) -> DataFrame:
 def _store_pass(nodes: DataFrame) -> tuple[DataFrame, bool]:
     """Store the nodes of one pass, and tell whether some arrived while others did not."""
     stored = materialize(nodes, "lineage")
-    return stored, stored.select("at_root").distinct().count() == 2
+    return stored, stored.agg(F.bool_or("at_root") & ~F.bool_and("at_root")).first()[0]

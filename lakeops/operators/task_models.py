@@ -1,8 +1,9 @@
 """Learning from past attempts how long a task takes and how likely it is to fail.
 
 Both models see only what is known before an attempt starts: ``step``, ``worker``,
-``input_bytes`` and ``attempt``. They are linear, so training sums over the rows on the executors,
-and a prediction is a plain column expression that also works in a stream.
+``input_bytes`` and ``attempt``. Attempts with like inputs are first averaged into one weighted
+example, so the history is read once however often the fit iterates. The models are linear, so a
+prediction is a plain column expression that also works in a stream.
 """
 
 from __future__ import annotations
@@ -10,21 +11,27 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.operators.joins import lookup
+from lakeops.scratch import materialize
+
+_CATEGORICAL = ("step", "worker", "attempt")
 
 # The most frequent steps, workers and attempt numbers get a weight of their own. An attempt with
 # a rarer or unseen one is predicted from its other inputs.
 MAX_CATEGORIES = 2000
 
-_RIDGE = 1e-3
+_RIDGE = 1e-4
+
+# Input sizes whose logarithms round alike to this step are like inputs.
+_LOG_BYTES_STEP = 0.25
+
+# Risks that agree in so many decimals count as tied when their ranking is judged.
+_RISK_DECIMALS = 4
 
 # Predicted durations stay between one millisecond and about a century.
 _MAX_LOG_MS = 29.0
@@ -54,13 +61,13 @@ def learn_duration(history: DataFrame) -> Column:
     The logarithm is fitted, since a slow worker or a large input multiplies the duration.
     """
     measured = history.where(F.col("duration_ms") > 0)
-    model = _fit(measured, F.log("duration_ms"), LinearRegression(regParam=_RIDGE, solver="normal"))
+    model = _fit(measured, F.log("duration_ms"), "gaussian")
     return F.exp(F.least(F.greatest(model.score(), F.lit(0.0)), F.lit(_MAX_LOG_MS)))
 
 
 def learn_risk(history: DataFrame) -> Column:
     """An expression for the probability that an attempt fails, from rows that have ``failed``."""
-    model = _fit(history, F.col("failed"), LogisticRegression(regParam=_RIDGE, tol=1e-4))
+    model = _fit(history, F.col("failed"), "binomial")
     return 1 / (1 + F.exp(-model.score()))
 
 
@@ -94,31 +101,50 @@ def duration_errors(predicted: DataFrame, history: DataFrame) -> DataFrame:
 
 def ranking_quality(scored: DataFrame) -> float:
     """The share of failure-success pairs in which the failure has the higher ``risk``."""
-    if scored.isEmpty():
-        return math.nan
-    labelled = scored.select("risk", F.col("failed").cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    failed = F.col("failed")
+    levels = scored.groupBy(F.round("risk", _RISK_DECIMALS)).agg(
+        F.count_if(failed), F.count_if(~failed)
+    )
+    wins = failures = successes = 0
+    for _, n_failed, n_succeeded in sorted(levels.collect()):
+        wins += n_failed * (successes + n_succeeded / 2)
+        failures, successes = failures + n_failed, successes + n_succeeded
+    return wins / (failures * successes) if failures and successes else math.nan
+
+
+def _fit(history: DataFrame, label: Column, family: str) -> LinearModel:
+    examples = materialize(_averaged(history, label), "examples")
+    most_frequent = (
+        examples.select(F.explode("categories").alias("category"), "weight")
+        .groupBy("category")
+        .agg(F.sum("weight").alias("uses"))
+        .orderBy(F.desc("uses"), "category")
+    )
+    vocabulary = [row.category for row in most_frequent.take(MAX_CATEGORIES)]
+    if not vocabulary:
+        return LinearModel(0.0)
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "one_hot")
+    assembler = VectorAssembler(inputCols=["log_bytes", "one_hot"], outputCol="features")
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2
+    )
+    fitted = regression.fit(assembler.transform(encoder.transform(examples)))
+    size_weight, *weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, size_weight, dict(zip(vocabulary, weights)))
 
 
-def _fit(history: DataFrame, label: Column, estimator: Estimator) -> LinearModel:
-    examples = history.select(
-        F.array(*_categories()).alias("categories"),
-        _log_bytes().alias("log_bytes"),
-        label.cast("double").alias("label"),
+def _averaged(history: DataFrame, label: Column) -> DataFrame:
+    size_class = F.when(F.col("input_bytes") > 0, F.rint(_log_bytes() / _LOG_BYTES_STEP))
+    return (
+        history.groupBy(*_CATEGORICAL, size_class)
+        .agg(
+            F.count("*").alias("weight"),
+            F.max("input_bytes").alias("input_bytes"),
+            F.avg(_log_bytes()).alias("log_bytes"),
+            F.avg(label.cast("double")).alias("label"),
+        )
+        .select(F.array(*_categories()).alias("categories"), "log_bytes", "label", "weight")
     )
-    stages = [
-        CountVectorizer(inputCol="categories", outputCol="one_hot", vocabSize=MAX_CATEGORIES),
-        VectorAssembler(inputCols=["log_bytes", "one_hot"], outputCol="features"),
-        estimator,
-    ]
-    try:
-        if examples.persist().isEmpty():
-            return LinearModel(0.0)
-        encoder, _, fitted = Pipeline(stages=stages).fit(examples).stages
-    finally:
-        examples.unpersist()
-    size_weight, *weights = fitted.coefficients.toArray().tolist()
-    return LinearModel(fitted.intercept, size_weight, dict(zip(encoder.vocabulary, weights)))
 
 
 def _log_bytes() -> Column:
@@ -126,5 +152,5 @@ def _log_bytes() -> Column:
 
 
 def _categories() -> list[Column]:
-    named = [F.concat_ws("=", F.lit(name), name) for name in ("step", "worker", "attempt")]
+    named = [F.concat_ws("=", F.lit(name), name) for name in _CATEGORICAL]
     return [*named, F.when(F.col("input_bytes") > 0, "size known").otherwise("size unknown")]

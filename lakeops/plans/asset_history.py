@@ -8,7 +8,7 @@ from lakeops.operators.lineage import trace_roots
 from lakeops.scratch import materialize
 from lakeops.sources.datasets import load, sandbox_with
 
-_SLICED_ATTEMPTS = """
+_HISTORY_PER_SLICE = """
 WITH attempts AS (
     SELECT DISTINCT asset_id, finished_at, task_id, attempt, status, coalesce(duration_ms, 0) AS ms
     FROM task_results
@@ -17,41 +17,37 @@ WITH attempts AS (
 ranged AS (
     SELECT /*+ REPARTITION_BY_RANGE(asset_id, finished_at, task_id, attempt) */ * FROM attempts
 )
-SELECT *, spark_partition_id() AS slice FROM ranged
+SELECT task_id, attempt, asset_id, slice, status, finished_at,
+       row_number() OVER piece AS seq_no,
+       lag(status) OVER piece AS previous_status,
+       lag(finished_at) OVER piece AS previous_time,
+       sum(ms) OVER piece AS running_ms,
+       lead(slice) OVER piece IS NULL AS ends_piece
+FROM (SELECT *, spark_partition_id() AS slice FROM ranged)
+WINDOW piece AS (PARTITION BY asset_id, slice ORDER BY finished_at, task_id, attempt)
 """
 
-_HISTORY_FROM_SLICES = """
-WITH pieces AS (
-    SELECT asset_id, slice, count(*) AS n_rows, sum(ms) AS ms,
-           max(struct(finished_at, task_id, attempt, status)) AS last_row
-    FROM {sliced}
-    GROUP BY asset_id, slice
-),
-carried AS (
+_HISTORY_ACROSS_SLICES = """
+WITH carried AS (
     SELECT * FROM (
         SELECT asset_id, slice,
-               (sum(n_rows) OVER so_far) - n_rows AS rows_before,
-               (sum(ms) OVER so_far) - ms AS ms_before,
-               lag(last_row) OVER so_far AS row_before
-        FROM pieces
+               (sum(seq_no) OVER so_far) - seq_no AS rows_before,
+               (sum(running_ms) OVER so_far) - running_ms AS ms_before,
+               lag(status) OVER so_far AS status_before,
+               lag(finished_at) OVER so_far AS time_before
+        FROM {pieces}
+        WHERE ends_piece
         WINDOW so_far AS (PARTITION BY asset_id ORDER BY slice)
     )
     WHERE rows_before > 0
-),
-placed AS (
-    SELECT /*+ BROADCAST(carried) */
-           task_id, attempt, asset_id, finished_at,
-           coalesce(rows_before, 0) + row_number() OVER piece AS seq_no,
-           coalesce(lag(struct(finished_at, task_id, attempt, status)) OVER piece, row_before) AS prior,
-           coalesce(ms_before, 0) + sum(ms) OVER piece AS running_ms
-    FROM {sliced} LEFT JOIN carried USING (asset_id, slice)
-    WINDOW piece AS (PARTITION BY asset_id, slice ORDER BY finished_at, task_id, attempt)
 )
-SELECT task_id, attempt, asset_id, seq_no,
-       prior.status AS previous_status,
-       CAST(CAST(finished_at - prior.finished_at AS DECIMAL(20, 6)) * 1000000 AS BIGINT) AS gap_us,
-       running_ms
-FROM placed
+SELECT /*+ BROADCAST(carried) */
+       task_id, attempt, asset_id,
+       coalesce(rows_before, 0) + seq_no AS seq_no,
+       if(seq_no = 1, status_before, previous_status) AS previous_status,
+       (finished_at - coalesce(previous_time, time_before)) DIV INTERVAL '0.000001' SECOND AS gap_us,
+       coalesce(ms_before, 0) + running_ms AS running_ms
+FROM {pieces} LEFT JOIN carried USING (asset_id, slice)
 """
 
 
@@ -64,8 +60,8 @@ def attempt_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     slice can be continued, so the broadcast has at most one row per slice.
     """
     lake = sandbox_with(spark, sf_dir, "task_results")
-    sliced = materialize(lake.sql(_SLICED_ATTEMPTS), "attempts")
-    return lake.sql(_HISTORY_FROM_SLICES, sliced=sliced)
+    pieces = materialize(lake.sql(_HISTORY_PER_SLICE), "history")
+    return lake.sql(_HISTORY_ACROSS_SLICES, pieces=pieces)
 
 
 ATTEMPT_HISTORY_SQL = """

@@ -1,12 +1,18 @@
-"""Large results handed to ordinary pandas code, batch by batch."""
+"""Large results, handed to ordinary pandas code or exported batch by batch."""
 
 from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeops.operators.batches import assign_batches, map_batches
 from lakeops.sources.datasets import load, sandbox_with
+from lakeops.sources.lakehouse import Lakehouse
+from lakeops.sources.object_store import ObjectStore
+from lakeops.sources.parquet_objects import export_batches, read_batches
+
+EXPORT_FOLDER = "output/batches/"
 
 
 def request_batches(spark: SparkSession, sf_dir: str, batch_size: int = 1000) -> DataFrame:
@@ -81,3 +87,25 @@ SELECT task_id, attempt, asset_id,
        len(string_split(error_text, chr(10)))::INT AS n_lines
 FROM task_results
 """
+
+
+def export_successes(
+    lake: Lakehouse, bucket: ObjectStore, batch_size: int = 10_000, stop_after: int | None = None
+) -> DataFrame:
+    """Export the successful results in the order of reporting, or go on with such an export."""
+    successes = lake.sql(
+        "SELECT * FROM task_results WHERE status = ? ORDER BY reported_at, task_id, attempt",
+        ["SUCCESS"],
+    )
+    return export_batches(successes, bucket, EXPORT_FOLDER, batch_size, stop_after=stop_after)
+
+
+def describe_export(bucket: ObjectStore) -> DataFrame:
+    """What each object of :func:`export_successes` holds, as read back from the bucket."""
+    stored = read_batches(bucket, EXPORT_FOLDER, "task_id bigint, reported_at timestamp_ntz")
+    return stored.groupBy("object_key", "batch_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("task_id").alias("n_tasks"),
+        F.min("reported_at").alias("first_reported"),
+        F.max("reported_at").alias("last_reported"),
+    )

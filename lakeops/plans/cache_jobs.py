@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeops.operators.joins import lookup
 from lakeops.sources.cache import ObjectCache, audit_copies
 from lakeops.sources.datasets import bucket_of, load, requests_for
 from lakeops.sources.lakehouse import Lakehouse
@@ -23,10 +24,9 @@ FROM ({CURRENT_COPIES_SQL}) c FULL JOIN bucket_objects b USING (object_key)
 
 
 def working_cache(lake: Lakehouse, sf_dir: str) -> ObjectCache:
-    """A cache in front of the bucket that starts as a copy of ``cache_entries``."""
-    cache = ObjectCache(lake, bucket_of(lake.spark, sf_dir))
-    cache.add(load(lake.spark, sf_dir, "cache_entries"))
-    return cache
+    """A cache in front of the bucket that inherits ``cache_entries`` and adds to ``lake``."""
+    spark = lake.spark
+    return ObjectCache(lake, bucket_of(spark, sf_dir), inherited=load(spark, sf_dir, "cache_entries"))
 
 
 def serve_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,24 +63,6 @@ FULL JOIN (FROM bucket_objects WHERE object_key IN (FROM flagged)) b USING (obje
 """
 
 
-def compact_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shrink the cache to one copy per key, and report what that saved."""
-    cache = working_cache(Lakehouse.sandbox(spark), sf_dir)
-    return cache.compact().select(
-        "object_key", "entry_id", "fetched_at", "sha256", "n_dropped", "bytes_freed"
-    )
-
-
-COMPACT_CACHE_SQL = """
-SELECT object_key, entry_id, fetched_at, sha256(body) AS sha256,
-       count(*) OVER copies - 1 AS n_dropped,
-       (sum(octet_length(body)) OVER copies - octet_length(body))::BIGINT AS bytes_freed
-FROM cache_entries
-WINDOW copies AS (PARTITION BY object_key)
-QUALIFY entry_id = max(entry_id) OVER copies
-"""
-
-
 def audit_cache(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which cached copies no longer match the bucket, and how many reads each one serves."""
     reads = (
@@ -102,3 +84,44 @@ SELECT object_key, entry_id,
         WHERE r.object_key = c.object_key AND verb = 'get' AND update_cache IS NOT TRUE) AS n_reads
 FROM ({CURRENT_COPIES_SQL}) c LEFT JOIN bucket_objects b USING (object_key)
 """
+
+
+def daily_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, how many reads the cache answered and how many bytes still came from the bucket.
+
+    A read is a hit if it forces no fresh copy and its key has had a copy since before it. Any
+    other read goes to the bucket, where the object is fetched or is missing.
+    """
+    copies = load(spark, sf_dir, "cache_entries").groupBy("object_key")
+    known = copies.agg(F.min("fetched_at").alias("cached_since")).join(
+        bucket_of(spark, sf_dir).list(), "object_key", "full"
+    )
+    had_copy = (F.col("cached_since") < F.col("requested_at")).eqNullSafe(True)
+    hit = had_copy & ~F.col("update_cache").eqNullSafe(True)
+    fetched_bytes = F.when(~hit, F.col("size_bytes"))
+    return (
+        lookup(requests_for(spark, sf_dir, "get"), known, "object_key")
+        .groupBy(F.to_date("requested_at").alias("request_date"))
+        .agg(
+            F.count("*").alias("n_reads"),
+            F.count_if(hit).alias("n_hits"),
+            F.count(fetched_bytes).alias("n_fetched"),
+            F.count_if(~hit & F.isnull("size_bytes")).alias("n_missing"),
+            F.coalesce(F.sum(fetched_bytes), F.lit(0)).alias("bytes_fetched"),
+        )
+        .withColumn("hit_rate", F.col("n_hits") / F.col("n_reads"))
+    )
+
+
+DAILY_HIT_RATE_SQL = """
+SELECT requested_at::DATE AS request_date, count(*) AS n_reads, count(*) FILTER (hit) AS n_hits,
+       count(size_bytes) FILTER (NOT hit) AS n_fetched, n_reads - n_hits - n_fetched AS n_missing,
+       coalesce(sum(size_bytes) FILTER (NOT hit), 0)::BIGINT AS bytes_fetched,
+       n_hits / n_reads AS hit_rate
+FROM (SELECT *, update_cache IS NOT TRUE AND EXISTS (
+                    FROM cache_entries c
+                    WHERE c.object_key = r.object_key AND fetched_at < requested_at) AS hit
+      FROM object_requests r WHERE verb = 'get')
+LEFT JOIN bucket_objects USING (object_key)
+GROUP BY request_date
+"""

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeops.functions.content import count_lines_starting
+from lakeops.functions.content import count_lines_starting, sha256_of
 from lakeops.functions.json_text import json_fields, json_value
+from lakeops.functions.keys import is_safe_key
+from lakeops.operators.joins import lookup
 from lakeops.operators.records import parse_csv_objects
 from lakeops.plans.cache_jobs import SERVED_COPIES_SQL, working_cache
 from lakeops.sources.datasets import load, requests_for, sandbox_with
@@ -135,3 +137,33 @@ SELECT asset_id, 'output/props/' || asset_id || '.json' AS object_key, props IS
        strlen(props) AS size_bytes, sha256(props) AS sha256
 FROM assets
 """
+
+
+def upload_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The keys to which the upload list sends differing content, and the task that would win.
+
+    Uploads overwrite, so all other versions would be lost without an error. Nothing is sent.
+    """
+    tasks = load(spark, sf_dir, "upload_tasks").where(is_safe_key(F.col("object_key")))
+    files = load(spark, sf_dir, "local_files")
+    digests = files.select("local_path", sha256_of(F.col("body")).alias("sha256"))
+    return (
+        lookup(tasks, digests, "local_path", "inner")
+        .groupBy("object_key")
+        .agg(
+            F.count("*").alias("n_tasks"),
+            F.count_distinct("sha256").alias("n_versions"),
+            F.max("upload_id").alias("winning_upload_id"),
+            F.max_by("local_path", "upload_id").alias("winning_path"),
+        )
+        .where(F.col("n_versions") > 1)
+    )
+
+
+UPLOAD_CONFLICTS_SQL = """
+SELECT object_key, count(*) AS n_tasks, count(DISTINCT body) AS n_versions,
+       max(upload_id) AS winning_upload_id, arg_max(local_path, upload_id) AS winning_path
+FROM upload_tasks JOIN local_files USING (local_path)
+WHERE NOT list_has_any(string_split(object_key, '/'), ['', '.', '..'])
+GROUP BY object_key HAVING n_versions > 1
+"""

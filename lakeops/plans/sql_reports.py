@@ -1,7 +1,7 @@
 """Reports on assets and task results, each one SQL statement run through ``Lakehouse.sql``.
 
 One asset or one worker run can hold a large share of all results. The statements therefore
-reduce the results per key before they join, roll up or compare them.
+reduce the results per key before they join or compare them.
 """
 
 from __future__ import annotations
@@ -150,26 +150,23 @@ GROUP BY ALL
 def work_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The work per run and step (level 0), per run (level 1) and in all (level 2).
 
-    The grand total is a query of its own because ``ROLLUP`` gives none for an empty table.
+    ``ROLLUP`` gives no grand total for an empty table, so it is given one row that counts nothing.
     """
     return sandbox_with(spark, sf_dir, "task_results").sql(
         """
         WITH work AS (
-            SELECT run_id, step, asset_id, count(*) AS n_rows,
-                   count_if(status = 'FAILURE') AS n_failed, sum(duration_ms) AS total_ms
-            FROM task_results
-            GROUP BY run_id, step, asset_id
+            SELECT run_id, step, status, asset_id, duration_ms, 1 AS n FROM task_results
+            UNION ALL
+            SELECT NULL, NULL, NULL, NULL, NULL, 0
         )
-        SELECT CAST(grouping(step) AS INT) AS total_level, run_id, step,
-               sum(n_rows) AS n_rows, sum(n_failed) AS n_failed,
-               count(DISTINCT asset_id) AS n_assets, sum(total_ms) AS total_ms
-        FROM work
-        GROUP BY run_id, ROLLUP (step)
-        UNION ALL
-        SELECT 2, NULL, NULL,
-               coalesce(sum(n_rows), 0), coalesce(sum(n_failed), 0),
-               count(DISTINCT asset_id), sum(total_ms)
+        SELECT CAST(grouping(run_id) + grouping(step) AS INT) AS total_level, run_id, step,
+               sum(n) AS n_rows,
+               count_if(status = 'FAILURE') AS n_failed,
+               count(DISTINCT asset_id) AS n_assets,
+               sum(duration_ms) AS total_ms
         FROM work
+        GROUP BY ROLLUP (run_id, step)
+        HAVING n_rows > 0 OR total_level = 2
         """
     )
 

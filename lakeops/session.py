@@ -38,13 +38,13 @@ def set_default(spark: SparkSession, key: str, value: Any) -> bool:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: Any) -> Iterator[None]:
-    """Like :func:`set_default`, for the length of a ``with`` block."""
-    was_set = set_default(spark, key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Like :func:`set_default`, for several settings and the length of a ``with`` block."""
+    ours = [key for key, value in settings.items() if set_default(spark, key, value)]
     try:
         yield
     finally:
-        if was_set:
+        for key in ours:
             spark.conf.unset(key)
 
 

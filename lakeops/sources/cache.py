@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeops.functions.content import sha256_of, size_of
 from lakeops.operators.joins import latest_per_key, lookup
 from lakeops.scratch import materialize
+from lakeops.session import as_struct
 from lakeops.sources.lakehouse import Lakehouse, Name
 from lakeops.sources.object_store import ObjectSource, fingerprint
 
@@ -17,69 +18,63 @@ _ENTRY_SCHEMA = (
     "entry_id bigint, object_key string, fetched_at timestamp_ntz, "
     "size_bytes bigint, sha256 string, body binary"
 )
+_ENTRY_KEY = ["entry_id", "object_key"]
 
 
 class ObjectCache:
     """Copies of the objects of ``source``, which outlive the job that fetched them.
 
-    The table is only appended to. A key's current copy is its entry with the highest
-    ``entry_id``, and it is served until a refresh replaces it, even if the object has changed or
-    is gone. Size and digest are stored beside each body, so most questions never read the bodies.
-    One job at a time may change a cache.
+    The table is only appended to, and the copies of one fetch share their ``entry_id``. A key's
+    current copy is its entry with the highest id, and it is served until a refresh replaces it,
+    even if the object has changed or is gone. Size and digest are stored beside each body, so most
+    questions never read the bodies. One job at a time may change a cache.
+
+    ``inherited`` holds the entries of an older cache, with the columns of :meth:`add`. They are
+    served where they lie, and are neither copied nor changed.
     """
 
-    def __init__(self, lake: Lakehouse, source: ObjectSource, table: Name = "object_cache") -> None:
+    def __init__(
+        self,
+        lake: Lakehouse,
+        source: ObjectSource,
+        table: Name = "object_cache",
+        inherited: DataFrame | None = None,
+    ) -> None:
         self.lake = lake
         self.source = source
         self.table = lake.resolve(table)
+        self._inherited = None if inherited is None else _described(inherited)
         if not lake.table_exists(self.table):
             lake.create_schema(self.table.schema, self.table.catalog)
             lake.spark.sql(f"CREATE TABLE {lake.identifier(table)} ({_ENTRY_SCHEMA}) USING parquet")
 
     def entries(self) -> DataFrame:
         """Every copy in the cache, superseded ones too."""
-        return self.lake.read_table(self.table)
-
-    def current(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current copy of every key, or of those in a one-column frame.
+        own = self._own_entries()
+        return own if self._inherited is None else own.unionByName(self._inherited)
 
-        The choice is made on keys and ids alone, so the many bodies of a much-refreshed key never
-        meet in one task.
-        """
+    def current(self) -> DataFrame:
+        """The current copy of every key."""
         entries = self.entries()
-        latest = entries.groupBy("object_key").agg(F.max("entry_id").alias("entry_id"))
-        if keys is not None:
-            latest = latest.join(keys.toDF("object_key").distinct(), "object_key", "left_semi")
-        return entries.join(latest, ["entry_id", "object_key"], "left_semi")
+        return entries.join(_current_ids(entries), _ENTRY_KEY)
 
     def last_entry_id(self) -> int:
         """The highest ``entry_id`` so far. Copies that are fetched later get higher ones."""
-        return self.entries().agg(F.max("entry_id")).first()[0] or 0
+        last = self.entries().select("entry_id").orderBy(F.desc("entry_id")).first()
+        return last.entry_id if last else 0
 
     def add(self, entries: DataFrame) -> None:
         """Store copies given as ``entry_id``, ``object_key``, ``fetched_at`` and ``body``."""
-        body = F.col("body")
-        described = entries.withColumns({"size_bytes": size_of(body), "sha256": sha256_of(body)})
-        self.lake.write_table(described, self.table, mode="append")
+        self.lake.write_table(_described(entries), self.table, mode="append")
 
     def fill(
         self, requests: DataFrame, key: str = "object_key", *, force: bool | Column = False
-    ) -> int:
-        """Fetch each requested key that is uncached or forced, once, and store the copies.
+    ) -> DataFrame:
+        """Fetch each requested key that is uncached or forced, once; return the new entries.
 
-        A key that the source lacks changes nothing. Returns the :meth:`last_entry_id` from before.
+        A key that the source lacks changes nothing.
         """
-        last_id = self.last_entry_id()
-        forced = F.coalesce(F.lit(force), F.lit(False))
-        wanted = requests.groupBy(F.col(key).alias("object_key")).agg(F.max(forced).alias("forced"))
-        cached = self.entries().select("object_key", F.lit(True).alias("cached")).distinct()
-        due = wanted.join(cached, "object_key", "left").where("forced OR cached IS NULL")
-        stamps = {
-            "entry_id": F.monotonically_increasing_id() + last_id + 1,
-            "fetched_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
-        }
-        self.add(self.source.fetch(due.select("object_key")).withColumns(stamps))
-        return last_id
+        return self._fetch(self._look_up(requests, key, force))
 
     def read(
         self, requests: DataFrame, key: str = "object_key", *, force: bool | Column = False
@@ -89,10 +84,17 @@ class ObjectCache:
         The columns are ``object_key``, ``served_from`` (``cache`` or ``bucket``), ``size_bytes``,
         ``sha256`` and ``body``.
         """
-        last_id = self.fill(requests, key, force=force)
-        origin = F.when(F.col("entry_id") > last_id, "bucket").otherwise("cache")
-        return self.current(requests.select(key)).select(
-            "object_key", origin.alias("served_from"), "size_bytes", "sha256", "body"
+        wanted = self._look_up(requests, key, force)
+        fetched = self._fetch(wanted)
+        hits = wanted.select(*_ENTRY_KEY)
+        if force is not False:
+            hits = hits.join(fetched, "object_key", "left_anti")
+        return (
+            self.entries()
+            .join(hits, _ENTRY_KEY)
+            .withColumn("served_from", F.lit("cache"))
+            .unionByName(fetched.withColumn("served_from", F.lit("bucket")))
+            .select("object_key", "served_from", "size_bytes", "sha256", "body")
         )
 
     def serve(
@@ -113,8 +115,7 @@ class ObjectCache:
 
     def fetch_fresh(self, keys: DataFrame) -> DataFrame:
         """Fetch the keys of a one-column frame whatever is cached; return only the new entries."""
-        last_id = self.fill(keys.toDF("object_key"), force=True)
-        return self.entries().where(F.col("entry_id") > last_id)
+        return self.fill(keys.toDF("object_key"), force=True)
 
     def refresh(self, keys: DataFrame) -> DataFrame:
         """Force fresh copies of the keys in a one-column frame, and describe the cache afterwards.
@@ -122,35 +123,62 @@ class ObjectCache:
         Each cached key has an ``outcome``: ``added``, ``replaced``, ``failed`` if the source lacks
         it and the old copy stays, or ``kept`` if it was not asked for.
         """
-        flagged = keys.toDF("object_key").distinct().withColumn("flagged", F.lit(True))
-        last_id = self.fill(flagged, force=True)
-        copy = F.max(F.struct("entry_id", "size_bytes", "sha256"))
+        flagged = self._look_up(keys.toDF("object_key"), "object_key", force=True)
+        self._fetch(flagged)
         outcome = (
-            F.when(F.col("first_id") > last_id, "added")
-            .when(F.col("copy.entry_id") > last_id, "replaced")
-            .when(F.col("flagged"), "failed")
-            .otherwise("kept")
+            F.when(F.isnull("forced"), "kept")
+            .when(F.isnull("earlier_id"), "added")
+            .when(F.col("entry_id") > F.col("earlier_id"), "replaced")
+            .otherwise("failed")
         )
         return (
-            self.entries()
-            .groupBy("object_key")
-            .agg(copy.alias("copy"), F.min("entry_id").alias("first_id"))
-            .join(flagged, "object_key", "left")
-            .select("object_key", outcome.alias("outcome"), "copy.size_bytes", "copy.sha256")
+            latest_per_key(self.entries().drop("body"), "object_key", "entry_id")
+            .join(flagged.withColumnRenamed("entry_id", "earlier_id"), "object_key", "left")
+            .select("object_key", outcome.alias("outcome"), "size_bytes", "sha256")
         )
 
     def compact(self) -> DataFrame:
-        """Drop the superseded copies. A stop halfway loses nothing.
+        """Drop the superseded copies from the cache's own table. A stop halfway loses nothing.
 
         Returns the entries that remain, each with the ``n_dropped`` and ``bytes_freed`` of its key.
         """
-        savings = self.entries().groupBy("object_key").agg(
+        entries = self._own_entries()
+        kept = entries.groupBy("object_key").agg(
+            F.max("entry_id").alias("entry_id"),
             (F.count("*") - 1).alias("n_dropped"),
             (F.sum("size_bytes") - F.max_by("size_bytes", "entry_id")).alias("bytes_freed"),
         )
-        savings = materialize(savings, "compaction")
-        self.lake.write_table(self.current(), self.table)
-        return self.entries().join(savings, "object_key")
+        kept = materialize(kept, "compaction")
+        self.lake.write_table(entries.join(kept, _ENTRY_KEY, "left_semi"), self.table)
+        return self._own_entries().join(kept, _ENTRY_KEY)
+
+    def _own_entries(self) -> DataFrame:
+        return self.lake.read_table(self.table)
+
+    def _look_up(self, requests: DataFrame, key: str, force: bool | Column) -> DataFrame:
+        """Each distinct key, whether it is ``forced``, and the ``entry_id`` of its current copy.
+
+        The list is stored, so Spark knows its size before it touches any body. If the list is
+        short, it is broadcast and no body is shuffled.
+        """
+        wanted, cached = requested_keys(requests, key, force), _current_ids(self.entries())
+        return materialize(wanted.join(cached, "object_key", "left"), "wanted")
+
+    def _fetch(self, wanted: DataFrame) -> DataFrame:
+        entry_id = self.last_entry_id() + 1
+        stamps = {
+            "entry_id": F.lit(entry_id),
+            "fetched_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
+        }
+        due = wanted.where("forced OR entry_id IS NULL").select("object_key")
+        self.add(self.source.fetch(due).withColumns(stamps))
+        return self._own_entries().where(F.col("entry_id") == entry_id)
+
+
+def requested_keys(requests: DataFrame, key: str, force: bool | Column) -> DataFrame:
+    """Each distinct ``object_key``, which is ``forced`` if any request for it is."""
+    forced = F.bool_or(F.coalesce(F.lit(force), F.lit(False)))
+    return requests.groupBy(F.col(key).alias("object_key")).agg(forced.alias("forced"))
 
 
 def audit_copies(entries: DataFrame, source: ObjectSource) -> DataFrame:
@@ -182,3 +210,14 @@ def audit_copies(entries: DataFrame, source: ObjectSource) -> DataFrame:
             F.col("size_bytes").alias("bucket_bytes"),
         )
     )
+
+
+def _described(entries: DataFrame) -> DataFrame:
+    body = F.col("body")
+    described = entries.withColumns({"size_bytes": size_of(body), "sha256": sha256_of(body)})
+    return described.select(*as_struct(_ENTRY_SCHEMA).names)
+
+
+def _current_ids(entries: DataFrame) -> DataFrame:
+    """Choose on keys and ids alone, so that the many bodies of one key never meet in one task."""
+    return entries.groupBy("object_key").agg(F.max("entry_id").alias("entry_id"))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import chain, islice
 from typing import Protocol
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from lakeops.operators.joins import lookup
 from lakeops.scratch import materialize, new_folder
 from lakeops.session import Schema, as_struct, literal_frame
 from lakeops.sources.files import Entry, FileTree
+from lakeops.sources.lakehouse import Lakehouse, Name
 from lakeops.sources.storage_calls import STORAGE_ERRORS, call_per_row, describe_error, in_order
 
 INVENTORY_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
@@ -30,6 +31,8 @@ _REMOTE_THREADS = 16
 _FIRST_PASS_FOLDERS = 64
 _LATER_PASS_FOLDERS = 1024
 
+_ENTRIES_PER_BATCH = 10_000
+
 
 class ObjectSource(Protocol):
     """Anything that objects can be read from.
@@ -81,15 +84,10 @@ class ObjectStore(ObjectSource):
         return rows.repartition(self.tasks or self.spark.sparkContext.defaultParallelism)
 
     def call(
-        self,
-        rows: DataFrame,
-        call: Callable[..., tuple],
-        arguments: Sequence[str],
-        results: Schema,
-        consumed: Sequence[str] = (),
+        self, rows: DataFrame, call: Callable[..., tuple], arguments: Sequence[str], results: Schema
     ) -> DataFrame:
         """:func:`call_per_row` with this store's parallelism."""
-        return call_per_row(self.spread(rows), call, arguments, results, self.threads, consumed)
+        return call_per_row(self.spread(rows), call, arguments, results, self.threads)
 
     def list(self, prefix: str = "") -> DataFrame:
         """List the keys that start with a plain text, at any depth, hidden and empty ones too.
@@ -122,11 +120,16 @@ class ObjectStore(ObjectSource):
         files = self.files
         return self._ask(keys, lambda key: (files.read(key),), "body binary")
 
-    def put(self, rows: DataFrame, key: str = "object_key", body: str = "body") -> DataFrame:
+    def put(
+        self, rows: DataFrame, key: str = "object_key", body: str = "body", *, spread: bool = True
+    ) -> DataFrame:
         """Write each row's body, text as UTF-8, to its key, replacing what is there.
 
         The writing happens now. The rows come back without the body and with ``success`` and
         ``error_text``; a null body, an unsafe key or a storage error fails only its own row.
+
+        Small bodies are dealt out first, since the calls cost more than the bytes. For large ones
+        turn ``spread`` off: each task then writes the rows that it reads, without a shuffle.
         """
         files = self.files
 
@@ -139,9 +142,10 @@ class ObjectStore(ObjectSource):
                 return False, describe_error(error)
             return True, None
 
-        as_bytes = rows.withColumn(body, F.col(body).cast("binary"))
+        rows = (self.spread(rows) if spread else rows).withColumn(body, F.col(body).cast("binary"))
         outcome = "success boolean, error_text string"
-        return materialize(self.call(as_bytes, write, [key, body], outcome, [body]), "put")
+        written = call_per_row(rows, write, [key, body], outcome, self.threads, consumed=[body])
+        return materialize(written, "put")
 
     def _ask(self, keys: DataFrame, call: Callable[[str], tuple], results: str) -> DataFrame:
         answers = self.call(_distinct_keys(keys), call, ["object_key"], results)
@@ -154,9 +158,9 @@ class ObjectStore(ObjectSource):
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 given = batch.column("object_key").to_pylist()
-                for entries in _walk_folders(files, given, prefix, budget, threads):
-                    if entries:
-                        yield pa.record_batch(list(zip(*entries)), schema=schema)
+                entries = _walk_folders(files, given, prefix, budget, threads)
+                while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                    yield pa.record_batch(list(zip(*some)), schema=schema)
 
         walked = folders.select("object_key").mapInArrow(walk, INVENTORY_SCHEMA)
         return materialize(walked, "listing")
@@ -234,23 +238,27 @@ def pack_objects(store: ObjectStore, prefix: str = "") -> DataFrame:
     return objects.where(body.isNotNull()).withColumn("size_bytes", size_of(body))
 
 
+def load_objects(lake: Lakehouse, store: ObjectStore, prefix: str, table: Name) -> DataFrame:
+    """Overwrite a table with the packed objects under a prefix, and return it."""
+    lake.write_table(pack_objects(store, prefix), table)
+    return lake.read_table(table)
+
+
 def _distinct_keys(keys: DataFrame) -> DataFrame:
     return keys.toDF("object_key").where(F.col("object_key").isNotNull()).distinct()
 
 
 def _walk_folders(
     files: FileTree, folders: list[str], prefix: str, budget: int, threads: int
-) -> Iterator[list[Entry]]:
-    """The files in the folders and in up to ``budget`` below them, then the folders left over."""
-    pending = deque(folders)
-    remaining = len(folders) + budget
-    while pending and remaining:
-        step = [(pending.popleft(),) for _ in range(min(len(pending), remaining, 256))]
-        remaining -= len(step)
-        found = []
-        for children in in_order(files.children, step, threads):
-            matching = [entry for entry in children if entry.key.startswith(prefix)]
-            pending.extend(entry.key for entry in matching if entry.key.endswith("/"))
-            found.extend(entry for entry in matching if not entry.key.endswith("/"))
-        yield found
-    yield [Entry(folder) for folder in pending]
+) -> Iterator[Entry]:
+    """The files in the folders and in up to ``budget`` below them, and the folders left over."""
+    while folders:
+        level, folders = folders, []
+        for entry in chain.from_iterable(in_order(files.children, zip(level), threads)):
+            if not entry.key.startswith(prefix):
+                continue
+            if entry.key.endswith("/") and budget:
+                folders.append(entry.key)
+                budget -= 1
+            else:
+                yield entry

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +20,7 @@ from lakeops.functions.keys import folder_prefix, without_prefix
 from lakeops.operators.batches import check_batch_size, process_batches
 from lakeops.operators.joins import lookup
 from lakeops.scratch import materialize
-from lakeops.session import Schema, as_struct
+from lakeops.session import Schema, as_frame, as_struct
 from lakeops.sources.files import FileTree
 from lakeops.sources.lakehouse import Lakehouse, Name
 from lakeops.sources.object_store import ObjectStore
@@ -30,6 +31,9 @@ log = logging.getLogger(__name__)
 # An object above this size is read by several tasks, which share out its row groups.
 SPLIT_BYTES = 128 << 20
 
+# The names of the files that Spark's writer makes, and of their checksum files.
+_EXPORT_FILE = re.compile(r"/\.?(part-[^/]*\.parquet|_SUCCESS)(\.crc)?\Z")
+
 
 class ParquetObjects(NamedTuple):
     """What reading many Parquet objects gave."""
@@ -38,13 +42,21 @@ class ParquetObjects(NamedTuple):
     unreadable: DataFrame
 
 
-def export_parquet(rows: DataFrame, store: ObjectStore, key: str) -> bool:
-    """Write a frame as Parquet, replacing the export at that key; tell whether it succeeded.
+def export_parquet(frame: Any, store: ObjectStore, key: str) -> bool:
+    """Write a Spark, pandas or Arrow frame as Parquet; tell whether that succeeded.
 
-    All tasks write at once, so the key becomes a folder of files.
+    All tasks write at once, so the key becomes a folder of files. An object or an export at that
+    key is replaced, but only after the new rows have been computed, so they may be read from it
+    and a failing query leaves it in place. A folder that holds anything else is refused.
     """
-    location = store.files.uri(key)
+    files, rows = store.files, as_frame(store.spark, frame)
+    location = files.uri(key)
+    if not all(_EXPORT_FILE.search(entry.key) for entry in files.children(key + "/")):
+        log.error("the export to %s would replace a folder of other objects", location)
+        return False
     try:
+        if files.is_folder(key) or files.exists(key):
+            rows = materialize(rows, "export")
         rows.write.mode("overwrite").parquet(location)
     except (PySparkException, Py4JJavaError):
         log.exception("the export to %s failed", location)
@@ -127,20 +139,32 @@ def export_batches(
         files.write(key, encoded.getvalue().to_pybytes())
         return pa.table({"object_key": [key], "batch_id": [batch_id], "n_rows": [rows.num_rows]})
 
-    name = without_prefix(F.col("object_key"), prefix)
-    number = F.regexp_extract(name, r"\A(0|[1-9]\d*)\.parquet\z", 1).try_cast("bigint")
     written = process_batches(
         ordered,
         write,
         "object_key string, batch_id bigint, n_rows bigint",
         batch_size,
         as_arrow=True,
-        finished=store.list(prefix).select(number),
+        finished=store.list(prefix).select(_batch_id(prefix)),
         stop_after=stop_after,
     )
     return materialize(written, "exported")
 
 
+def read_batches(store: ObjectStore, folder: str, schema: Schema) -> DataFrame:
+    """The given columns of what :func:`export_batches` wrote, with ``object_key`` and ``batch_id``."""
+    prefix = folder_prefix(folder)
+    objects = read_parquet_objects(store, prefix, schema)
+    if broken := objects.unreadable.first():
+        raise OSError(f"{broken.object_key} cannot be read: {broken.error_text}")
+    return objects.rows.withColumn("batch_id", _batch_id(prefix))
+
+
+def _batch_id(prefix: str) -> Column:
+    name = without_prefix(F.col("object_key"), prefix)
+    return F.regexp_extract(name, r"\A(0|[1-9]\d*)\.parquet\z", 1).try_cast("bigint")
+
+
 def _read_split(
     files: FileTree, columns: pa.Schema, object_key: str, n_splits: int, split: int
 ) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeops.session import default_setting
+from lakeops.session import default_settings
 
 # Spark's wording, such as "30 seconds", or a duration. None or empty text means no interval.
 Interval = str | timedelta | None
@@ -16,9 +16,16 @@ Interval = str | timedelta | None
 # Takes the rows of a load and its number. After a crash it may be given the same load again.
 LoadHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+# State is kept on disk, where it can outgrow the heap, and only its changes are saved per load.
+# Expired state is dropped by the next load that has rows rather than by an extra, empty one.
+_STATEFUL_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+    "spark.sql.streaming.noDataMicroBatches.enabled": False,
+}
 
 
 def interval_text(interval: Interval) -> str | None:
@@ -47,9 +54,9 @@ def start_stateful_stream(
 ) -> StreamingQuery:
     """:func:`start_stream` for a stream that aggregates or removes repeats across loads.
 
-    The state is kept in RocksDB, where it can outgrow the heap, unless the session names another
-    store. Spark saves a load's state only if the load is computed in full, so that is done first,
-    even where ``handle`` would skip a load that it has seen.
+    The state is kept in RocksDB unless the session names another store. Spark saves a load's
+    state only if the load is computed in full, so that is done first, even where ``handle`` would
+    skip a load that it has seen.
     """
 
     def compute_then_handle(load: DataFrame, load_no: int) -> None:
@@ -59,6 +66,5 @@ def start_stateful_stream(
         finally:
             load.unpersist()
 
-    spark = rows.sparkSession
-    with default_setting(spark, _STATE_STORE, _ROCKSDB), default_setting(spark, _CHANGELOG, True):
+    with default_settings(rows.sparkSession, _STATEFUL_SETTINGS):
         return start_stream(rows, compute_then_handle, progress, interval)

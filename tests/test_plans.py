@@ -42,7 +42,7 @@ JOBS_WITH_SQL = [
     bucket_reports.requested_objects_exist,
     bucket_reports.usage_per_folder,
     cache_jobs.audit_cache,
-    cache_jobs.compact_cache,
+    cache_jobs.daily_hit_rate,
     cache_jobs.refresh_flagged,
     cache_jobs.serve_reads,
     ingest_reports.create_requested_jobs,
@@ -53,6 +53,7 @@ JOBS_WITH_SQL = [
     object_contents.load_asset_metadata,
     object_contents.measure_new_models,
     object_contents.upload_asset_props,
+    object_contents.upload_conflicts,
     set_filters.assets_in_lists,
     set_filters.results_of_parents,
     sql_reports.asset_details,
