@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeops.errors import ColumnMismatch, InvalidWriteMode, TableAlreadyExists, TableNotFound
+from lakeops.functions.keys import escape_wildcards
 from lakeops.functions.names import DEFAULT_CATALOG, DEFAULT_SCHEMA, TableName, cleaned, quoted
 from lakeops.operators.batches import Batch, check_batch_size, process_batches
 from lakeops.scratch import new_folder
@@ -60,6 +61,8 @@ class Lakehouse:
         self.schema = schema
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.prefix = prefix
+        if escape_wildcards(self.root) != self.root:
+            raise ValueError(f"Spark's catalog would read {self.root} as a pattern")
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Lakehouse:

@@ -73,3 +73,20 @@ def test_compaction_changes_no_read_even_if_it_stops_halfway(spark, cache):
 def test_the_audit_tells_fresh_from_stale_at_equal_size(cache):
     audited = audit_copies(cache.entries(), cache.source).select("object_key", "freshness")
     assert_rows(audited, [("changed", "stale"), ("gone", "gone"), ("same", "fresh")])
+
+
+def test_inherited_entries_are_served_without_being_copied(lake, store, cache):
+    heir = ObjectCache(lake, store, "heir", inherited=cache.entries())
+    assert served(heir, "changed", "uncached") == [
+        ("changed", "cache", b"old"),
+        ("uncached", "bucket", b"new"),
+    ]
+    heir.fetch_fresh(keys_frame(lake.spark, "changed"))
+    assert served(heir, "changed") == [("changed", "cache", b"new")]
+    assert rows_of(lake.read_table("heir"), "object_key") == [("changed",), ("uncached",)]
+    assert cache.entries().count() == 3
+
+
+def test_a_fetch_uses_up_one_entry_id(spark, cache):
+    cache.fetch_fresh(keys_frame(spark, "same", "changed", "uncached"))
+    assert cache.last_entry_id() == 2

@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from lakeops.functions.keys import is_safe, is_safe_key
+from lakeops.functions.keys import is_safe, is_safe_key, key_of_uri
 from lakeops.operators.inventory import folders_exist, list_prefixes
 from lakeops.session import literal_frame
 from lakeops.sources.object_store import INVENTORY_SCHEMA
@@ -46,3 +46,12 @@ def test_one_key_and_a_column_of_keys_are_judged_alike(asked):
     assert_rows(judged, [(text, is_safe(text)) for text in TEXTS])
     assert all(map(is_safe, ["a", "...", ".a/b.", "a b/_c"]))
     assert not any(map(is_safe, [None, "", "/a", "a/", "a//b", "./a", "a/.."]))
+
+
+@pytest.mark.parametrize("root_path", ["", "/in", "/in/coming"])
+def test_the_key_is_found_in_every_form_of_uri(spark, root_path):
+    starts = ["file:", "file://", "s3a://bucket", "hdfs://name-node:8020"]
+    keys = {"a/b+c:d": "a/b+c:d", "a%20b/+%25": "a b/+%"}
+    uris = [(f"{start}{root_path}/{encoded}",) for start in starts for encoded in keys]
+    found = literal_frame(spark, uris, "uri string").select(key_of_uri(F.col("uri"), root_path))
+    assert_rows(found, list(zip(keys.values())) * len(starts))

@@ -6,6 +6,7 @@ import hashlib
 from datetime import UTC, datetime
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from lakeops import ObjectStore, ObjectTable, read_objects
 from lakeops.errors import UnsafeKey
@@ -52,6 +53,13 @@ def test_listing_hands_folders_on_over_several_passes(spark, tmp_path, monkeypat
     assert_rows(listed.select("object_key"), zip(keys))
 
 
+@pytest.mark.parametrize("folder", ["", "a/", "ab/", "top/", "none/"])
+def test_a_remote_store_is_listed_like_a_disk(bucket, tmp_path, folder):
+    remote = FileTree("s3://bucket")
+    remote._connection = (LocalFileSystem(), str(tmp_path))
+    assert sorted(remote.children(folder)) == sorted(bucket.files.children(folder))
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_files_and_their_packed_table_answer_alike(spark, bucket, packed):
     source = ObjectTable(pack_objects(bucket)) if packed else bucket
@@ -85,12 +93,13 @@ def test_the_strict_form_fails_on_a_missing_key(spark, bucket):
         read_objects(keys_frame(spark, "top", "absent"), bucket, strict=True)
 
 
-def test_put_writes_once_and_turns_failures_into_rows(spark, tmp_path):
+@pytest.mark.parametrize("spread", [True, False])
+def test_put_writes_once_and_turns_failures_into_rows(spark, tmp_path, spread):
     write_files(tmp_path, {"bucket/old": b"old", "bucket/folder/file": b""})
     good = {"old": "é", "new/deep/empty": "", "x.gz": "plain"}
     bad = {"null": None, "../escape": "x", None: "x", "folder": "x", "folder/file/below": "x"}
     rows = literal_frame(spark, (good | bad).items(), "object_key string, body string")
-    outcomes = ObjectStore(spark, tmp_path / "bucket").put(rows)
+    outcomes = ObjectStore(spark, tmp_path / "bucket").put(rows, spread=spread)
     written = {f"bucket/{key}": text.encode() for key, text in good.items()}
     assert read_files(tmp_path) == written | {"bucket/folder/file": b""}
 

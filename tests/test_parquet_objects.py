@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -43,6 +44,21 @@ def test_a_failed_export_is_reported_and_the_whole_store_is_no_target(spark, sto
         export_parquet(spark.range(1), store, "")
 
 
+def test_an_export_outlives_a_failing_query_and_can_be_rewritten_from_itself(spark, store):
+    assert export_parquet(pd.DataFrame({"id": [1, 2]}), store, "out")
+    assert not export_parquet(spark.sql("SELECT 1 DIV id AS id FROM range(2)"), store, "out")
+    assert export_parquet(read_parquet(store, "out").where("id > 1"), store, "out")
+    assert_rows(read_parquet(store, "out"), [(2,)])
+
+
+def test_an_export_replaces_an_object_but_no_folder_of_others(spark, store, tmp_path):
+    write_files(tmp_path, {"data/model.obj": b"v 1", "one.parquet": parquet_bytes(id=[7])})
+    assert not export_parquet(spark.range(1), store, "data")
+    assert read_files(tmp_path / "data") == {"model.obj": b"v 1"}
+    assert export_parquet(spark.range(1), store, "one.parquet")
+    assert_rows(read_parquet(store, "one.parquet"), [(0,)])
+
+
 def test_objects_are_read_whole_or_reported(lake, store, tmp_path):
     readable = {"p/_a.parquet": parquet_bytes(x=["x"], id=[1]), "p/b.parquet": parquet_bytes(y=[2])}
     # These files are deliberately corrupted, and made up for the test.
