@@ -13,7 +13,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeops import plans
@@ -47,12 +47,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         _deliver(result, lake, args)
     except LakeopsError as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
+    finally:
+        if args.command is _run:
+            Lakehouse.drop_sandboxes(lake.spark)
     if args.command in (_copy, _sync, _upload):
         return int(not result.where(F.col("outcome").isin(*_NOT_SENT)).isEmpty())
     return 0
 
 
-def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions in :mod:`lakeops.plans` that take a session and a folder of tables."""
     modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     return {
@@ -64,7 +67,10 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _run(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
-    return ready_made_jobs()[args.job](lake.spark, args.tables)
+    job = ready_made_jobs()[args.job]
+    if args.keep and "lake" in inspect.signature(job).parameters:
+        return job(lake.spark, args.tables, lake=lake)
+    return job(lake.spark, args.tables)
 
 
 def _sql(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
@@ -139,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, "run a ready-made job")
     run.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     run.add_argument("tables", help="the folder of the standard tables")
+    run.add_argument("--keep", action="store_true", help="keep its cache or other tables")
     run.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
 
     sql = add("sql", _sql, "run one SQL statement", text="the statement")

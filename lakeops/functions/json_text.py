@@ -1,34 +1,49 @@
-"""Strict reading of JSON text, built on Spark's variant type, which keeps each value's JSON type."""
+"""Strict reading of JSON text with Spark's variant type, which keeps each value's JSON type."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeops.functions.values import parse_value
 
+# In valid JSON: everything up to the next number, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
 
-def json_fields(text: Column) -> Column:
-    """The top-level fields as ``map<string, variant>``; null unless the text is one JSON object.
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed
-    as the first of two array elements, its hash being the second: the hash is found in its place
-    only if nothing else follows the object.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+def is_json(text: Column) -> Column:
+    """True if the text is exactly one JSON value."""
+    return _is_intact(_sealed(text), text)
+
+
+def json_fields(text: Column) -> Column:
+    """The top-level fields as ``map<string, variant>``; null unless the text is one JSON object."""
 
     def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "map<string, variant>"))
+        fields = F.try_variant_get(pair, "$[0]", "map<string, variant>")
+        return F.when(_is_intact(pair, text), fields)
 
-    return F.transform(F.array(sealed), unseal)[0]
+    return F.transform(F.array(_sealed(text)), unseal)[0]
 
 
-def json_type(value: Column) -> Column:
-    """One of ``string``, ``number``, ``boolean``, ``object``, ``array`` and ``null``."""
-    schema = F.schema_of_variant(value)
+def json_without(text: Column, names: Sequence[str]) -> Column:
+    """The text of a JSON object without the named top-level fields.
+
+    Numbers stay as they were written. A parser would round them, so they pass through it as
+    strings that are marked with the text's hash.
+    """
+    mark = F.concat(F.lit('"'), F.xxhash64(text))
+    guarded = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit("$1"), mark, F.lit('$2"')))
+    fields = F.try_parse_json(guarded).try_cast("map<string, variant>")
+    kept = F.to_json(F.map_filter(fields, lambda name, _: ~name.isin(names)))
+    return F.regexp_replace(F.replace(kept, mark, F.lit("\n")), '\n([^"]*)"', "$1")
+
+
+def json_type(schema: Column) -> Column:
+    """JSON's name for a ``schema_of_variant``: string, number, boolean, object, array or null."""
     return (
         F.when(schema == "STRING", "string")
         .when(schema == "BOOLEAN", "boolean")
@@ -64,3 +79,16 @@ def json_value(value: Column, data_type: T.DataType) -> Column:
     else:
         return F.when(schema == "STRING", parse_value(value.try_cast("string"), data_type))
     return F.when(fits, value.try_cast(data_type))
+
+
+def _sealed(text: Column) -> Column:
+    """Parse the text as the first of two array elements, its hash being the second.
+
+    Spark's parser stops after the first value and ignores the rest. The hash is found in its place
+    only if nothing else follows that value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
+
+
+def _is_intact(sealed: Column, text: Column) -> Column:
+    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))

@@ -27,12 +27,16 @@ def lookup(rows: DataFrame, answers: DataFrame, on: Columns, how: str = "left")
     after the join shares the join's partitioning, which is the usual case here. Comparing
     null-safely gives the join a partitioning of its own, so the split is always allowed.
     """
-    renamed = {key: f"_answer_key_{n}" for n, key in enumerate(column_list(on))}
-    answers = answers.withColumnsRenamed(renamed)
-    for key in renamed.values():
-        answers = answers.where(F.col(key).isNotNull())
+    for key in column_list(on):
+        answers = answers.where(F.isnotnull(key))
+    return join_null_safe(rows, answers, on, how)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: Columns, how: str) -> DataFrame:
+    """Join on columns of the same name, with null equal to null, keeping the left side's keys."""
+    renamed = {key: f"_right_key_{n}" for n, key in enumerate(column_list(on))}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(answers, same_key, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def latest_per_key(rows: DataFrame, keys: Columns, order_by: Columns) -> DataFrame:

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeops.functions.csv_text import csv_fields, csv_header, csv_records
-from lakeops.functions.json_text import has_value, json_fields, json_type, json_value
+from lakeops.functions.json_text import (
+    has_value,
+    is_json,
+    json_fields,
+    json_type,
+    json_value,
+    json_without,
+)
 from lakeops.functions.names import clean_name, quoted
 from lakeops.functions.values import parse_value
 from lakeops.session import Schema, as_struct
@@ -37,22 +44,23 @@ def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     null if there are none.
     """
     struct = as_struct(schema)
-    line, record, extra = F.col("raw_line"), F.col("_record"), F.col("_extra")
+    line, record, names = F.col("raw_line"), F.col("_record"), F.col("_names")
     loose = {f.name: f.dataType for f in struct if not isinstance(f.dataType, _READ_STRICTLY)}
-    as_read = T.StructType(
-        [T.StructField(f.name, T.VariantType() if f.name in loose else f.dataType) for f in struct]
-    )
+    as_read = T.StructType().add("raw_line", "string")
+    for field in struct:
+        as_read.add(field.name, T.VariantType() if field.name in loose else field.dataType)
     values = {name: record[name] for name in struct.names}
     values |= {name: json_value(record[name], data_type) for name, data_type in loose.items()}
     misfits = [has_value(record[name]) & F.isnull(quoted(name)) for name in loose]
+    has_extra = F.exists(names, lambda name: ~name.isin(struct.names))
     return (
         lines.where(F.trim(line) != "")
-        .withColumn("_record", F.from_json(line, as_read.add("raw_line", "string"), _STRICT_OPTIONS))
-        .withColumn("_extra", F.map_filter(json_fields(line), lambda key, _: ~key.isin(struct.names)))
+        .withColumn("_names", F.when(is_json(line), F.json_object_keys(line)))
+        .withColumn("_record", F.from_json(line, as_read, _STRICT_OPTIONS))
         .withColumns(values)
-        .withColumn("rescued", F.when(F.size(extra) > 0, F.to_json(extra)))
-        .withColumn("reason", _reason(extra.isNull(), [record["raw_line"].isNotNull(), *misfits]))
-        .drop("_record", "_extra")
+        .withColumn("rescued", F.when(has_extra, json_without(line, struct.names)))
+        .withColumn("reason", _reason(names.isNull(), [record["raw_line"].isNotNull(), *misfits]))
+        .drop("_names", "_record")
     )
 
 
@@ -109,7 +117,8 @@ def profile_json_fields(files: DataFrame) -> DataFrame:
     fields = F.explode(json_fields(F.col("line"))).alias("field_name", "value")
     return (
         lines.select("file_key", "arrived_at", fields)
-        .withColumn("json_type", json_type(F.col("value")))
+        .withColumn("schema", F.schema_of_variant("value"))
+        .withColumn("json_type", json_type(F.col("schema")))
         .groupBy("file_key", "arrived_at", "field_name", "json_type")
         .agg(F.count("*").alias("n_lines"))
         .groupBy("field_name", "json_type")

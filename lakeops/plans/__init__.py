@@ -1,8 +1,9 @@
 """Ready-made jobs over the standard tables of the asset lakehouse.
 
 Every job takes ``(spark, sf_dir)``, where ``sf_dir`` is the folder of source files with one
-``<table>.parquet`` per table, and returns a DataFrame. The folder is only read: a job that
-stores something does so in a sandbox of its own.
+``<table>.parquet`` per table, and returns a DataFrame. The folder is only read. A job that
+keeps tables, such as a cache, also takes the ``lake`` to keep them in; without one it tries itself
+out in a sandbox.
 
 A constant ending in ``_SQL`` states the result of the job above it in plain DuckDB SQL, with no
 regard for scale. The tests compare the two.

@@ -23,15 +23,15 @@ FROM ({CURRENT_COPIES_SQL}) c FULL JOIN bucket_objects b USING (object_key)
 """
 
 
-def working_cache(lake: Lakehouse, sf_dir: str) -> ObjectCache:
-    """A cache in front of the bucket that inherits ``cache_entries`` and adds to ``lake``."""
-    spark = lake.spark
-    return ObjectCache(lake, bucket_of(spark, sf_dir), inherited=load(spark, sf_dir, "cache_entries"))
+def working_cache(spark: SparkSession, folder: str, lake: Lakehouse | None = None) -> ObjectCache:
+    """The cache in front of the bucket. It inherits ``cache_entries`` and adds to ``lake``."""
+    lake, older = lake or Lakehouse.sandbox(spark), load(spark, folder, "cache_entries")
+    return ObjectCache(lake, bucket_of(spark, folder), inherited=older)
 
 
-def serve_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
+def serve_reads(spark: SparkSession, sf_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Serve all read requests as one batch, fetching and keeping what the cache lacks."""
-    cache = working_cache(Lakehouse.sandbox(spark), sf_dir)
+    cache = working_cache(spark, sf_dir, lake)
     requests = requests_for(spark, sf_dir, "get").select("request_id", "object_key")
     return cache.serve(requests).drop("body")
 
@@ -44,9 +44,9 @@ WHERE verb = 'get'
 """
 
 
-def refresh_flagged(spark: SparkSession, sf_dir: str) -> DataFrame:
+def refresh_flagged(spark: SparkSession, sf_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Force fresh copies of the keys that requests flag, and describe the cache afterwards."""
-    cache = working_cache(Lakehouse.sandbox(spark), sf_dir)
+    cache = working_cache(spark, sf_dir, lake)
     flagged = requests_for(spark, sf_dir, "get").where("update_cache")
     return cache.refresh(flagged.select("object_key"))
 

@@ -36,10 +36,12 @@ WHERE own_format <> '' AND NOT regexp_matches(file_key, '(^|/)[_.]')
 """
 
 
-def create_requested_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def create_requested_jobs(
+    spark: SparkSession, sf_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Validate the ingestion requests, register the accepted ones and report on each."""
-    definitions = JobRegistry(Lakehouse.sandbox(spark)).submit(load(spark, sf_dir, "ingest_jobs"))
-    return definitions.select(
+    registry = JobRegistry(lake or Lakehouse.sandbox(spark))
+    return registry.submit(load(spark, sf_dir, "ingest_jobs")).select(
         "job_id",
         "job_name",
         "task_key",

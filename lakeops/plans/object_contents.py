@@ -21,9 +21,11 @@ from lakeops.sources.object_store import ObjectStore, with_digests
 COUNTS_SCHEMA = "asset_id bigint, views bigint, downloads bigint"
 
 
-def load_asset_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_asset_metadata(
+    spark: SparkSession, sf_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
     """Read the requested JSON objects that still exist through the cache, and parse them."""
-    cache = working_cache(Lakehouse.sandbox(spark), sf_dir)
+    cache = working_cache(spark, sf_dir, lake)
     requests = requests_for(spark, sf_dir, "get").where(F.col("object_key").endswith(".json"))
     existing = cache.source.sizes(requests.select("object_key"))
     fields = F.col("fields")
@@ -59,12 +61,12 @@ WHERE ends_with(object_key, '.json')
 """
 
 
-def load_fresh_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_fresh_counts(spark: SparkSession, sf_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Force fresh copies of the flagged CSV objects into the cache, and parse them into counts.
 
     Keys that the bucket lacks and records that are bad go to the table ``counts_problems``.
     """
-    cache = working_cache(Lakehouse.sandbox(spark), sf_dir)
+    cache = working_cache(spark, sf_dir, lake)
     flagged = (
         requests_for(spark, sf_dir, "get")
         .where(F.col("update_cache") & F.col("object_key").endswith(".csv"))
@@ -81,11 +83,13 @@ def load_fresh_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def measure_new_models(
-    spark: SparkSession, sf_dir: str, created_after: date = date(2024, 1, 1)
+    spark: SparkSession,
+    sf_dir: str,
+    lake: Lakehouse | None = None,
+    created_after: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Select new assets with SQL, read their models through the cache and store their sizes."""
-    lake = sandbox_with(spark, sf_dir, "assets")
-    selected = lake.sql(
+    selected = sandbox_with(spark, sf_dir, "assets").sql(
         """
         SELECT asset_id, model_key
         FROM assets
@@ -93,9 +97,10 @@ def measure_new_models(
         """,
         {"created_after": created_after},
     )
-    measured = working_cache(lake, sf_dir).serve(selected, "model_key", extract=_measure_meshes)
-    lake.write_table(measured, "model_facts")
-    return lake.read_table("model_facts")
+    cache = working_cache(spark, sf_dir, lake)
+    measured = cache.serve(selected, "model_key", extract=_measure_meshes)
+    cache.lake.write_table(measured, "model_facts")
+    return cache.lake.read_table("model_facts")
 
 
 def _measure_meshes(models: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ results keep reading from there, so nothing is removed while the application run
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeops.functions.keys import escape_wildcards
+from lakeops.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not folder and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="lakeops-"))
     return context.getCheckpointDir()

@@ -29,6 +29,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def set_default(spark: SparkSession, key: str, value: Any) -> bool:
     """Give a setting a value unless the user has chosen one; tell whether it was set."""
     unset = spark.conf.get(key, None) is None

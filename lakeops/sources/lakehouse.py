@@ -20,7 +20,7 @@ from lakeops.errors import ColumnMismatch, InvalidWriteMode, TableAlreadyExists,
 from lakeops.functions.keys import escape_wildcards
 from lakeops.functions.names import DEFAULT_CATALOG, DEFAULT_SCHEMA, TableName, cleaned, quoted
 from lakeops.operators.batches import Batch, check_batch_size, process_batches
-from lakeops.scratch import new_folder
+from lakeops.scratch import new_folder, shared_folder
 from lakeops.session import Schema, as_frame, as_struct
 
 Name = str | TableName
@@ -67,7 +67,15 @@ class Lakehouse:
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Lakehouse:
         """An empty lakehouse in the shared scratch folder, apart from all others."""
-        return cls(spark, root=new_folder(spark, "lake"), prefix=f"s{uuid.uuid4().hex[:12]}_")
+        prefix = f"{_sandbox_prefix(spark)}{uuid.uuid4().hex[:8]}_"
+        return cls(spark, root=new_folder(spark, "lake"), prefix=prefix)
+
+    @staticmethod
+    def drop_sandboxes(spark: SparkSession) -> None:
+        """Take the sandboxes that this application made out of the catalog, with their tables."""
+        show = f"SHOW SCHEMAS IN {_SESSION_CATALOG} LIKE '{_sandbox_prefix(spark)}*'"
+        for (database,) in spark.sql(show).collect():
+            spark.sql(f"DROP SCHEMA {quoted(_SESSION_CATALOG, database)} CASCADE")
 
     def state_folder(self, name: str) -> str:
         """A lasting place, apart from the tables, for the progress of a job."""
@@ -305,6 +313,10 @@ class Lakehouse:
             self.spark.sql(f"REPAIR TABLE {self.identifier(new)} SYNC PARTITIONS")
 
 
+def _sandbox_prefix(spark: SparkSession) -> str:
+    return f"sandbox_{hashlib.sha256(shared_folder(spark).encode()).hexdigest()[:12]}_"
+
+
 def _storable(name: str) -> str:
     """The name itself if a metastore accepts it, and otherwise a stable stand-in."""
     if re.fullmatch(rf"[A-Za-z0-9_]{{1,100}}({_STAGED}\w{{8}})?", name):

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.functions.names import quoted
-from lakeops.operators.joins import Columns, column_list, latest_per_key
+from lakeops.operators.joins import Columns, column_list, join_null_safe, latest_per_key
+from lakeops.scratch import materialize
 from lakeops.sources.lakehouse import Lakehouse, Name
 from lakeops.sources.load_tables import LoadTable
 
@@ -35,30 +36,21 @@ def merge_into(
     key is new, replaces the whole stored row if it ranks higher, and is otherwise ignored. The
     table's ``action_column``, which ``rows`` lacks, is then set to ``inserted`` or ``updated``.
 
-    Stored and incoming rows meet in one aggregation, so there is a single shuffle, and a hot key
-    is reduced before it.
+    The winners are chosen against the stored keys and ranks alone. If there are none, the table is
+    left alone; if they are few, Spark broadcasts them and the stored rows are never shuffled.
     """
-    keys = column_list(keys)
-
-    def merged(stored: DataFrame) -> DataFrame:
-        incoming = rows.withColumn(action_column, F.lit(None)) if action_column else rows
-        candidates = stored.withColumn("_stored", F.lit(True)).unionByName(
-            incoming.withColumn("_stored", F.lit(False))
-        )
-        values = F.struct(*(quoted(name) for name in candidates.columns if name not in keys))
-        rank = F.struct(*column_list(order_by), "_stored")
-        winners = (
-            candidates.groupBy(*keys)
-            .agg(F.max_by(values, rank).alias("_winner"), F.bool_or("_stored").alias("_known"))
-            .select(*keys, "_winner.*", "_known")
-        )
-        if action_column:
-            action = F.when(F.col("_known"), "updated").otherwise("inserted")
-            action = F.when(F.col("_stored"), F.col(action_column)).otherwise(action)
-            winners = winners.withColumn(action_column, action)
-        return winners.to(stored.schema)
-
-    lake.rewrite_table(table, merged)
+    keys, stored = column_list(keys), lake.read_table(table)
+    rank = F.struct(*column_list(order_by))
+    known = stored.select(*keys, rank.alias("_stored_rank"))
+    is_new = F.isnull("_stored_rank")
+    incoming = join_null_safe(latest_per_key(rows, keys, order_by), known, keys, "left")
+    if action_column:
+        incoming = incoming.withColumn(action_column, F.when(is_new, "inserted").otherwise("updated"))
+    winners = incoming.where(is_new | (rank > F.col("_stored_rank"))).drop("_stored_rank")
+    winners = materialize(winners, "merge")
+    if not winners.isEmpty():
+        untouched = join_null_safe(stored, winners.select(*keys), keys, "left_anti")
+        lake.rewrite_table(table, lambda _: untouched.unionByName(winners).to(stored.schema))
 
 
 def load_increment(lake: Lakehouse, source: DataFrame, table: Name, mark_column: str) -> int:

@@ -8,6 +8,7 @@ import pytest
 
 from lakeops.cli import main, ready_made_jobs
 from lakeops.session import literal_frame
+from tests.awkward_tables import AWKWARD_TABLES, write_tables
 from tests.support import data_folder, read_files, rows_of, write_files
 
 
@@ -33,6 +34,17 @@ def test_the_table_of_a_job_can_be_queried(lakeops, spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(20, "it's bound")]
 
 
+def test_a_job_leaves_tables_behind_only_if_asked_to(lakeops, spark, tmp_path):
+    write_tables(tmp_path, AWKWARD_TABLES)
+    fetched = []
+    for n, options in enumerate([[], ["--keep"], ["--keep"]]):
+        lakeops("run", "measure_new_models", tmp_path, *options, "--output", tmp_path / str(n))
+        served = spark.read.parquet(str(tmp_path / str(n)))
+        fetched.append(served.where("served_from = 'bucket'").count())
+    assert fetched == [2, 2, 0]
+    assert not spark.catalog.listDatabases("sandbox_*")
+
+
 def test_copy_keeps_files_and_sync_updates_them(lakeops, tmp_path, capsys):
     write_files(tmp_path, {"from/a": b"new", "from/b/c": b"", "to/a": b"old"})
     assert lakeops("copy", tmp_path / "from", tmp_path / "to") == 0

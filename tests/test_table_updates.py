@@ -44,6 +44,16 @@ def test_merge_takes_whole_higher_rows_and_can_be_repeated(spark, lake):
         assert_rows(lake.read_table("t"), [stored[0], stored[1], stored[3], *changed])
 
 
+def test_merge_matches_null_keys_and_leaves_the_files_alone_if_nothing_wins(spark, lake):
+    lake.write_table(literal_frame(spark, [(None, 1, "old")], VERSIONS), "t")
+    newer = literal_frame(spark, [(None, 2, "new")], VERSIONS)
+    merge_into(lake, newer, "t", "key", "version")
+    files = lake.read_table("t").inputFiles()
+    merge_into(lake, newer, "t", "key", "version")
+    assert lake.read_table("t").inputFiles() == files
+    assert_rows(lake.read_table("t"), [(None, 2, "new")])
+
+
 @pytest.mark.parametrize("stop", [(LoadTable, "append"), (Lakehouse, "write_table")])
 def test_an_incremental_load_that_stopped_is_repeated_without_doubling(spark, lake, stop):
     rows = [(MARCH,), (MARCH,), (MARCH + TICK,), (MARCH + 2 * TICK,)]
