@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,8 +12,10 @@ from pyspark.sql import types as T
 
 from lakeops.functions.values import parse_value
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 # In valid JSON: everything up to the next number, and that number.
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
 
 
 def is_json(text: Column) -> Column:
@@ -29,6 +33,13 @@ def json_fields(text: Column) -> Column:
     return F.transform(F.array(_sealed(text)), unseal)[0]
 
 
+def skip_leading_fields(text: Column, names: Sequence[str]) -> Column:
+    """Shorten a valid JSON object by the named fields that open it and are not nested."""
+    name = "|".join(map(re.escape, map(json.dumps, names)))
+    field = rf" *+(?:{name}): *+(?:{_STRING}|[-+.\w]++)(?:,|(?=\}}))"
+    return F.regexp_replace(text, rf"\A\{{(?:{field})*+", "{")
+
+
 def json_without(text: Column, names: Sequence[str]) -> Column:
     """The text of a JSON object without the named top-level fields.
 

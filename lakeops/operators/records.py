@@ -22,6 +22,7 @@ from lakeops.functions.json_text import (
     json_type,
     json_value,
     json_without,
+    skip_leading_fields,
 )
 from lakeops.functions.names import clean_name, quoted
 from lakeops.functions.values import parse_value
@@ -34,7 +35,11 @@ UNREADABLE = "unreadable"
 # The types that Spark's JSON reader never coerces, given these options. It would read a number as
 # text, though, so values of all other types are read as variants and checked afterwards.
 _READ_STRICTLY = (T.LongType, T.IntegerType, T.DoubleType, T.BooleanType)
-_STRICT_OPTIONS = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "raw_line"}
+_STRICT_OPTIONS = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "raw_line",
+}
 
 
 def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
@@ -42,25 +47,31 @@ def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
 
     Blank lines are left out. ``rescued`` is a JSON object of the fields that the schema lacks, or
     null if there are none.
+
+    Spark's typed reader supplies the values, but it overlooks unknown fields and text after the
+    object. Only the part of a line that it has not vouched for, usually none, is searched for them.
     """
     struct = as_struct(schema)
-    line, record, names = F.col("raw_line"), F.col("_record"), F.col("_names")
+    line, record, rest, names = map(F.col, ("raw_line", "_record", "_rest", "_names"))
     loose = {f.name: f.dataType for f in struct if not isinstance(f.dataType, _READ_STRICTLY)}
     as_read = T.StructType().add("raw_line", "string")
     for field in struct:
         as_read.add(field.name, T.VariantType() if field.name in loose else field.dataType)
     values = {name: record[name] for name in struct.names}
     values |= {name: json_value(record[name], data_type) for name, data_type in loose.items()}
-    misfits = [has_value(record[name]) & F.isnull(quoted(name)) for name in loose]
+    refused = record["raw_line"].isNotNull()
+    misfits = [refused, *(has_value(record[name]) & F.isnull(quoted(name)) for name in loose)]
+    unvouched = F.when(refused, line).otherwise(skip_leading_fields(line, struct.names))
+    its_names = F.when(rest == "{}", F.array()).when(is_json(rest), F.json_object_keys(rest))
     has_extra = F.exists(names, lambda name: ~name.isin(struct.names))
     return (
         lines.where(F.trim(line) != "")
-        .withColumn("_names", F.when(is_json(line), F.json_object_keys(line)))
         .withColumn("_record", F.from_json(line, as_read, _STRICT_OPTIONS))
-        .withColumns(values)
-        .withColumn("rescued", F.when(has_extra, json_without(line, struct.names)))
-        .withColumn("reason", _reason(names.isNull(), [record["raw_line"].isNotNull(), *misfits]))
-        .drop("_names", "_record")
+        .withColumn("_rest", unvouched)
+        .withColumn("_names", its_names)
+        .withColumns({**values, "rescued": F.when(has_extra, json_without(rest, struct.names))})
+        .withColumn("reason", _reason(names.isNull(), misfits))
+        .drop("_record", "_rest", "_names")
     )
 
 
