@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     run.add_argument("tables", help="the folder of the standard tables")
     run.add_argument("--keep", action="store_true", help="keep its cache or other tables")
-    run.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    run.epilog = "\n".join(f"{name}\n    {jobs[name].__doc__.splitlines()[0]}" for name in jobs)
 
     sql = add("sql", _sql, "run one SQL statement", text="the statement")
     sql.add_argument("values", nargs="*", help="text to bind to the ? markers")

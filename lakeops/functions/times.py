@@ -6,17 +6,24 @@ the hours when that zone changes its clocks. These functions never consult the z
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MILLISECOND = timedelta(milliseconds=1)
+
+# Spark counts microseconds in 64 bits.
+_MAX_MILLIS = 2**63 // 1000
+
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """The UTC time that lies so many milliseconds after the start of 1970."""
-    return _epoch() + millis * F.expr("INTERVAL '0.001' SECOND")
+    """The UTC time so many milliseconds after the start of 1970; null if it is out of range."""
+    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), _epoch() + millis * _MILLISECOND)
 
 
 def to_instant(time: Column) -> Column:

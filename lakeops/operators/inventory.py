@@ -46,7 +46,7 @@ def folder_usage(inventory: DataFrame) -> DataFrame:
 
 
 def folders_exist(requests: DataFrame, inventory: DataFrame, key: str = "object_key") -> DataFrame:
-    """Add ``folder`` (the key ending in ``/``), ``n_objects`` at any depth below it and ``found``."""
+    """Add ``folder`` (the key ending in ``/``), its ``n_objects`` at any depth and ``found``."""
     counts = folder_usage(inventory).select("folder", "n_objects")
     return (
         lookup(requests.withColumn("folder", as_folder(F.col(key))), counts, "folder")
@@ -60,20 +60,23 @@ def list_prefixes(prefixes: DataFrame, inventory: DataFrame) -> DataFrame:
 
     "Starts with" is no equality, so a direct join would compare every key with every prefix.
     Instead each key learns, from the folders above it, the lengths of the prefixes that end in
-    those folders, is cut to these few lengths, and meets its prefixes in an equality join.
+    those folders, is cut to these few lengths, and meets its prefixes in an equality join. A folder
+    has no more lengths than its longest prefix has characters, however many prefixes end in it.
     """
     prefix, key = F.col("prefix"), F.col("object_key")
     wanted = prefixes.toDF("prefix").where(prefix.isNotNull()).distinct()
     lengths = wanted.groupBy(parent_folder(prefix).alias("_folder")).agg(
         F.collect_set(F.length(prefix)).alias("_lengths")
     )
-    by_folder = inventory.withColumn("_folder", F.explode(enclosing_folders(key)))
+    folders = F.posexplode(enclosing_folders(key)).alias("_level", "_folder")
+    up_to_next_slash = F.call_function("substring_index", key, F.lit("/"), F.col("_level") + 1)
+    by_folder = inventory.select("*", folders).withColumn("_reach", F.length(up_to_next_slash))
+    # Spark underestimates exploded rows. As the left side of an outer join they are not broadcast.
     candidates = (
-        lookup(by_folder, lengths, "_folder", "inner")
-        .withColumn("_length", F.explode("_lengths"))
-        .withColumn("prefix", F.left(key, F.col("_length")))
-        .where((F.length(prefix) == F.col("_length")) & (parent_folder(prefix) == F.col("_folder")))
-        .select(prefix, *inventory.columns)
+        lookup(by_folder, lengths, "_folder")
+        .withColumn("_length", F.explode_outer("_lengths"))
+        .where(F.col("_length") <= F.col("_reach"))
+        .select(F.left(key, F.col("_length")).alias("prefix"), *inventory.columns)
     )
     return lookup(candidates, wanted, "prefix", "left_semi")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,32 +47,11 @@ def parse_json_lines(lines: DataFrame, schema: Schema) -> DataFrame:
 
     Blank lines are left out. ``rescued`` is a JSON object of the fields that the schema lacks, or
     null if there are none.
-
-    Spark's typed reader supplies the values, but it overlooks unknown fields and text after the
-    object. Only the part of a line that it has not vouched for, usually none, is searched for them.
     """
-    struct = as_struct(schema)
-    line, record, rest, names = map(F.col, ("raw_line", "_record", "_rest", "_names"))
-    loose = {f.name: f.dataType for f in struct if not isinstance(f.dataType, _READ_STRICTLY)}
-    as_read = T.StructType().add("raw_line", "string")
-    for field in struct:
-        as_read.add(field.name, T.VariantType() if field.name in loose else field.dataType)
-    values = {name: record[name] for name in struct.names}
-    values |= {name: json_value(record[name], data_type) for name, data_type in loose.items()}
-    refused = record["raw_line"].isNotNull()
-    misfits = [refused, *(has_value(record[name]) & F.isnull(quoted(name)) for name in loose)]
-    unvouched = F.when(refused, line).otherwise(skip_leading_fields(line, struct.names))
-    its_names = F.when(rest == "{}", F.array()).when(is_json(rest), F.json_object_keys(rest))
-    has_extra = F.exists(names, lambda name: ~name.isin(struct.names))
-    return (
-        lines.where(F.trim(line) != "")
-        .withColumn("_record", F.from_json(line, as_read, _STRICT_OPTIONS))
-        .withColumn("_rest", unvouched)
-        .withColumn("_names", its_names)
-        .withColumns({**values, "rescued": F.when(has_extra, json_without(rest, struct.names))})
-        .withColumn("reason", _reason(names.isNull(), misfits))
-        .drop("_record", "_rest", "_names")
-    )
+    records = lines.where(F.trim("raw_line") != "")
+    for step in _json_steps(as_struct(schema)):
+        records = records.withColumns(step)
+    return records.drop("_record", "_rest", "_names")
 
 
 def parse_csv_fields(records: DataFrame, schema: Schema) -> DataFrame:
@@ -142,6 +121,34 @@ def profile_json_fields(files: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache
+def _json_steps(struct: T.StructType) -> list[dict[str, Column]]:
+    """The columns to add in turn, built once because a stream needs them for every load.
+
+    Spark's typed reader supplies the values, but it overlooks unknown fields and text after the
+    object. Only the part of a line that it has not vouched for, usually none, is searched for them.
+    """
+    line, record, rest, names = map(F.col, ("raw_line", "_record", "_rest", "_names"))
+    loose = {f.name: f.dataType for f in struct if not isinstance(f.dataType, _READ_STRICTLY)}
+    as_read = T.StructType().add("raw_line", "string")
+    for field in struct:
+        as_read.add(field.name, T.VariantType() if field.name in loose else field.dataType)
+    values = {name: record[name] for name in struct.names}
+    values |= {name: json_value(record[name], data_type) for name, data_type in loose.items()}
+    refused = record["raw_line"].isNotNull()
+    misfits = [refused, *(has_value(record[name]) & F.isnull(quoted(name)) for name in loose)]
+    unvouched = F.when(refused, line).otherwise(skip_leading_fields(line, struct.names))
+    its_names = F.when(rest == "{}", F.array()).when(is_json(rest), F.json_object_keys(rest))
+    has_extra = F.exists(names, lambda name: ~name.isin(struct.names))
+    return [
+        {"_record": F.from_json(line, as_read, _STRICT_OPTIONS)},
+        {"_rest": unvouched},
+        {"_names": its_names},
+        {**values, "rescued": F.when(has_extra, json_without(rest, struct.names))},
+        {"reason": _reason(names.isNull(), misfits)},
+    ]
+
+
 def _reason(malformed: Column, misfits: Iterable[Column]) -> Column:
     wrong_type = reduce(operator.or_, misfits, F.lit(False))
     return F.when(malformed, MALFORMED).when(wrong_type, WRONG_TYPE)

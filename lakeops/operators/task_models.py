@@ -79,17 +79,18 @@ def duration_errors(predicted: DataFrame, history: DataFrame) -> DataFrame:
     """
     measured = F.col("duration_ms") > 0
     median = F.percentile_approx("duration_ms", 0.5).alias("median_ms")
-    # In an array, the null step matches itself.
+    # In an array, the null step matches itself and differs from the null of the overall median.
     step = F.array("step").alias("step")
-    past = history.where(measured)
+    past = history.where(measured).select(step, "duration_ms")
+    medians = materialize(past.rollup("step").agg(median), "medians")
     later = predicted.where(measured).select(step, "duration_ms", "predicted_ms")
-    baseline = F.coalesce("median_ms", past.agg(median).scalar())
+    baseline = F.coalesce("median_ms", medians.where("step IS NULL").select("median_ms").scalar())
 
     def error(guess: str) -> Column:
         return F.avg(F.abs(F.log(F.col(guess) / F.col("duration_ms"))))
 
     return (
-        lookup(later, past.groupBy(step).agg(median), "step")
+        lookup(later, medians, "step")
         .withColumn("baseline_ms", baseline)
         .agg(
             F.count("*").alias("n_attempts"),

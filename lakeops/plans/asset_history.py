@@ -45,7 +45,8 @@ SELECT /*+ BROADCAST(carried) */
        task_id, attempt, asset_id,
        coalesce(rows_before, 0) + seq_no AS seq_no,
        if(seq_no = 1, status_before, previous_status) AS previous_status,
-       (finished_at - coalesce(previous_time, time_before)) DIV INTERVAL '0.000001' SECOND AS gap_us,
+       (finished_at - coalesce(previous_time, time_before)) DIV INTERVAL '0.000001' SECOND
+           AS gap_us,
        coalesce(ms_before, 0) + running_ms AS running_ms
 FROM {pieces} LEFT JOIN carried USING (asset_id, slice)
 """

@@ -82,6 +82,6 @@ GROUP BY 1 HAVING n_names > 1
 
 
 def cleaned_column_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The header fields of the bucket's CSV objects as column names, flagging those that collide."""
+    """The header fields of the bucket's CSV objects as column names, flagging collisions."""
     objects = load(spark, sf_dir, "bucket_objects")
     return csv_column_names(objects.where(F.col("object_key").endswith(".csv")))

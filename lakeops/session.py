@@ -34,6 +34,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks for work that Spark cannot size by its bytes: one per core.
+
+    A cluster may still be waiting for its executors, so it gets no fewer than a shuffle has.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if is_local(spark) else max(cores, shuffle_partitions)
+
+
 def set_default(spark: SparkSession, key: str, value: Any) -> bool:
     """Give a setting a value unless the user has chosen one; tell whether it was set."""
     unset = spark.conf.get(key, None) is None

@@ -309,7 +309,7 @@ class Lakehouse:
         target = quoted(self._namespace(new)[1], _storable(new.table))
         self.spark.sql(f"ALTER TABLE {self.identifier(old)} RENAME TO {target}")
         if "partition_columns" in self.describe(new):
-            # Spark's in-memory catalog moves the files but lets the partitions point at the old place.
+            # Spark's in-memory catalog moves the files but not the locations of the partitions.
             self.spark.sql(f"REPAIR TABLE {self.identifier(new)} SYNC PARTITIONS")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lakeops.functions.content import sha256_of, size_of
 from lakeops.operators.joins import lookup
 from lakeops.scratch import materialize, new_folder
-from lakeops.session import Schema, as_struct, literal_frame
+from lakeops.session import Schema, as_struct, literal_frame, parallelism
 from lakeops.sources.files import Entry, FileTree
 from lakeops.sources.lakehouse import Lakehouse, Name
 from lakeops.sources.storage_calls import STORAGE_ERRORS, call_per_row, describe_error, in_order
@@ -81,7 +81,7 @@ class ObjectStore(ObjectSource):
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal rows out evenly. By its size alone, Spark would give a list of keys to one task."""
-        return rows.repartition(self.tasks or self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(self.tasks or parallelism(self.spark))
 
     def call(
         self, rows: DataFrame, call: Callable[..., tuple], arguments: Sequence[str], results: Schema

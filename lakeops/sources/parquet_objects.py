@@ -152,7 +152,7 @@ def export_batches(
 
 
 def read_batches(store: ObjectStore, folder: str, schema: Schema) -> DataFrame:
-    """The given columns of what :func:`export_batches` wrote, with ``object_key`` and ``batch_id``."""
+    """Read back what :func:`export_batches` wrote, with ``object_key`` and ``batch_id``."""
     prefix = folder_prefix(folder)
     objects = read_parquet_objects(store, prefix, schema)
     if broken := objects.unreadable.first():

@@ -45,7 +45,8 @@ def merge_into(
     is_new = F.isnull("_stored_rank")
     incoming = join_null_safe(latest_per_key(rows, keys, order_by), known, keys, "left")
     if action_column:
-        incoming = incoming.withColumn(action_column, F.when(is_new, "inserted").otherwise("updated"))
+        action = F.when(is_new, "inserted").otherwise("updated")
+        incoming = incoming.withColumn(action_column, action)
     winners = incoming.where(is_new | (rank > F.col("_stored_rank"))).drop("_stored_rank")
     winners = materialize(winners, "merge")
     if not winners.isEmpty():

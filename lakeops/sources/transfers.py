@@ -50,10 +50,11 @@ def copy_objects(
     order, may_overwrite, taken = F.col(order_by), F.col("_overwrite"), F.col("_taken")
     last_overwriting = F.max_by("_from", F.when(may_overwrite, order))
     first_if_free = F.min_by("_from", F.when(~taken, order))
+    final_source = F.coalesce(last_overwriting, first_if_free)
     per_target = (
         inspected.where(F.col("outcome").isNull())
         .groupBy("_to")
-        .agg(F.coalesce(last_overwriting, first_if_free).alias("_from"), F.min(order).alias("_first"))
+        .agg(final_source.alias("_from"), F.min(order).alias("_first"))
         .where(F.col("_from").isNotNull())
     )
     sent = _send(per_target, source, target).drop("_from")
@@ -167,9 +168,10 @@ def sync_objects(
             size, old_size = source_files.size(source_key), target_files.size(target_key)
             if old_size is None:
                 return "added", size, None
-            if size == old_size and source_files.sha256(source_key) == target_files.sha256(target_key):
-                return "unchanged", size, None
-            return "replaced", size, None
+            if size != old_size:
+                return "replaced", size, None
+            is_equal = source_files.sha256(source_key) == target_files.sha256(target_key)
+            return "unchanged" if is_equal else "replaced", size, None
         except STORAGE_ERRORS as error:
             return "failed", None, describe_error(error)
 
@@ -208,8 +210,8 @@ def _inspect(pairs: DataFrame, source: ObjectStore, target: ObjectStore) -> Data
 
     def look(source_key: str | None, target_key: str | None, overwrite: bool) -> tuple:
         try:
-            taken = not overwrite and target_files.size(target_key) is not None
-            return source_files.size(source_key), taken, None
+            taken = not overwrite and target_files.remembered_size(target_key) is not None
+            return source_files.remembered_size(source_key), taken, None
         except STORAGE_ERRORS as error:
             return None, None, describe_error(error)
 

@@ -75,7 +75,9 @@ class IngestJob:
     def from_definition(cls, row: Row) -> IngestJob:
         """The job of an accepted row of :func:`define_jobs`."""
         target = TableName(row.catalog_name, row.schema_name, row.table_name)
-        return cls(row.job_id, row.run_id, row.folder, target, row.trigger_interval, row.file_format)
+        return cls(
+            row.job_id, row.run_id, row.folder, target, row.trigger_interval, row.file_format
+        )
 
     @property
     def name(self) -> str:

@@ -15,7 +15,7 @@ from lakeops.errors import JobRefused, UnsafeKey
 from lakeops.functions.content import without_carriage_return
 from lakeops.functions.keys import FORMAT_SUFFIXES, data_format, is_hidden, key_of_uri
 from lakeops.operators.records import parse_csv_fields, parse_json_lines
-from lakeops.session import set_default
+from lakeops.session import parallelism, set_default
 from lakeops.sources.object_store import ObjectStore
 from lakeops.sources.storage_calls import STORAGE_ERRORS
 
@@ -25,6 +25,8 @@ COLUMNAR_FORMATS = ("parquet", "orc")
 # Spark would ignore a file that is a week older than the newest one. Here only the key counts.
 _ANY_AGE = "100000d"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # On a mounted disk Hadoop looks for a checksum file beside each file, and fails to name one if the
 # file's name has a colon. Landed files have no such checksums.
 _WITHOUT_CHECKSUM_FILES = {
@@ -49,7 +51,7 @@ class LandingFolder:
     file_format: str
 
     def stream(self, columns: StructType, files_per_load: int) -> DataFrame:
-        """The lines, CSV records or rows of arriving files, unchecked, each with its ``file_key``."""
+        """The lines, CSV records or rows of arriving files, unchecked, with ``file_key``."""
         reader = self._reader(files_per_load)
         if self.file_format in COLUMNAR_FORMATS:
             lenient = reader.schema(columns).option("ignoreCorruptFiles", True)
@@ -117,8 +119,7 @@ class LandingFolder:
     def _reader(self, files_per_load: int) -> DataStreamReader:
         spark = self.store.spark
         # Left alone, Spark starts a task for every single file of a load just to learn its size.
-        listing_tasks = spark.sparkContext.defaultParallelism
-        set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+        set_default(spark, _LISTING_TASKS, parallelism(spark))
         return spark.readStream.options(
             recursiveFileLookup=True,
             pathGlobFilter="*" + FORMAT_SUFFIXES[self.file_format],

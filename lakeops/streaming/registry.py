@@ -23,6 +23,9 @@ class JobRegistry:
         self.lake = lake
         self.table = lake.resolve(table)
 
+    def __contains__(self, job_id: int) -> bool:
+        return not self.definitions().where(F.col("job_id") == job_id).isEmpty()
+
     def submit(self, requests: DataFrame) -> DataFrame:
         """Validate a table of requests and store the accepted ones whose ``job_id`` is new.
 

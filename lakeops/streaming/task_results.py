@@ -50,7 +50,10 @@ def keep_latest_results(
 
 
 def keep_hourly_throughput(
-    lake: Lakehouse, results: DataFrame, table: Name = "hourly_throughput", interval: Interval = None
+    lake: Lakehouse,
+    results: DataFrame,
+    table: Name = "hourly_throughput",
+    interval: Interval = None,
 ) -> list[StreamingQuery]:
     """Keep the attempts, failures and work per hour and step, counting each attempt once.
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeops.session import default_settings, is_local
+from lakeops.session import default_settings, parallelism
 
 # Spark's wording, such as "30 seconds", or a duration. None or empty text means no interval.
 Interval = str | timedelta | None
@@ -67,12 +67,6 @@ def start_stateful_stream(
             load.unpersist()
 
     spark = rows.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": _state_partitions(spark)}
+    partitions = {"spark.sql.shuffle.partitions": parallelism(spark)}
     with default_settings(spark, _STATEFUL_SETTINGS | partitions):
         return start_stream(rows, compute_then_handle, progress, interval)
-
-
-def _state_partitions(spark: SparkSession) -> int:
-    """One per core. The first start fixes the number, so a cluster is left room to grow."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, 200)

@@ -237,12 +237,16 @@ _OBJECTS = {
     "top.json": b'{"name": "Top", "faces": 1.5, "rigged": "yes", "materials": {}}',
     "data/assets/a/model.obj": b"v 1\r\nv 1\nvn 1\n v 1\nV 1\n\nf 1\nf \nf",
     "data/assets/a/empty.obj": b"",
-    "data/assets/a/meta.json": b'{\n"name": "A", "faces": 12,\n"rigged": true, "materials": [1, null]}',
+    "data/assets/a/meta.json": (
+        b'{\n"name": "A", "faces": 12,\n"rigged": true, "materials": [1, null]}'
+    ),
     "data/assets/a/_cut.json": b'{"name": "A"',
     "data/assets/[a]/*.obj": b"v 1\n",
     "data/assets/a b/.50% #1?:\\\n模型.bin.gz": bytes(range(256)),
     "data/assets_old/x": b"x",
-    "data/processed/counts.csv": b'Id,id ,"a,""b""",ID_,,\r\n1,,3\r\n\r\n1,,3\n"4",-5,""\n1,2\n1,x,3',
+    "data/processed/counts.csv": (
+        b'Id,id ,"a,""b""",ID_,,\r\n1,,3\r\n\r\n1,,3\n"4",-5,""\n1,2\n1,x,3'
+    ),
     "data/processed/blank.csv": b"\na,b,c\n1,2,3\n9223372036854775808,1,1\n",
     "data/processed/empty.csv": b"",
     "data/processed_old/_SUCCESS": b"",

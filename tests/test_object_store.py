@@ -31,7 +31,9 @@ def bucket(store, tmp_path):
     return store
 
 
-@pytest.mark.parametrize("prefix", ["", "a", "a/", "a/b", "ab/50% +[", "top/", "none/", "a/*", "../"])
+@pytest.mark.parametrize(
+    "prefix", ["", "a", "a/", "a/b", "ab/50% +[", "top/", "none/", "a/*", "../"]
+)
 def test_a_prefix_is_plain_text(bucket, tmp_path, prefix):
     write_files(tmp_path, {f"a/.left-by-a-crash{PARTIAL_SUFFIX}": b"half"})
     expected = [(key, len(body)) for key, body in OBJECTS.items() if key.startswith(prefix)]

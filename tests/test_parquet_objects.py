@@ -28,7 +28,8 @@ from tests.support import (
 
 
 def test_an_export_replaces_the_last_one_and_keeps_every_value(spark, store):
-    assets, key = literal_frame(spark, AWKWARD_TABLES["assets"], SCHEMAS["assets"]), "a [1]/b%.parquet"
+    assets = literal_frame(spark, AWKWARD_TABLES["assets"], SCHEMAS["assets"])
+    key = "a [1]/b%.parquet"
     assert export_parquet(spark.range(50), store, key)
     assert export_parquet(assets, store, key)
     assert_rows(read_parquet(store, key), AWKWARD_TABLES["assets"])

@@ -27,7 +27,7 @@ from lakeops.plans import (
 )
 from tests.awkward_tables import MARCH, result, write_tables
 from tests.brute_force import csv_rows, good_csv_records, table_rows
-from tests.support import assert_matches_sql, assert_rows, data_folder, duck, rows_of
+from tests.support import assert_matches_sql, assert_rows, data_folder, duck, rows_of, settings
 
 JOBS_WITH_SQL = [
     asset_history.asset_lineage,
@@ -80,6 +80,16 @@ def test_job_matches_its_plain_sql(spark, tables, job):
     assert_matches_sql(job(spark, tables), sql, tables)
 
 
+def test_history_is_carried_across_the_slices_of_a_hot_asset(spark, tables):
+    many_slices = {
+        "spark.sql.shuffle.partitions": 40,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, many_slices):
+        history = asset_history.attempt_history(spark, tables)
+    assert_matches_sql(history, asset_history.ATTEMPT_HISTORY_SQL, tables)
+
+
 def reads_of(tables):
     requests = table_rows(tables, "object_requests")
     return [r for r in requests if r["verb"] == "get" and r["object_key"] is not None]
@@ -138,8 +148,9 @@ def test_hot_keys_are_found_and_cold_ones_are_not(spark, tables):
 def test_duration_quantiles_are_near_their_rank(spark, tables):
     durations = defaultdict(list)
     for row in table_rows(tables, "task_results"):
-        if row["status"] == "SUCCESS" and row["duration_ms"] is not None and row["duration_ms"] >= 0:
-            durations[row["step"]].append(row["duration_ms"])
+        duration = row["duration_ms"]
+        if row["status"] == "SUCCESS" and duration is not None and duration >= 0:
+            durations[row["step"]].append(duration)
     rows = capacity.duration_quantiles(spark, tables).collect()
     assert {row.step: row.n_rows for row in rows} == {s: len(d) for s, d in durations.items()}
     for step, n_rows, *estimates in rows:
@@ -151,7 +162,9 @@ def test_duration_quantiles_are_near_their_rank(spark, tables):
 
 
 def test_every_later_attempt_gets_a_usable_forecast(spark, tables):
-    later = "SELECT DISTINCT task_id, attempt, {} FROM task_results WHERE reported_at >= '2024-03-01'"
+    later = (
+        "SELECT DISTINCT task_id, attempt, {} FROM task_results WHERE reported_at >= '2024-03-01'"
+    )
     durations = capacity.forecast_durations(spark, tables)
     assert_matches_sql(durations.drop("predicted_ms"), later.format("duration_ms"), tables)
     assert all(0 < row.predicted_ms < math.inf for row in durations.collect())

@@ -63,7 +63,10 @@ def test_hourly_figures_count_each_on_time_attempt_once(spark, lake, feed):
         run(first, late, too_late, result(6, finished_at=None, reported_at=next_day + TICK))
     assert_rows(
         lake.read_table("hourly_throughput"),
-        [(datetime(2024, 3, 10, 2), "render", 3, 1, 2000), (datetime(2024, 3, 11, 3), None, 1, 0, 1000)],
+        [
+            (datetime(2024, 3, 10, 2), "render", 3, 1, 2000),
+            (datetime(2024, 3, 11, 3), None, 1, 0, 1000),
+        ],
     )
     assert rows_of(lake.read_table("hourly_throughput__not_on_time"), "task_id") == [(4,), (6,)]
 

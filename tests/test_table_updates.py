@@ -37,7 +37,8 @@ def test_repeated_rows_are_dropped_with_null_equal_to_null(spark, lake):
 def test_merge_takes_whole_higher_rows_and_can_be_repeated(spark, lake):
     stored = [(key, 2, "old", "kept") for key in (1, 2, 3, 4)]
     lake.write_table(literal_frame(spark, stored, f"{VERSIONS}, action string"), "t")
-    incoming = [(1, 1, "older"), (2, 2, "tie"), (3, 3, "new"), (3, 4, None), (5, 1, "a"), (5, 2, "b")]
+    incoming = [(1, 1, "older"), (2, 2, "tie"), (3, 3, "new"), (3, 4, None)]
+    incoming += [(5, 1, "a"), (5, 2, "b")]
     for _ in range(2):
         merge_into(lake, literal_frame(spark, incoming, VERSIONS), "t", "key", "version", "action")
         changed = [(3, 4, None, "updated"), (5, 2, "b", "inserted")]
