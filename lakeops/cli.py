@@ -29,6 +29,8 @@ from lakeops.streaming.ingestion import IngestOptions, auto_ingest
 from lakeops.streaming.jobs import DEFAULT_FORMAT
 from lakeops.streaming.run_log import RunLog
 
+log = logging.getLogger(__package__)
+
 Command = Callable[[Lakehouse, argparse.Namespace], DataFrame]
 
 # The outcomes of a transfer that need somebody's attention.
@@ -40,8 +42,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     lake = Lakehouse(build_session(), args.catalog, args.schema, root=args.root)
+    if lake.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("the session has no metastore, so it will forget the tables that it makes")
     try:
         result = args.command(lake, args)
         _deliver(result, lake, args)

@@ -1,4 +1,4 @@
-"""Reports on assets and task results, each one SQL statement run through ``Lakehouse.sql``.
+"""Reports on assets and task results, as SQL text that runs through ``Lakehouse.sql``.
 
 One asset or one worker run can hold a large share of all results. The statements therefore
 reduce the results per key before they join or compare them.
@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeops.scratch import materialize
 from lakeops.sources.datasets import sandbox_with
 
 
@@ -216,27 +217,32 @@ QUALIFY place <= 100
 def failed_against_succeeded(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The assets that failed, compared with those that succeeded, by set operations.
 
-    ``more_failures`` is ``EXCEPT ALL``, worked out on counts so that no copies are spelled out.
+    The results are counted per asset first, since each operand would otherwise scan them again.
+    ``more_failures`` is ``EXCEPT ALL``, worked out on those counts.
     """
-    return sandbox_with(spark, sf_dir, "task_results").sql(
+    lake = sandbox_with(spark, sf_dir, "task_results")
+    outcomes = lake.sql(
         """
-        WITH outcomes AS (
-            SELECT asset_id, count_if(status = 'FAILURE') AS failures,
-                   count_if(status = 'SUCCESS') AS successes
-            FROM task_results
-            GROUP BY asset_id
-        ),
-        failed AS (SELECT DISTINCT asset_id FROM task_results WHERE status = 'FAILURE'),
-        succeeded AS (SELECT DISTINCT asset_id FROM task_results WHERE status = 'SUCCESS')
+        SELECT asset_id, count_if(status = 'FAILURE') AS failures,
+               count_if(status = 'SUCCESS') AS successes
+        FROM task_results
+        GROUP BY asset_id
+        """
+    )
+    return lake.sql(
+        """
+        WITH failed AS (SELECT asset_id FROM {outcomes} WHERE failures > 0),
+        succeeded AS (SELECT asset_id FROM {outcomes} WHERE successes > 0)
         SELECT 'more_failures' AS operation, asset_id, failures - successes AS n_copies
-        FROM outcomes WHERE failures > successes
+        FROM {outcomes} WHERE failures > successes
         UNION ALL
         SELECT 'either', asset_id, 1 FROM (TABLE failed UNION TABLE succeeded)
         UNION ALL
         SELECT 'both', asset_id, 1 FROM (TABLE failed INTERSECT TABLE succeeded)
         UNION ALL
         SELECT 'only_failed', asset_id, 1 FROM (TABLE failed EXCEPT TABLE succeeded)
-        """
+        """,
+        outcomes=materialize(outcomes, "outcomes"),
     )
 
 

@@ -177,7 +177,7 @@ class ObjectTable(ObjectSource):
 
     def list(self, prefix: str = "") -> DataFrame:
         inventory = self.objects.select(*as_struct(INVENTORY_SCHEMA).names)
-        return inventory.where(F.col("object_key").startswith(prefix))
+        return inventory.where(F.col("object_key").startswith(prefix)) if prefix else inventory
 
     def sizes(self, keys: DataFrame) -> DataFrame:
         return self._ask(keys, F.col("size_bytes"))

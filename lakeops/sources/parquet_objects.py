@@ -31,8 +31,8 @@ log = logging.getLogger(__name__)
 # An object above this size is read by several tasks, which share out its row groups.
 SPLIT_BYTES = 128 << 20
 
-# The names of the files that Spark's writer makes, and of their checksum files.
-_EXPORT_FILE = re.compile(r"/\.?(part-[^/]*\.parquet|_SUCCESS)(\.crc)?\Z")
+# What Spark's writer leaves in a folder, finished or not, with or without checksum files.
+_EXPORT_FILE = re.compile(r"/\.?(part-[^/]*\.parquet|_SUCCESS|_temporary/)(\.crc)?\Z")
 
 
 class ParquetObjects(NamedTuple):
