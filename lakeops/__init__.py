@@ -11,7 +11,8 @@ from lakeops.sources.cache import ObjectCache
 from lakeops.sources.file_cache import FileCache
 from lakeops.sources.lakehouse import Lakehouse
 from lakeops.sources.object_store import ObjectStore, ObjectTable, read_objects
-from lakeops.streaming.ingestion import IngestOptions, auto_ingest
+from lakeops.streaming.ingestion import auto_ingest
+from lakeops.streaming.jobs import IngestOptions
 from lakeops.streaming.service import IngestService
 
 __all__ = [

@@ -25,8 +25,8 @@ from lakeops.sources import transfers
 from lakeops.sources.datasets import RECORD_SCHEMA
 from lakeops.sources.lakehouse import Lakehouse
 from lakeops.sources.object_store import ObjectStore
-from lakeops.streaming.ingestion import IngestOptions, auto_ingest
-from lakeops.streaming.jobs import DEFAULT_FORMAT
+from lakeops.streaming.ingestion import auto_ingest
+from lakeops.streaming.jobs import DEFAULT_FORMAT, IngestOptions
 from lakeops.streaming.run_log import RunLog
 
 log = logging.getLogger(__package__)
@@ -109,7 +109,7 @@ def _ingest(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
         interval=args.interval,
         file_format=args.format,
         cluster_id=lake.spark.sparkContext.applicationId,
-        options=IngestOptions(args.columns),
+        options=IngestOptions(None if args.infer else args.columns),
     )
     return ingestion.log.runs().where(F.col("job_id") == ingestion.wait().job_id)
 
@@ -170,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, "load the new files of a folder into a table", **places)
     ingest.add_argument("--format", choices=FORMAT_SUFFIXES, default=DEFAULT_FORMAT)
     ingest.add_argument("--columns", default=RECORD_SCHEMA, help="the declared schema, as DDL")
+    ingest.add_argument("--infer", action="store_true", help="infer the columns of JSON instead")
     ingest.add_argument("--interval", help='keep running and look this often, as in "30 seconds"')
     ingest.add_argument("--run-id", help="the worker run that drops the files")
     add("status", _status, "report on every start of every ingestion")

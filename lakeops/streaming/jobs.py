@@ -19,6 +19,8 @@ from lakeops.functions.names import (
     or_default,
 )
 from lakeops.operators.joins import lookup
+from lakeops.session import Schema
+from lakeops.sources.datasets import RECORD_SCHEMA
 from lakeops.sources.lakehouse import Lakehouse
 from lakeops.streaming.triggers import Interval, interval_text
 
@@ -32,6 +34,28 @@ JOB_NAME_PREFIX = "auto_loader_"
 TASK_KEY_PREFIX = "ingestion_"
 
 
+@dataclass(frozen=True)
+class IngestOptions:
+    """How the files of a job are read.
+
+    ``columns`` is the declared schema. With None, up to ``max_columns`` are inferred from JSON as
+    it arrives. ``files_per_load`` cuts a large backlog into several loads. ``track_backlog`` lists
+    the folder after each load, to record how much is still waiting. ``skip_files`` is a frame of
+    the ``file_key`` values that must not be loaded.
+
+    With ``rebalance``, a load is first dealt out in parts of even size. Tiny landed files then do
+    not become tiny table files, and one huge CSV file is not checked by a single task. Turn it off
+    for landed files of a good size, and the load needs no shuffle at all.
+    """
+
+    columns: Schema | None = RECORD_SCHEMA
+    files_per_load: int = 100_000
+    track_backlog: bool = False
+    skip_files: DataFrame | None = None
+    rebalance: bool = True
+    max_columns: int = 500
+
+
 @dataclass(frozen=True)
 class IngestJob:
     """One accepted job. Its saved progress belongs to its ``job_id``."""

@@ -22,6 +22,9 @@ from lakeops.sources.storage_calls import STORAGE_ERRORS
 # The formats whose files are readable or not as a whole, rather than line by line.
 COLUMNAR_FORMATS = ("parquet", "orc")
 
+# The columns that an ingestion adds itself, and that a declared schema must leave free.
+RESERVED_COLUMNS = ("file_key", "job_id", "start_no", "load_no", "rescued", "raw_line", "reason")
+
 # Spark would ignore a file that is a week older than the newest one. Here only the key counts.
 _ANY_AGE = "100000d"
 
@@ -44,49 +47,57 @@ _CSV_AS_READ = {
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """The data files of one format in a folder of a store, at any depth."""
+    """The data files of one format in a folder of a store, at any depth.
+
+    ``columns`` is their declared schema, and ``progress`` is where their stream saves its progress.
+    """
 
     store: ObjectStore
     folder: str
     file_format: str
+    columns: StructType
+    progress: str
 
-    def stream(self, columns: StructType, files_per_load: int) -> DataFrame:
+    def stream(self, files_per_load: int) -> DataFrame:
         """The lines, CSV records or rows of arriving files, unchecked, with ``file_key``."""
+        taken = [name for name in self.columns.names if name.lower() in RESERVED_COLUMNS]
+        if taken:
+            raise JobRefused(f"the column names {taken} are reserved")
         reader = self._reader(files_per_load)
         if self.file_format in COLUMNAR_FORMATS:
-            lenient = reader.schema(columns).option("ignoreCorruptFiles", True)
+            lenient = reader.schema(self.columns).option("ignoreCorruptFiles", True)
             return self._load(lenient, self.file_format)
         if self.file_format == "csv":
-            return self._csv_records(reader, len(columns))
+            return self._csv_records(reader, len(self.columns))
         return self._lines(reader, "raw_line" if self.file_format == "json" else "log_line")
 
-    def check(self, arrived: DataFrame, columns: StructType) -> DataFrame:
+    def check(self, arrived: DataFrame) -> DataFrame:
         """Turn rows of :meth:`stream` into ``columns``, or for text files into ``log_line``.
 
         A bad record has a ``reason`` and its ``raw_line``; both are null for a good one.
         """
         if self.file_format == "json":
-            records, text = parse_json_lines(arrived, columns), F.col("raw_line")
+            records, text = parse_json_lines(arrived, self.columns), F.col("raw_line")
         elif self.file_format == "csv":
-            fields = F.struct(*(F.get("_fields", n) for n in range(len(columns))))
+            fields = F.struct(*(F.get("_fields", n) for n in range(len(self.columns))))
             text = F.coalesce("raw_line", F.to_csv(fields, _CSV_AS_READ))
-            records = parse_csv_fields(arrived, columns)
+            records = parse_csv_fields(arrived, self.columns)
         else:
             text = F.lit(None).cast("string")
             records = arrived.withColumn("reason", text)
         return records.withColumn("raw_line", F.when(F.isnotnull("reason"), text)).drop("_fields")
 
-    def files_taken(self, progress: str, load_no: int) -> DataFrame:
+    def files_taken(self, load_no: int) -> DataFrame:
         """The ``file_key`` of each file in one load, from the stream's saved progress.
 
         The rows of a load cannot tell this, because a file may give none.
         """
-        taken = self._file_log(f"{progress}/sources/0/{load_no}{{,.compact}}")
+        taken = self._file_log(f"{self.progress}/sources/0/{load_no}{{,.compact}}")
         return taken.where(F.col("load_no") == load_no).select("file_key")
 
-    def backlog(self, progress: str, load_no: int) -> DataFrame:
+    def backlog(self, load_no: int) -> DataFrame:
         """The inventory of the data files that have landed but are in no load up to this one."""
-        taken = self._file_log(f"{progress}/sources/0").where(F.col("load_no") <= load_no)
+        taken = self._file_log(f"{self.progress}/sources/0").where(F.col("load_no") <= load_no)
         landed = self.store.list(self.folder).withColumnRenamed("object_key", "file_key")
         data_files = landed.where(data_format(F.col("file_key")) == self.file_format)
         return data_files.join(taken, "file_key", "left_anti")
