@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 from pyarrow.fs import LocalFileSystem
@@ -126,6 +127,15 @@ def test_a_write_that_breaks_off_leaves_the_old_file_and_nothing_else(tmp_path):
     assert read_files(tmp_path) == {"key": b"old"}
 
 
+@pytest.mark.parametrize(("chunks", "n_renames"), [([], 0), ([b"a"], 0), ([b"a", b"b", b"c"], 1)])
+def test_an_object_store_gets_a_small_file_in_one_call(tmp_path, chunks, n_renames):
+    remote, file_system = FileTree("s3a://bucket"), mock.Mock(wraps=LocalFileSystem())
+    remote._connection = (file_system, str(tmp_path))
+    remote.write("key", iter(chunks))
+    assert read_files(tmp_path) == {"key": b"".join(chunks)}
+    assert (file_system.move.call_count, file_system.create_dir.call_count) == (n_renames, 0)
+
+
 @pytest.mark.parametrize(
     ("root", "uri"),
     [
