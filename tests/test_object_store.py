@@ -14,7 +14,7 @@ from lakeops.errors import UnsafeKey
 from lakeops.session import literal_frame
 from lakeops.sources import files, object_store, storage_calls
 from lakeops.sources.files import PARTIAL_SUFFIX, FileTree
-from lakeops.sources.object_store import fingerprint, pack_objects
+from lakeops.sources.object_store import fingerprint, load_objects, pack_objects
 from tests.support import Crash, assert_rows, keys_frame, read_files, rows_of, write_files
 
 OBJECTS = {
@@ -74,6 +74,12 @@ def test_files_and_their_packed_table_answer_alike(spark, bucket, packed):
     assert_rows(source.sizes(keys), [digest[:2] for digest in digests])
 
 
+def test_loading_a_prefix_replaces_the_table(lake, bucket):
+    load_objects(lake, bucket, "", "t")
+    stored = load_objects(lake, bucket, "a/", "t").select("object_key", "body")
+    assert_rows(stored, [item for item in OBJECTS.items() if item[0].startswith("a/")])
+
+
 def test_fetched_bytes_are_handed_over_in_bounded_groups(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage_calls, "FLUSH_BYTES", 20)
     monkeypatch.setattr(files, "CHUNK_BYTES", 4)

@@ -13,6 +13,7 @@ from lakeops.sources.parquet_objects import (
     export_batches,
     export_parquet,
     load_parquet_objects,
+    read_batches,
     read_parquet,
     read_parquet_objects,
 )
@@ -96,3 +97,13 @@ def test_a_batch_export_that_crashed_resumes_with_the_missing_batches(spark, sto
     assert sorted(read_files(tmp_path)) == keys
     batches = [pq.read_table(tmp_path / key)["id"].to_pylist() for key in keys]
     assert batches == [list(range(22, -1, -1))[start : start + 5] for start in range(0, 23, 5)]
+
+
+def test_batches_are_read_back_with_their_ids_unless_one_is_broken(spark, store, tmp_path):
+    export_batches(spark.range(3).orderBy("id"), store, "v2/out", 2)
+    stored = read_batches(store, "v2/out", "id bigint")
+    assert rows_of(stored, "batch_id", "id") == [(0, 0), (0, 1), (1, 2)]
+    # This file is deliberately corrupted, and made up for the test.
+    write_files(tmp_path, {"v2/out/1.parquet": b"cut"})
+    with pytest.raises(OSError, match="1.parquet"):
+        read_batches(store, "v2/out", "id bigint")
