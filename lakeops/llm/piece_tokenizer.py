@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from pathlib import Path
+from typing import Iterator
 
 import ahocorasick
 import numpy as np
@@ -34,6 +35,8 @@ _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
 _MEMO_ENTRIES = 600_000
 _MEMO_WORD_BYTES = 64
 
+_ROWS_AT_ONCE = 512
+
 
 def model_path(name: str, folder: str | None = None) -> str:
     """The path of a model file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -69,11 +72,13 @@ class PieceTokenizer:
         shared = self._shared
 
         @F.arrow_udf(result_type)
-        def call(values: pa.Array) -> pa.Array:
+        def call(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             # A worker keeps a broadcast value between tasks, and so the codec and its memos.
             if "codec" not in shared.value:
                 shared.value["codec"] = PieceCodec(shared.value["model"])
-            return getattr(shared.value["codec"], method)(values)
+            for values in batches:
+                for start in range(0, len(values), _ROWS_AT_ONCE):
+                    yield getattr(shared.value["codec"], method)(values.slice(start, _ROWS_AT_ONCE))
 
         return call(column)
 

@@ -157,9 +157,10 @@ def _improve(shard: pa.Table, common: np.ndarray) -> pa.Table:
     # Only toxic texts push a weight up, so features that none of them has need no work.
     is_active = common > 0
     is_active[features[:, toxic[text_of_sentence[sentence_of_word]]]] = True
-    kinds, places = np.nonzero(is_active[features])
-    active, columns = np.unique(features[kinds, places], return_inverse=True)
-    sentences = sentence_of_word[places]
+    active, counts = np.flatnonzero(is_active), is_active[features]
+    columns = (np.cumsum(is_active, dtype=np.int32) - 1)[features[counts]].astype(np.intp)
+    sentences = np.broadcast_to(sentence_of_word, features.shape)[counts]
+    del parts, features, sentence_of_word
 
     weights = common[active].astype(np.float64)
     momentum, energy = np.zeros((2, len(active)))
