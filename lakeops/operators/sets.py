@@ -2,6 +2,7 @@
 
 A set is an iterable of Python values or a frame with one column. Its members stay typed values
 and never become SQL text, so quotes, dates, decimals, nulls and the empty set need no care.
+Every set is joined, whatever its length, and a time without a zone is never given this machine's.
 """
 
 from __future__ import annotations
@@ -11,20 +12,15 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from lakeops.operators.joins import lookup
 from lakeops.session import as_frame
 
-# Up to this many values become a predicate that reaches the scan; more become a join.
-MAX_LITERALS = 1000
-
 
 def in_set(rows: DataFrame, column: str, members: DataFrame | Iterable) -> DataFrame:
     """Keep the rows whose value equals a member. Null matches nothing."""
-    members = _as_set(rows, column, members)
-    if isinstance(members, list):
-        return rows.where(F.col(column).isin(members) if members else F.lit(False))
-    return lookup(rows, members.distinct(), column, "left_semi")
+    return lookup(rows, _as_set(rows, column, members).distinct(), column, "left_semi")
 
 
 def not_in_set(rows: DataFrame, column: str, members: DataFrame | Iterable) -> DataFrame:
@@ -35,8 +31,6 @@ def not_in_set(rows: DataFrame, column: str, members: DataFrame | Iterable) -> D
     first, which leaves an ordinary anti join.
     """
     members = _as_set(rows, column, members)
-    if isinstance(members, list):
-        return rows.where(~F.col(column).isin(members)) if members else rows
     holds_null = members.agg(F.bool_or(F.col(column).isNull())).first()[0]
     if holds_null is None:
         return rows
@@ -45,13 +39,13 @@ def not_in_set(rows: DataFrame, column: str, members: DataFrame | Iterable) -> D
     return lookup(rows.where(F.col(column).isNotNull()), members.distinct(), column, "left_anti")
 
 
-def _as_set(rows: DataFrame, column: str, members: DataFrame | Iterable) -> DataFrame | list:
+def _as_set(rows: DataFrame, column: str, members: DataFrame | Iterable) -> DataFrame:
     if isinstance(members, str | bytes):
         raise TypeError("a set is a collection of values, not one text")
     if not isinstance(members, DataFrame):
-        values = list(dict.fromkeys(members))
-        if len(values) <= MAX_LITERALS:
-            return values
+        values = pa.array(list(members))
+        if pa.types.is_null(values.type):
+            values = pa.nulls(len(values), to_arrow_type(rows.select(column).schema[0].dataType))
         members = as_frame(rows.sparkSession, pa.table({column: values}))
     if len(members.columns) != 1:
         raise ValueError(f"a set has one column, not {members.columns}")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import time
+from datetime import datetime, timedelta
+
 import pytest
 
 from lakeops import in_set, not_in_set
-from lakeops.operators.sets import MAX_LITERALS
 from lakeops.session import literal_frame
 from tests.support import assert_rows, executed_plan, settings
 
 VALUES = [1, 1, 2, None]
-MANY = list(range(2, MAX_LITERALS + 10))
+MANY = list(range(2, 1010))
 
 
 def column(spark, values, name="v"):
@@ -47,3 +49,19 @@ def test_a_large_set_is_not_broadcast(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         kept = not_in_set(column(spark, VALUES), "v", column(spark, MANY))
         assert "Broadcast" not in executed_plan(kept)
+
+
+@pytest.fixture
+def machine_in_new_york():
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setenv("TZ", "EST5EDT")
+        time.tzset()
+        yield
+    time.tzset()
+
+
+@pytest.mark.parametrize("n_members", [1, 1000, 1001])
+def test_times_match_alike_in_sets_of_any_length(spark, machine_in_new_york, n_members):
+    members = [datetime(2024, 1, 1) + timedelta(days=n) for n in range(n_members)]
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01 00:00:00' AS at")
+    assert (in_set(rows, "at", members).count(), not_in_set(rows, "at", members).count()) == (1, 0)
