@@ -21,7 +21,8 @@ from lakeops.functions.keys import escape_wildcards
 from lakeops.functions.names import DEFAULT_CATALOG, DEFAULT_SCHEMA, TableName, cleaned, quoted
 from lakeops.operators.batches import Batch, check_batch_size, process_batches
 from lakeops.scratch import new_folder, shared_folder
-from lakeops.session import Schema, as_frame, as_struct
+from lakeops.session import Schema, as_frame, as_struct, literal_frame
+from lakeops.sources.sql_names import Mention, mentioned_names
 
 Name = str | TableName
 Parameters = Mapping[str, Any] | Sequence[Any] | None
@@ -29,7 +30,10 @@ Parameters = Mapping[str, Any] | Sequence[Any] | None
 WRITE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 _SESSION_CATALOG = "spark_catalog"
-_STAGED = "__staged_"
+_SWAP_BEGUN = "lakeops.swap.begun"
+
+# What may stand where a schema does, and is none: Spark's own namespaces, and file formats.
+_NOT_SCHEMAS = {"global_temp", "session", "binaryfile", "csv", "json", "orc", "parquet", "text"}
 
 # A session has one current schema, and replacing a table takes two statements.
 _CATALOG_LOCK = threading.RLock()
@@ -95,12 +99,16 @@ class Lakehouse:
         return quoted(*self._namespace(name), _storable(name.table))
 
     def sql(self, text: str, parameters: Parameters = None, **frames: DataFrame) -> DataFrame:
-        """Run one statement, with short names resolving in the default catalog and schema.
+        """Run one statement, in which ``t``, ``s.t`` and ``c.s.t`` mean what they do elsewhere.
 
         ``parameters`` is a list for ``?`` markers or a mapping for ``:name`` markers. They are
         bound as values and never pasted into the text. ``{name}`` in the text stands for a frame
         passed under that keyword. A query stays lazy; a command runs at once.
         """
+        if "." in text or "`" in text or self.prefix:
+            for mention in mentioned_names(self.spark, text):
+                if known_as := self._session_name(mention):
+                    text = text[: mention.start] + known_as + text[mention.end :]
         with self._in_default_schema():
             return self.spark.sql(text, _bound(parameters), **frames)
 
@@ -162,6 +170,19 @@ class Lakehouse:
             F.col("tableName").alias("table_name"),
         )
 
+    def list_catalog(self, catalog: str | None = None) -> DataFrame:
+        """:meth:`list_tables` for every schema of a catalog, as ``tables_exist`` takes it."""
+        catalog = catalog or self.catalog
+        session_catalog, known = self._namespace(TableName(catalog, "s", ""))
+        start = known.removesuffix("s")
+        shown = self.spark.sql(f"SHOW SCHEMAS IN {quoted(session_catalog)}").collect()
+        schemas = [name.removeprefix(start) for (name,) in shown if name.startswith(start)]
+        if session_catalog == _SESSION_CATALOG:
+            schemas = [schema for schema in schemas if "__" not in schema]
+        tables = [row for schema in schemas for row in self.list_tables(schema, catalog).collect()]
+        columns = "table_catalog string, table_schema string, table_name string"
+        return literal_frame(self.spark, tables, columns)
+
     def table_exists(
         self, name: Name, schema: str | None = None, catalog: str | None = None
     ) -> bool:
@@ -188,13 +209,14 @@ class Lakehouse:
         mode: str = "overwrite",
         *,
         columns: Schema | None = None,
-        partition_by: Sequence[str] = (),
+        partition_by: Sequence[str] | None = None,
     ) -> bool:
         """Store a Spark, pandas or Arrow frame; return false if mode ``ignore`` skipped it.
 
         ``overwrite`` keeps the old table until the new rows are safely stored, so the frame may
-        read the table that it replaces. ``append`` matches columns by name and refuses a frame
-        that does not fit. ``columns`` declares the types where they cannot be inferred.
+        read the table that it replaces. Unless ``partition_by`` is given, it also keeps those
+        partition columns that the frame has. ``append`` matches columns by name and refuses a
+        frame that does not fit. ``columns`` declares the types where they cannot be inferred.
         """
         mode = mode.lower()
         if mode not in WRITE_MODES:
@@ -202,8 +224,11 @@ class Lakehouse:
         name = self.resolve(name, schema, catalog)
         rows = as_frame(self.spark, frame, columns)
         if not self.table_exists(name):
-            self._create(rows, name, partition_by)
+            self._create(rows, name, partition_by or ())
         elif mode == "overwrite":
+            if partition_by is None:
+                present = {column.lower() for column in rows.columns}
+                partition_by = [c for c in self.partition_columns(name) if c.lower() in present]
             self._replace(rows, name, partition_by)
         elif mode == "append":
             self._append(rows, name)
@@ -215,8 +240,11 @@ class Lakehouse:
 
     def rewrite_table(self, name: Name, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table by a function of itself, keeping its partitioning."""
-        rows = change(self.read_table(name))
-        self.write_table(rows, name, partition_by=self.describe(name).get("partition_columns", ()))
+        self.write_table(change(self.read_table(name)), name)
+
+    def partition_columns(self, name: Name) -> list[str]:
+        """The columns that a table is partitioned by."""
+        return self.describe(name).get("partition_columns", [])
 
     def describe(self, name: Name) -> dict[str, Any]:
         """What the catalog knows about a table, such as ``location`` and ``partition_columns``."""
@@ -242,6 +270,20 @@ class Lakehouse:
         database = name.schema if is_main else f"{name.catalog}__{name.schema}"
         return _SESSION_CATALOG, _storable(self.prefix + database)
 
+    def _session_name(self, mention: Mention) -> str | None:
+        """What the session calls a name in SQL text, or None if the name is to stay."""
+        pieces = mention.pieces + [""] * mention.is_schema
+        if len(pieces) > 3:
+            return None
+        name = TableName(*[self.catalog, self.schema][: 3 - len(pieces)], *pieces)
+        if len(pieces) == 1:
+            has_stand_in = _storable(name.table) != name.table.lower()
+            return self.identifier(name) if has_stand_in and self.table_exists(name) else None
+        is_translated = self.prefix and name.schema.lower().startswith(self.prefix.lower())
+        if is_translated or (name.schema.lower() in _NOT_SCHEMAS and not self.table_exists(name)):
+            return None
+        return quoted(*self._namespace(name)) if mention.is_schema else self.identifier(name)
+
     def _is_configured(self, catalog: str) -> bool:
         return self.spark.conf.get(f"spark.sql.catalog.{catalog}", None) is not None
 
@@ -284,31 +326,35 @@ class Lakehouse:
         """Write a staged table, then swap it in.
 
         The catalog lists a staged table only once it is complete. So after a stop at any point
-        either the old table is still there, or :meth:`_recover` finds the new one.
+        either the old table is still there, or :meth:`_recover` finds the new one. The staged table
+        is marked just before the old one goes, so a table that was dropped on purpose stays gone.
         """
         for outdated in self._staged_versions(name):
             self.spark.sql(f"DROP TABLE {self.identifier(outdated)}")
-        staged = name._replace(table=f"{_storable(name.table)}{_STAGED}{uuid.uuid4().hex[:8]}")
+        staged = name._replace(table=_staged_prefix(name) + uuid.uuid4().hex[:8])
         self._create(rows, staged, partition_by)
         with _CATALOG_LOCK:
+            mark = f"SET TBLPROPERTIES ('{_SWAP_BEGUN}' = 'true')"
+            self.spark.sql(f"ALTER TABLE {self.identifier(staged)} {mark}")
             self.spark.sql(f"DROP TABLE {self.identifier(name)}")
             self._rename(staged, name)
 
     def _recover(self, name: TableName) -> bool:
         """Finish a swap that stopped between dropping the old table and renaming the new one."""
-        staged = self._staged_versions(name)
-        if staged:
-            self._rename(staged[0], name)
-        return bool(staged)
+        for staged in self._staged_versions(name):
+            if _SWAP_BEGUN in self.describe(staged).get("table_properties", {}):
+                self._rename(staged, name)
+                return True
+        return False
 
     def _staged_versions(self, name: TableName) -> list[TableName]:
-        shown = self._show_tables(name, f"{_storable(name.table)}{_STAGED}*")
+        shown = self._show_tables(name, _staged_prefix(name) + "*")
         return [name._replace(table=row.tableName) for row in shown.collect()]
 
     def _rename(self, old: TableName, new: TableName) -> None:
         target = quoted(self._namespace(new)[1], _storable(new.table))
         self.spark.sql(f"ALTER TABLE {self.identifier(old)} RENAME TO {target}")
-        if "partition_columns" in self.describe(new):
+        if self.partition_columns(new):
             # Spark's in-memory catalog moves the files but not the locations of the partitions.
             self.spark.sql(f"REPAIR TABLE {self.identifier(new)} SYNC PARTITIONS")
 
@@ -317,9 +363,13 @@ def _sandbox_prefix(spark: SparkSession) -> str:
     return f"sandbox_{hashlib.sha256(shared_folder(spark).encode()).hexdigest()[:12]}_"
 
 
+def _staged_prefix(name: TableName) -> str:
+    return f"staged_{hashlib.sha256(_storable(name.table).encode()).hexdigest()[:16]}_"
+
+
 def _storable(name: str) -> str:
-    """The name itself if a metastore accepts it, and otherwise a stable stand-in."""
-    if re.fullmatch(rf"[A-Za-z0-9_]{{1,100}}({_STAGED}\w{{8}})?", name):
+    """The name itself, however long, or a stable stand-in if a metastore refuses its characters."""
+    if re.fullmatch("[A-Za-z0-9_]+", name):
         return name.lower()
     return f"{cleaned(name)[:80]}_{hashlib.sha256(name.encode()).hexdigest()[:12]}".lower()
 

@@ -19,6 +19,8 @@ from lakeops.errors import (
     TableAlreadyExists,
     TableNotFound,
 )
+from lakeops.operators.names import resolve_names, tables_exist
+from lakeops.session import literal_frame
 from tests.awkward_tables import BIG, MARCH
 from tests.support import Crash, assert_rows, crash_at, executed_plan, rows_of, settings
 
@@ -189,3 +191,63 @@ def test_filters_and_columns_reach_the_scan(spark, lake):
     query = lake.sql("SELECT id FROM t WHERE id > ?", [1])
     assert "GreaterThan(id,1)" in executed_plan(query)
     assert "unused" not in executed_plan(query)
+
+
+def test_qualified_names_in_sql_stay_in_their_environment(spark, lake, tmp_path):
+    Lakehouse(spark, root=str(tmp_path)).write_table(spark.range(3), "environment.t")
+    for name, n_rows in {"t": 1, "environment.t": 7, "research.gold.t": 2, "a-b": 4}.items():
+        lake.write_table(spark.range(n_rows), name)
+    counts = {
+        "silver.t": 1,
+        "MAIN . `silver` /* why */ . t": 1,
+        "environment.t": 7,
+        "main.environment.t, research.gold.t AS gold": 14,
+        "`a-b`": 4,
+        f"parquet.`{lake.describe('t')['location']}`": 1,
+        lake.identifier("environment.t"): 7,
+    }
+    assert {source: lake.sql(f"SELECT '🧊' FROM {source}").count() for source in counts} == counts
+    lake.sql("INSERT INTO research.gold.t SELECT * FROM {rows} WHERE id > ?", [0], rows=spark.range(3))
+    assert ids(lake, "research.gold.t") == [0, 1, 1, 2]
+    assert rows_of(lake.sql("SHOW TABLES IN research.gold").where("NOT isTemporary"), "tableName")
+
+
+def test_columns_and_text_that_look_like_table_names_are_left_alone(spark, lake):
+    lake.write_table(spark.sql("SELECT DATE '2024-01-01' AS t"), "t")
+    query = "SELECT extract(YEAR FROM silver.t), 'FROM silver.t' FROM silver.t AS silver"
+    assert rows_of(lake.sql(query)) == [(2024, "FROM silver.t")]
+
+
+def test_a_long_name_is_kept(spark, lake):
+    name = "n" * 120
+    for n_rows in (1, 2):
+        lake.write_table(spark.range(n_rows), name)
+    assert (table_names(lake), lake.sql(f"SELECT * FROM {name}").count()) == ([name], 2)
+
+
+def test_a_dropped_table_stays_dropped_after_a_stopped_overwrite(spark, lake):
+    lake.write_table(spark.range(2), "t")
+    with crash_at(Lakehouse, "_create", after=True), pytest.raises(Crash):
+        lake.write_table(spark.range(9), "t")
+    lake.sql("DROP TABLE main.silver.t")
+    assert not lake.table_exists("t")
+
+
+def test_an_overwrite_keeps_the_partitioning_unless_told_otherwise(spark, lake):
+    rows = spark.range(4).withColumn("part", F.col("id") % 2)
+    lake.write_table(rows, "t", partition_by=["part"])
+    lake.write_table(rows, "t")
+    assert lake.partition_columns("t") == ["part"]
+    lake.write_table(rows, "t", partition_by=[])
+    assert lake.partition_columns("t") == []
+
+
+def test_many_names_are_checked_against_the_live_catalogs(spark, lake):
+    present = ["t", "bronze.u", "research.gold.v"]
+    for name in present:
+        lake.write_table(spark.range(1), name)
+    asked = literal_frame(spark, zip([*present, "u", "gold.v"]), "table_name string")
+    listing = lake.list_catalog().union(lake.list_catalog("research"))
+    found = tables_exist(resolve_names(asked), listing).where("found")
+    assert_rows(found.select("table_name"), zip(present))
+    assert listing.count() == 3
