@@ -63,6 +63,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
             spark.conf.unset(key)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A twin of a session with some other settings, which no other work of the session sees."""
+    twin = spark.newSession()
+    inherited = twin.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            twin.conf.set(key, value)
+    # Making a session makes it the active one.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    return twin
+
+
 def as_struct(schema: Schema) -> StructType:
     """Accept a schema as a ``StructType`` or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -63,13 +63,25 @@ class LoadTable:
         add = f"ALTER TABLE {self._identifier} ADD IF NOT EXISTS {self._partition(load)} LOCATION ?"
         self.lake.spark.sql(add, [folder])
 
+    def replace(self, rows: DataFrame, **load: int) -> None:
+        """Make other rows the given, stored load, in one step. They may be read from it."""
+        folder = self.new_folder(**load)
+        rows.write.parquet(folder)
+        move = f"ALTER TABLE {self._identifier} {self._partition(load)} SET LOCATION ?"
+        self.lake.spark.sql(move, [folder])
+
+    def drop(self, **load: int) -> None:
+        """Take a load out of the table."""
+        self.lake.spark.sql(f"ALTER TABLE {self._identifier} DROP {self._partition(load)}")
+
     def read(self) -> DataFrame:
         """The rows of all stored loads, with the columns of the load key."""
         return self.lake.read_table(self.name)
 
-    def count_loads(self) -> int:
-        """The number of stored loads."""
-        return len(self.lake.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect())
+    def load_numbers(self) -> list[int]:
+        """The last part of the load key of every stored load."""
+        partitions = self.lake.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect()
+        return [int(partition.rpartition("=")[2]) for (partition,) in partitions]
 
     def _values(self, load: dict[str, int]) -> list[str]:
         return [f"{column}={load[column]:d}" for column in self._load_key.names]
@@ -94,7 +106,10 @@ class UpsertTable:
 
     Rewriting a Parquet table for every load would cost its whole size each time. Here a load only
     appends its own rows to ``<name>__changes``, and ``name`` is a view of the row with the highest
-    ``order_by`` of each key. Every ``compact_every`` loads the superseded rows are dropped.
+    ``order_by`` of each key. Beyond ``compact_every`` stored loads, the newer ones are folded into
+    one without their superseded rows. An older load that is larger than all newer ones together is
+    left as it is, so a row is rewritten only a logarithmic number of times. Loads are sorted by
+    key, so that a filter on the first key skips most of their files.
     """
 
     def __init__(
@@ -127,14 +142,24 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, load_no: int) -> None:
         """Take in one load. An older row never hides a newer one, so replays are harmless."""
-        self._changes.append(rows, load_no=load_no)
-        if self._changes.count_loads() > self._compact_every:
-            self.lake.rewrite_table(self._changes.name, lambda log: self._compacted(log, load_no))
+        self._changes.append(rows.sortWithinPartitions(*self._keys), load_no=load_no)
+        if len(self._changes.load_numbers()) > self._compact_every:
+            self._compact()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self.lake.read_table(self.name)
 
-    def _compacted(self, changes: DataFrame, load_no: int) -> DataFrame:
-        current = latest_per_key(changes, self._keys, self._order_by)
-        return current.withColumn("load_no", F.lit(load_no).cast("bigint"))
+    def _compact(self) -> None:
+        """A stop halfway leaves some rows twice in the log, and none twice in the view."""
+        changes = self._changes.read()
+        loads, sizes = zip(*sorted(changes.groupBy("load_no").count().collect()), (None, 0))
+        n_left = 0
+        while n_left < self._compact_every - 1 and sizes[n_left] > sum(sizes[n_left + 1 :]):
+            n_left += 1
+        if folded := loads[n_left:-1]:
+            newer = changes.where(F.col("load_no") >= folded[0])
+            current = latest_per_key(newer, self._keys, self._order_by).drop("load_no")
+            self._changes.replace(current.orderBy(*self._keys), load_no=folded[-1])
+        for load_no in set(self._changes.load_numbers()) - {*loads[:n_left], *folded[-1:]}:
+            self._changes.drop(load_no=load_no)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeops.functions.names import quoted
 from lakeops.operators.joins import Columns, column_list, join_null_safe, latest_per_key
 from lakeops.scratch import materialize
+from lakeops.session import session_with
 from lakeops.sources.lakehouse import Lakehouse, Name
 from lakeops.sources.load_tables import LoadTable
 
@@ -38,7 +39,10 @@ def merge_into(
 
     The winners are chosen against the stored keys and ranks alone. If there are none, the table is
     left alone; if they are few, Spark broadcasts them and the stored rows are never shuffled.
+    Of a partitioned table, only the partitions that gain or lose a row are rewritten.
     """
+    pending = lake.resolve(table).with_suffix("__merging")
+    _replace_partitions(lake, table, pending)
     keys, stored = column_list(keys), lake.read_table(table)
     rank = F.struct(*column_list(order_by))
     known = stored.select(*keys, rank.alias("_stored_rank"))
@@ -49,9 +53,39 @@ def merge_into(
         incoming = incoming.withColumn(action_column, action)
     winners = incoming.where(is_new | (rank > F.col("_stored_rank"))).drop("_stored_rank")
     winners = materialize(winners, "merge")
-    if not winners.isEmpty():
-        untouched = join_null_safe(stored, winners.select(*keys), keys, "left_anti")
-        lake.rewrite_table(table, lambda _: untouched.unionByName(winners).to(stored.schema))
+    if winners.isEmpty():
+        return
+
+    def with_winners(rows: DataFrame) -> DataFrame:
+        untouched = join_null_safe(rows, winners.select(*keys), keys, "left_anti")
+        return untouched.unionByName(winners).to(stored.schema)
+
+    if partition_by := lake.partition_columns(table):
+        losers = join_null_safe(stored, winners.select(*keys), keys, "left_semi")
+        label = _partition_label(partition_by)
+        labels = losers.select(label).union(winners.select(label)).distinct()
+        touched = [text for (text,) in labels.collect()]
+        rewritten = with_winners(stored.where(label.isin(touched)))
+        # Spark replaces only partitions that get rows, so one that is emptied needs the full swap.
+        if rewritten.select(label).distinct().count() == len(touched):
+            lake.write_table(rewritten, pending)
+            _replace_partitions(lake, table, pending)
+            return
+    lake.rewrite_table(table, with_winners)
+
+
+def _partition_label(columns: list[str]) -> Column:
+    return F.to_json(F.array(*(F.col(quoted(name)).cast("string") for name in columns)))
+
+
+def _replace_partitions(lake: Lakehouse, table: Name, pending: Name) -> None:
+    """Move in the partitions that wait in ``pending``, which stays until all have arrived."""
+    if lake.table_exists(pending):
+        target, source = lake.identifier(table), lake.identifier(pending)
+        dynamic = session_with(lake.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+        dynamic.sql(f"INSERT OVERWRITE {target} SELECT * FROM {source}")
+        lake.spark.catalog.refreshTable(target)
+        lake.spark.sql(f"DROP TABLE {source}")
 
 
 def load_increment(lake: Lakehouse, source: DataFrame, table: Name, mark_column: str) -> int:

@@ -12,6 +12,7 @@ from lakeops.sources.load_tables import UpsertTable
 from lakeops.streaming.triggers import Interval, start_stateful_stream
 
 _KEYS = ["job_run_id", "life_cycle_state"]
+_RUN_RANGE = ["min(job_run_id)", "max(job_run_id)"]
 
 
 def keep_run_transitions(
@@ -20,7 +21,8 @@ def keep_run_transitions(
     """Keep, per run and state, when it was entered and left, the next state and its poll count.
 
     Polls may repeat and may come in any order, however late, so Spark remembers every poll. A late
-    one can reorder a run's states; each load therefore links all states of its runs anew.
+    one can reorder a run's states; each load therefore links all states of its runs anew. It
+    reads only the stored files that hold the range of those runs.
     """
     states = (
         polls.select(*_KEYS, "polled_at")
@@ -32,7 +34,9 @@ def keep_run_transitions(
     target.prepare(link_states(states).schema)
 
     def correct(changed: DataFrame, load_no: int) -> None:
-        stored = target.read().select(*changed.columns).join(changed, "job_run_id", "left_semi")
+        in_reach = F.col("job_run_id").between(*changed.selectExpr(*_RUN_RANGE).first())
+        stored = target.read().where(in_reach).select(*changed.columns)
+        stored = stored.join(changed, "job_run_id", "left_semi")
         current = latest_per_key(stored.unionByName(changed), _KEYS, "n_polls")
         target.upsert(link_states(current), load_no)
 

@@ -107,3 +107,32 @@ def test_upserts_keep_the_highest_row_through_replays_and_compaction(spark, lake
         table.upsert(literal_frame(spark, loads[load_no], VERSIONS), load_no)
     assert_rows(lake.sql("SELECT * FROM t"), [(1, 5, "a"), (None, 2, None), (2, 1, "c")])
     assert lake.read_table("t__changes").count() == 3
+
+
+def test_compaction_leaves_a_large_old_load_alone(spark, lake):
+    table = UpsertTable(lake, "t", "key", "version", compact_every=3)
+    table.prepare(as_struct(VERSIONS))
+    table.upsert(literal_frame(spark, [(key, 0, "old") for key in range(50)], VERSIONS), 0)
+    old_files = set(table.read().inputFiles())
+    for load_no in range(1, 7):
+        table.upsert(literal_frame(spark, [(1, load_no, "new")] * (load_no < 5), VERSIONS), load_no)
+        assert lake.sql("SHOW PARTITIONS t__changes").count() <= 3
+    assert old_files < set(table.read().inputFiles())
+    assert_rows(table.read().where("key < 2"), [(0, 0, "old"), (1, 4, "new")])
+
+
+def test_a_merge_rewrites_only_the_partitions_that_change(spark, lake):
+    rows = {1: (1, 1, "a"), 2: (2, 1, "b"), 3: (3, 1, "b"), 4: (4, 1, None)}
+    lake.write_table(literal_frame(spark, rows.values(), VERSIONS), "t", partition_by=["note"])
+
+    def merge(row):
+        before = set(lake.read_table("t").inputFiles())
+        merge_into(lake, literal_frame(spark, [row], VERSIONS), "t", "key", "version")
+        rows[row[0]] = row
+        assert_rows(lake.read_table("t"), rows.values())
+        return {path.split("/")[-2] for path in before & set(lake.read_table("t").inputFiles())}
+
+    assert merge((4, 2, None)) == {"note=a", "note=b"}
+    assert merge((3, 2, None)) == {"note=a"}
+    merge((2, 2, "c"))
+    assert not lake.table_exists("t__merging")
