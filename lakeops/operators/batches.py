@@ -17,6 +17,9 @@ from lakeops.session import Schema, as_struct, literal_frame
 # A pandas batch has Arrow-backed columns, which keep 64-bit integers exact beside nulls.
 Batch = pd.DataFrame | pa.Table
 
+# A longer list of finished batches is joined by a shuffle, which then gathers every batch anyway.
+_MAX_BROADCAST_IDS = 2_000_000
+
 
 def check_batch_size(batch_size: int) -> None:
     """Refuse a batch size below 1 before any work starts."""
@@ -30,21 +33,24 @@ def number_rows(ordered: DataFrame, column: str = "row_no") -> DataFrame:
     A window without partitions would move all rows to one task. Here the sort leaves them in
     consecutive slices, each slice counts its own rows, and only one total per slice is shared.
     """
+    return _numbered_in_slices(ordered, column)[0]
+
+
+def _numbered_in_slices(ordered: DataFrame, column: str) -> tuple[DataFrame, list[int]]:
+    """The numbered rows, still in their sorted slices, and the number at which each slice starts."""
     positions = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     pinned = checkpoint(ordered.withColumns(positions))
     totals = pinned.groupBy("_slice").agg(F.min("_position"), F.count("*"))
     slices = sorted(totals.collect())
-    starts = accumulate((size for _, _, size in slices), initial=0)
+    starts = list(accumulate((size for _, _, size in slices), initial=0))[:-1]
     shifts = literal_frame(
         ordered.sparkSession,
         [(number, start - first) for (number, first, _), start in zip(slices, starts)],
         "_slice int, _shift bigint",
     )
-    return (
-        pinned.join(F.broadcast(shifts), "_slice")
-        .withColumn(column, F.col("_position") + F.col("_shift"))
-        .drop("_slice", "_position", "_shift")
-    )
+    numbered = pinned.join(F.broadcast(shifts), "_slice")
+    numbered = numbered.withColumn(column, F.col("_position") + F.col("_shift"))
+    return numbered.drop("_slice", "_position", "_shift"), starts
 
 
 def assign_batches(
@@ -81,21 +87,37 @@ def process_batches(
 
     Work can be done in instalments: the batch ids in the one-column frame ``finished`` are passed
     over, and ``stop_after`` ends this instalment after so many of the others.
+
+    Batches are cut where the sort has left the rows. Only those that span two slices are shuffled.
     """
-    numbered = assign_batches(ordered, batch_size, "_batch", "_offset")
+    check_batch_size(batch_size)
+    numbered, slice_starts = _numbered_in_slices(ordered, "_row_no")
+    numbered = numbered.withColumn("_batch", F.expr(f"_row_no div {batch_size}"))
+    must_move = F.col("_batch").isin([n // batch_size for n in slice_starts if n % batch_size])
     if finished is not None:
-        numbered = numbered.join(finished.toDF("_batch"), "_batch", "left_anti")
+        finished = finished.toDF("_batch")
+        if finished.count() <= _MAX_BROADCAST_IDS:
+            finished = F.broadcast(finished)
+        else:
+            must_move = F.lit(True)
+        numbered = numbered.join(finished, "_batch", "left_anti")
     if stop_after is not None:
         instalment = numbered.select("_batch").distinct().orderBy("_batch").limit(stop_after)
-        numbered = numbered.join(instalment, "_batch", "left_semi")
+        numbered = numbered.where(F.col("_batch") <= instalment.agg(F.max("_batch")).first()[0])
     struct = as_struct(schema)
     arrow_schema = to_arrow_schema(struct)
 
-    def call(key, rows):
-        batch = rows.sort_by("_offset").drop_columns(["_batch", "_offset"])
-        return _from_caller(function(key[0].as_py(), _for_caller(batch, as_arrow)), arrow_schema)
+    def call(rows):
+        batch = rows.sort_by("_row_no").drop_columns(["_batch", "_row_no"])
+        result = function(rows["_batch"][0].as_py(), _for_caller(batch, as_arrow))
+        return _from_caller(result, arrow_schema)
+
+    def call_in_turn(chunks):
+        for rows in _resized(chunks, batch_size):
+            yield from call(rows).to_batches()
 
-    return numbered.groupBy("_batch").applyInArrow(call, struct)
+    in_place = numbered.where(~must_move).mapInArrow(call_in_turn, struct)
+    return in_place.union(numbered.where(must_move).groupBy("_batch").applyInArrow(call, struct))
 
 
 def map_batches(

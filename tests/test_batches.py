@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeops import assign_batches, map_batches, process_batches
+from lakeops.operators import batches
 from lakeops.session import literal_frame
 from lakeops.sources.datasets import SCHEMAS
 from tests.awkward_tables import AWKWARD_TABLES
@@ -77,3 +78,17 @@ def test_values_of_every_type_pass_through_unchanged(spark, as_arrow):
     processed = process_batches(assets, lambda _, rows: rows, assets.schema, 4, as_arrow=as_arrow)
     assert_rows(mapped, AWKWARD_TABLES["assets"])
     assert_rows(processed, AWKWARD_TABLES["assets"])
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_only_batches_that_span_slices_are_moved(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(batches, "_MAX_BROADCAST_IDS", max_broadcast)
+    seen = process_batches(
+        spark.range(500).repartition(5).orderBy("id"),
+        lambda batch_id, rows: {"batch": [batch_id], "ids": [list(rows["id"])]},
+        "batch bigint, ids array<bigint>",
+        7,
+        finished=spark.range(3),
+    )
+    assert_rows(seen, [(n, list(range(500))[7 * n : 7 * n + 7]) for n in range(3, 72)])
+    assert executed_plan(seen).count("Exchange hashpartitioning") == 1
