@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain, islice
 from typing import Protocol
@@ -31,8 +31,14 @@ _REMOTE_THREADS = 16
 _FIRST_PASS_FOLDERS = 64
 _LATER_PASS_FOLDERS = 1024
 
+# A folder of an object store that seems to hold no more objects than this is listed in one go.
+_FLAT_LISTING_OBJECTS = 200_000
+
 _ENTRIES_PER_BATCH = 10_000
 
+# Up to this many keys are broadcast, so that only their objects need to be hashed.
+_MAX_BROADCAST_KEYS = 100_000
+
 
 class ObjectSource(Protocol):
     """Anything that objects can be read from.
@@ -93,7 +99,8 @@ class ObjectStore(ObjectSource):
         """List the keys that start with a plain text, at any depth, hidden and empty ones too.
 
         Tasks walk the folders. One that finds more than its share hands them back, and the next
-        pass deals them out again, so a large branch of the tree does not stay with one task.
+        pass deals them out again, so a large branch of the tree does not stay with one task. In
+        an object store, a branch of modest size is listed flat, without a call for each folder.
         """
         start = prefix[: prefix.rfind("/") + 1]
         top = literal_frame(self.spark, [(start,)], "object_key string")
@@ -107,6 +114,24 @@ class ObjectStore(ObjectSource):
         files = self.files
         return self._ask(keys, lambda key: (files.size(key),), "size_bytes bigint")
 
+    def folders_exist(self, requests: DataFrame, key: str = "object_key") -> DataFrame:
+        """Add ``found``: whether any object lies below the folder that each row names.
+
+        The store is asked once per distinct name, so this needs no inventory.
+        """
+        files = self.files
+
+        def holds_objects(folder: str) -> bool:
+            if files.is_object_store:
+                return files.is_folder(folder)
+            return any(e.key[-1] != "/" or holds_objects(e.key) for e in files.children(folder))
+
+        def ask(name: str) -> tuple:
+            return (holds_objects(name.removesuffix("/") + "/"),)
+
+        answers = self._ask(requests.select(key), ask, "found boolean").toDF(key, "found")
+        return lookup(requests, answers, key).fillna(False, "found")
+
     def digests(self, keys: DataFrame) -> DataFrame:
         files = self.files
 
@@ -183,10 +208,19 @@ class ObjectTable(ObjectSource):
         return self._ask(keys, F.col("size_bytes"))
 
     def digests(self, keys: DataFrame) -> DataFrame:
-        return self._ask(keys, F.col("size_bytes"), sha256_of(F.col("body")).alias("sha256"))
+        """For a long list every object is hashed before the join, rather than shuffled into it."""
+        answers = F.col("size_bytes"), sha256_of(F.col("body")).alias("sha256")
+        wanted = _distinct_keys(keys)
+        if wanted.count() > _MAX_BROADCAST_KEYS:
+            return self._ask(keys, *answers)
+        return self.objects.join(F.broadcast(wanted), "object_key").select("object_key", *answers)
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        return self._ask(keys, F.col("body"))
+        """The range of the keys reaches the scan, which skips the files that lie outside it."""
+        key = F.col("object_key")
+        lowest, highest = keys.toDF("object_key").agg(F.min(key), F.max(key)).first()
+        in_range = ObjectTable(self.objects.where(key.between(lowest, highest)))
+        return in_range._ask(keys, F.col("body"))
 
     def _ask(self, keys: DataFrame, *answers: Column) -> DataFrame:
         return self.objects.select("object_key", *answers).join(_distinct_keys(keys), "object_key")
@@ -213,27 +247,37 @@ def read_objects(
     a row without an object raises ``FileNotFoundError``.
     """
     objects = source.fetch(rows.select(key))
-    facts = materialize(extract(objects) if extract else objects, "objects")
+    # Spark takes fetched bodies to be as small as their keys, and must not broadcast them.
+    facts = materialize(extract(objects), "objects") if extract else objects.hint("merge")
     answers = facts.withColumnRenamed("object_key", key).withColumn("found", F.lit(True))
     result = lookup(rows, answers, key).withColumn("found", F.col("found").isNotNull())
-    if strict and (missing := result.where(~F.col("found")).select(key).first()):
-        raise FileNotFoundError(f"there is no object {missing[0]!r}")
+    if strict:
+        refuse_missing(result.where(~F.col("found")).select(key))
     return result
 
 
+def refuse_missing(keys: DataFrame) -> None:
+    """Raise ``FileNotFoundError`` if a one-column frame of missing keys has any."""
+    if missing := keys.first():
+        raise FileNotFoundError(f"there is no object {missing[0]!r}")
+
+
 def with_digests(rows: DataFrame, source: ObjectSource, key: str = "object_key") -> DataFrame:
     """Add ``size_bytes`` and ``sha256`` of the object that each row names, or nulls."""
     return lookup(rows, source.digests(rows.select(key)).withColumnRenamed("object_key", key), key)
 
 
 def pack_objects(store: ObjectStore, prefix: str = "") -> DataFrame:
-    """The inventory under a prefix with each object's ``body``, ready to be stored as a table."""
+    """The inventory under a prefix with each object's ``body``, in key order, to be stored."""
     files = store.files
 
     def read(key: str) -> tuple:
         return (files.read(key),)
 
-    objects = store.call(store.list(prefix), read, ["object_key"], "body binary")
+    n_tasks = store.tasks or parallelism(store.spark)
+    ranges = store.list(prefix).repartitionByRange(n_tasks, "object_key")
+    by_key = ranges.sortWithinPartitions("object_key")
+    objects = call_per_row(by_key, read, ["object_key"], "body binary", store.threads)
     body = F.col("body")
     return objects.where(body.isNotNull()).withColumn("size_bytes", size_of(body))
 
@@ -252,9 +296,17 @@ def _walk_folders(
     files: FileTree, folders: list[str], prefix: str, budget: int, threads: int
 ) -> Iterator[Entry]:
     """The files in the folders and in up to ``budget`` below them, and the folders left over."""
+
+    def contents(folder: str) -> Iterable[Entry]:
+        children = files.children(folder)
+        if files.is_object_store and folder.startswith(prefix) and _subfolders(children):
+            if _estimated_objects(files, children, n_probes=3) <= _FLAT_LISTING_OBJECTS:
+                return files.descendants(folder)
+        return children
+
     while folders:
         level, folders = folders, []
-        for entry in chain.from_iterable(in_order(files.children, zip(level), threads)):
+        for entry in chain.from_iterable(in_order(contents, zip(level), threads)):
             if not entry.key.startswith(prefix):
                 continue
             if entry.key.endswith("/") and budget:
@@ -262,3 +314,15 @@ def _walk_folders(
                 budget -= 1
             else:
                 yield entry
+
+
+def _estimated_objects(files: FileTree, children: list[Entry], n_probes: int = 1) -> float:
+    """Follow a few paths to the bottom, and take every folder to be like its probed siblings."""
+    below = _subfolders(children)
+    probed = {below[(2 * n + 1) * len(below) // (2 * n_probes)] for n in range(n_probes) if below}
+    sizes = [_estimated_objects(files, files.children(folder)) for folder in probed]
+    return len(children) + len(below) * max(sizes, default=0)
+
+
+def _subfolders(children: list[Entry]) -> list[str]:
+    return [entry.key for entry in children if entry.key.endswith("/")]

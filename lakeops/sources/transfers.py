@@ -8,6 +8,8 @@ straight from store to store in pieces and never through a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,9 @@ def copy_objects(
     ``overwrite`` is false or null) and ``copied``; or ``failed`` after a storage error. Also adds
     ``size_bytes`` of a copied file, and otherwise an ``error_text``.
 
-    Of several copies to one target only the last would remain, so only that one is sent.
+    Of several copies to one target only the last would remain, so only that one is sent; the
+    sources of the others are merely opened. If the source of the sent one breaks off, its own
+    requests fail and the next in line is sent.
     """
     pairs = requests.withColumns(
         {
@@ -48,16 +52,26 @@ def copy_objects(
     )
     inspected = _inspect(pairs, source, target)
     order, may_overwrite, taken = F.col(order_by), F.col("_overwrite"), F.col("_taken")
-    last_overwriting = F.max_by("_from", F.when(may_overwrite, order))
-    first_if_free = F.min_by("_from", F.when(~taken, order))
-    final_source = F.coalesce(last_overwriting, first_if_free)
-    per_target = (
-        inspected.where(F.col("outcome").isNull())
-        .groupBy("_to")
-        .agg(final_source.alias("_from"), F.min(order).alias("_first"))
-        .where(F.col("_from").isNotNull())
-    )
-    sent = _send(per_target, source, target).drop("_from")
+
+    def send_final_sources(candidates: DataFrame) -> DataFrame:
+        last_overwriting = F.max_by("_from", F.when(may_overwrite, order))
+        first_if_free = F.min_by("_from", F.when(~taken, order))
+        final_source = F.coalesce(last_overwriting, first_if_free)
+        per_target = candidates.where("outcome IS NULL").groupBy("_to")
+        per_target = per_target.agg(final_source.alias("_from"), F.min(order).alias("_first"))
+        return _send(per_target.where("_from IS NOT NULL"), source, target)
+
+    sent = send_final_sources(inspected)
+    while not (broken := sent.where("_source_failed")).isEmpty():
+        marked = lookup(inspected, broken.select("_from", "_to", "_error"), ["_from", "_to"])
+        failed = {
+            "outcome": F.when(F.isnull("_error"), F.col("outcome")).otherwise("failed"),
+            "error_text": F.coalesce("_error", "error_text"),
+        }
+        inspected = materialize(marked.withColumns(failed).drop("_error"), "inspected")
+        resent = send_final_sources(lookup(inspected, broken.select("_to"), "_to", "left_semi"))
+        sent = materialize(sent.where("NOT _source_failed").union(resent), "sent")
+    sent = sent.drop("_from")
 
     refused = ~may_overwrite & (taken | (order != F.col("_first")))
     verdict = F.when(refused, "exists").when(F.col("_error").isNull(), "copied").otherwise("failed")
@@ -211,7 +225,7 @@ def _inspect(pairs: DataFrame, source: ObjectStore, target: ObjectStore) -> Data
     def look(source_key: str | None, target_key: str | None, overwrite: bool) -> tuple:
         try:
             taken = not overwrite and target_files.remembered_size(target_key) is not None
-            return source_files.remembered_size(source_key), taken, None
+            return source_files.remembered_readable_size(source_key), taken, None
         except STORAGE_ERRORS as error:
             return None, None, describe_error(error)
 
@@ -229,11 +243,21 @@ def _send(pairs: DataFrame, source: ObjectStore, target: ObjectStore) -> DataFra
     source_files, target_files = source.files, target.files
 
     def send(source_key: str, target_key: str) -> tuple:
+        source_errors = []
+
+        def chunks() -> Iterator[bytes]:
+            try:
+                yield from source_files.chunks(source_key)
+            except STORAGE_ERRORS as error:
+                source_errors.append(error)
+                raise
+
         try:
-            target_files.write(target_key, source_files.chunks(source_key))
+            target_files.write(target_key, chunks())
         except STORAGE_ERRORS as error:
-            return (describe_error(error),)
-        return (None,)
+            return describe_error(error), bool(source_errors)
+        return None, False
 
-    sent = _remote(source, target).call(pairs, send, ["_from", "_to"], "_error string")
+    results = "_error string, _source_failed boolean"
+    sent = _remote(source, target).call(pairs, send, ["_from", "_to"], results)
     return materialize(sent, "sent")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
+import subprocess
+import sys
+import weakref
 from datetime import UTC, datetime
 from unittest import mock
 
@@ -20,6 +24,7 @@ from tests.support import Crash, assert_rows, keys_frame, read_files, rows_of, w
 OBJECTS = {
     "top": b"top",
     "a/b": b"",
+    f"a/own{PARTIAL_SUFFIX}": b"a user's file",
     "a/bc/d.gz": b"not compressed",
     "a/_hidden/.too": b"\0\xff",
     "ab/50% +[x]{y}*?#:é\\": b"odd",
@@ -36,7 +41,7 @@ def bucket(store, tmp_path):
     "prefix", ["", "a", "a/", "a/b", "ab/50% +[", "top/", "none/", "a/*", "../"]
 )
 def test_a_prefix_is_plain_text(bucket, tmp_path, prefix):
-    write_files(tmp_path, {f"a/.left-by-a-crash{PARTIAL_SUFFIX}": b"half"})
+    write_files(tmp_path, {f"a/.{'0' * 32}{PARTIAL_SUFFIX}": b"half"})
     expected = [(key, len(body)) for key, body in OBJECTS.items() if key.startswith(prefix)]
     assert_rows(bucket.list(prefix).drop("modified_at"), expected)
 
@@ -133,13 +138,62 @@ def test_a_write_that_breaks_off_leaves_the_old_file_and_nothing_else(tmp_path):
     assert read_files(tmp_path) == {"key": b"old"}
 
 
-@pytest.mark.parametrize(("chunks", "n_renames"), [([], 0), ([b"a"], 0), ([b"a", b"b", b"c"], 1)])
-def test_an_object_store_gets_a_small_file_in_one_call(tmp_path, chunks, n_renames):
+def counting_object_store(root):
     remote, file_system = FileTree("s3a://bucket"), mock.Mock(wraps=LocalFileSystem())
-    remote._connection = (file_system, str(tmp_path))
+    remote._connection = (file_system, str(root))
+    return remote, file_system
+
+
+@pytest.mark.parametrize("chunks", [[], [b"a"], [b"a", b"b", b"c"]])
+def test_an_object_store_gets_a_file_of_any_size_in_one_upload(tmp_path, chunks):
+    remote, file_system = counting_object_store(tmp_path)
     remote.write("key", iter(chunks))
     assert read_files(tmp_path) == {"key": b"".join(chunks)}
-    assert (file_system.move.call_count, file_system.create_dir.call_count) == (n_renames, 0)
+    assert [call[0] for call in file_system.method_calls] == ["open_output_stream"]
+
+
+def test_an_upload_whose_source_breaks_off_is_never_completed(tmp_path):
+    completed = []
+
+    def start_upload(*_, **__):
+        upload = mock.Mock(close=lambda: completed.append("closed"))
+        weakref.finalize(upload, completed.append, "collected")
+        return upload
+
+    remote, file_system = counting_object_store(tmp_path)
+    file_system.open_output_stream = start_upload
+    with pytest.raises(ZeroDivisionError):
+        remote.write("key", (bytes(1 // n) for n in (1, 0)))
+    gc.collect()
+    assert not completed
+
+
+def test_a_process_that_dies_in_mid_write_leaves_nothing(tmp_path):
+    dying = (
+        "import os, sys; from lakeops.sources.files import FileTree;"
+        "FileTree(sys.argv[1]).write('key', (os._exit(9) if n else bytes(1 << 20) for n in (0, 1)))"
+    )
+    package_root = files.__file__.removesuffix("lakeops/sources/files.py")
+    assert subprocess.run([sys.executable, "-c", dying, tmp_path], cwd=package_root).returncode == 9
+    assert read_files(tmp_path) == {}
+
+
+@pytest.mark.parametrize(("flat_limit", "max_calls"), [(200_000, 15), (6000, 40)])
+def test_many_small_remote_folders_take_few_calls(tmp_path, monkeypatch, flat_limit, max_calls):
+    monkeypatch.setattr(object_store, "_FLAT_LISTING_OBJECTS", flat_limit)
+    keys = [f"data/assets/{n % 2}/{n}/model" for n in range(5000)]
+    write_files(tmp_path, dict.fromkeys([*keys, "data/other/file"], b""))
+    remote, file_system = counting_object_store(tmp_path)
+    listed = object_store._walk_folders(remote, ["data/"], "data/ass", budget=64, threads=1)
+    assert sorted(entry.key for entry in listed) == sorted(keys)
+    assert len(file_system.method_calls) <= max_calls
+
+
+def test_folders_are_checked_against_the_live_store(spark, bucket, tmp_path):
+    (tmp_path / "hollow/inner").mkdir(parents=True)
+    present, absent = ["a", "a/", "a", "a/bc"], ["top", "a/b", "hollow", "a//", "..", "", None]
+    answers = bucket.folders_exist(keys_frame(spark, *present, *absent))
+    assert_rows(answers, [(key, key in present) for key in present + absent])
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,7 @@ from lakeops import ObjectStore
 from lakeops.session import literal_frame
 from lakeops.sources import transfers
 from lakeops.sources.datasets import SCHEMAS
+from lakeops.sources.files import FileTree
 from tests.support import (
     assert_rows,
     breaking_store,
@@ -132,3 +133,24 @@ def test_sync_sends_what_differs_in_content_and_deletes_nothing(tmp_path, disk,
     synced = file_identities(tmp_path / "bucket")
     transfers.sync_folder(disk, "out", bucket, "")
     assert file_identities(tmp_path / "bucket") == synced
+
+
+def test_an_unreadable_source_fails_only_its_own_tasks(spark, tmp_path, disk, bucket):
+    class FaultyDisk(FileTree):
+        def open(self, key):
+            if key == "out/4":
+                raise PermissionError(key)
+            return super().open(key)
+
+        def chunks(self, key):
+            yield from super().chunks(key)
+            if key in ("out/3", "out/5"):
+                raise OSError("bad sector")
+
+    sources = {"a": [1, 4], "b": [4, 1], "c": [1, 2, 3, 5], "d": [5]}
+    pairs = [(f"out/{n}", key) for key, numbers in sources.items() for n in numbers]
+    faulty = ObjectStore(spark, FaultyDisk(tmp_path / "disk"))
+    outcomes = transfers.upload_files(upload_tasks(spark, *pairs), faulty, bucket)
+    expected = [(n, path in ("out/1", "out/2")) for n, (path, _) in enumerate(pairs)]
+    assert_rows(outcomes.select("upload_id", "success"), expected)
+    assert read_files(tmp_path / "bucket") == {"a": b"1", "b": b"1", "c": b"22"}
