@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +13,19 @@ from lakeops.functions.content import sha256_of, size_of
 from lakeops.operators.joins import latest_per_key, lookup
 from lakeops.scratch import materialize
 from lakeops.session import as_struct
+from lakeops.sources.files import FileTree
 from lakeops.sources.lakehouse import Lakehouse, Name
-from lakeops.sources.object_store import ObjectSource, fingerprint
+from lakeops.sources.object_store import ObjectSource, refuse_missing
 
 _ENTRY_SCHEMA = (
-    "entry_id bigint, object_key string, fetched_at timestamp_ntz, "
+    "entry_id bigint, fetch_id string, object_key string, fetched_at timestamp_ntz, "
     "size_bytes bigint, sha256 string, body binary"
 )
-_ENTRY_KEY = ["entry_id", "object_key"]
+_VERSION = ["entry_id", "fetch_id"]
+_ENTRY_KEY = [*_VERSION, "object_key"]
+
+# The file that holds the highest entry id of the cache's own table.
+_COUNTER = "last_entry_id"
 
 
 class ObjectCache:
@@ -27,7 +34,8 @@ class ObjectCache:
     The table is only appended to, and the copies of one fetch share their ``entry_id``. A key's
     current copy is its entry with the highest id, and it is served until a refresh replaces it,
     even if the object has changed or is gone. Size and digest are stored beside each body, so most
-    questions never read the bodies. One job at a time may change a cache.
+    questions never read the bodies. Several jobs may fill a cache at once: if they take the same
+    id, their unique ``fetch_id`` decides. Only :meth:`compact` needs the cache to itself.
 
     ``inherited`` holds the entries of an older cache, with the columns of :meth:`add`. They are
     served where they lie, and are neither copied nor changed.
@@ -44,9 +52,12 @@ class ObjectCache:
         self.source = source
         self.table = lake.resolve(table)
         self._inherited = None if inherited is None else _described(inherited)
+        self._state = FileTree(lake.state_folder(f"cache/{self.table}".lower()))
+        self._last_inherited_id = None
         if not lake.table_exists(self.table):
             lake.create_schema(self.table.schema, self.table.catalog)
             lake.spark.sql(f"CREATE TABLE {lake.identifier(table)} ({_ENTRY_SCHEMA}) USING parquet")
+            self._state.write(_COUNTER, b"0")
 
     def entries(self) -> DataFrame:
         """Every copy in the cache, superseded ones too."""
@@ -60,12 +71,15 @@ class ObjectCache:
 
     def last_entry_id(self) -> int:
         """The highest ``entry_id`` so far. Copies that are fetched later get higher ones."""
-        last = self.entries().select("entry_id").orderBy(F.desc("entry_id")).first()
-        return last.entry_id if last else 0
+        if self._last_inherited_id is None:
+            self._last_inherited_id = 0 if self._inherited is None else _last_id(self._inherited)
+        own = self._state.read(_COUNTER) or _last_id(self._own_entries())
+        return max(int(own), self._last_inherited_id)
 
     def add(self, entries: DataFrame) -> None:
         """Store copies given as ``entry_id``, ``object_key``, ``fetched_at`` and ``body``."""
-        self.lake.write_table(_described(entries), self.table, mode="append")
+        self._append(entries)
+        self._state.write(_COUNTER, b"%d" % _last_id(self._own_entries()))
 
     def fill(
         self, requests: DataFrame, key: str = "object_key", *, force: bool | Column = False
@@ -104,12 +118,17 @@ class ObjectCache:
         *,
         force: bool | Column = False,
         extract: Callable[[DataFrame], DataFrame] | None = None,
+        strict: bool = False,
     ) -> DataFrame:
         """Add the columns of :meth:`read` to every request; ``served_from`` may be ``missing``.
 
-        ``extract`` can turn each body into the facts that are wanted, once per key.
+        ``extract`` can turn each body into the facts that are wanted, once per key. With
+        ``strict``, a key that neither cache nor source has raises ``FileNotFoundError``.
         """
         copies = self.read(requests, key, force=force)
+        if strict:
+            present = copies.select(F.col("object_key").alias(key))
+            refuse_missing(lookup(requests.select(key), present, key, "left_anti"))
         answers = (extract(copies) if extract else copies).withColumnRenamed("object_key", key)
         return lookup(requests, answers, key).fillna("missing", "served_from")
 
@@ -132,7 +151,7 @@ class ObjectCache:
             .otherwise("failed")
         )
         return (
-            latest_per_key(self.entries().drop("body"), "object_key", "entry_id")
+            latest_per_key(self.entries().drop("body"), "object_key", _VERSION)
             .join(flagged.withColumnRenamed("entry_id", "earlier_id"), "object_key", "left")
             .select("object_key", outcome.alias("outcome"), "size_bytes", "sha256")
         )
@@ -143,10 +162,11 @@ class ObjectCache:
         Returns the entries that remain, each with the ``n_dropped`` and ``bytes_freed`` of its key.
         """
         entries = self._own_entries()
+        version = F.struct(*_VERSION)
         kept = entries.groupBy("object_key").agg(
-            F.max("entry_id").alias("entry_id"),
+            *(F.max(version)[name].alias(name) for name in _VERSION),
             (F.count("*") - 1).alias("n_dropped"),
-            (F.sum("size_bytes") - F.max_by("size_bytes", "entry_id")).alias("bytes_freed"),
+            (F.sum("size_bytes") - F.max_by("size_bytes", version)).alias("bytes_freed"),
         )
         kept = materialize(kept, "compaction")
         self.lake.write_table(entries.join(kept, _ENTRY_KEY, "left_semi"), self.table)
@@ -158,21 +178,30 @@ class ObjectCache:
     def _look_up(self, requests: DataFrame, key: str, force: bool | Column) -> DataFrame:
         """Each distinct key, whether it is ``forced``, and the ``entry_id`` of its current copy.
 
-        The list is stored, so Spark knows its size before it touches any body. If the list is
-        short, it is broadcast and no body is shuffled.
+        Only the entries of these keys are aggregated. The list is stored, so Spark knows its size
+        before it touches any body. If it is short, it is broadcast and no body is shuffled.
         """
-        wanted, cached = requested_keys(requests, key, force), _current_ids(self.entries())
+        versions = self.entries().select(*_ENTRY_KEY)
+        wanted = requested_keys(requests, key, force)
+        cached = _current_ids(lookup(versions, wanted.drop("forced"), "object_key", "left_semi"))
         return materialize(wanted.join(cached, "object_key", "left"), "wanted")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
         entry_id = self.last_entry_id() + 1
+        self._state.write(_COUNTER, b"%d" % entry_id)
         stamps = {
             "entry_id": F.lit(entry_id),
             "fetched_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
         }
         due = wanted.where("forced OR entry_id IS NULL").select("object_key")
-        self.add(self.source.fetch(due).withColumns(stamps))
-        return self._own_entries().where(F.col("entry_id") == entry_id)
+        return self._append(self.source.fetch(due).withColumns(stamps))
+
+    def _append(self, entries: DataFrame) -> DataFrame:
+        """Store entries under a ``fetch_id`` that is unique and grows with time; return them."""
+        fetch_id = f"{time.time_ns():016x}{uuid.uuid4().hex[:8]}"
+        stamped = entries.withColumn("fetch_id", F.lit(fetch_id))
+        self.lake.write_table(_described(stamped), self.table, mode="append")
+        return self._own_entries().where(F.col("fetch_id") == fetch_id)
 
 
 def requested_keys(requests: DataFrame, key: str, force: bool | Column) -> DataFrame:
@@ -185,39 +214,38 @@ def audit_copies(entries: DataFrame, source: ObjectSource) -> DataFrame:
     """Compare each key's current copy with the source, changing neither.
 
     Gives ``object_key``, ``entry_id``, ``cached_bytes``, ``bucket_bytes`` and ``freshness``:
-    ``fresh``, ``stale`` or ``gone``. Only digests are shuffled, never bodies.
+    ``fresh``, ``stale`` or ``gone``. An object is hashed only if it is as long as its current copy,
+    and bodies are never shuffled.
     """
-    described = entries if "sha256" in entries.columns else fingerprint(entries)
-    copies = described.select(
-        "object_key",
-        "entry_id",
-        F.col("size_bytes").alias("cached_bytes"),
-        F.col("sha256").alias("cached_sha256"),
+    copies = latest_per_key(_described(entries).drop("body"), "object_key", _VERSION)
+    copies = copies.selectExpr(
+        "object_key", "entry_id", "size_bytes AS cached_bytes", "sha256 AS cached_sha256"
     )
+    sizes = source.sizes(entries.select("object_key")).toDF("object_key", "bucket_bytes")
+    compared = materialize(copies.join(sizes, "object_key", "left"), "audit")
+    digests = source.digests(compared.where("cached_bytes = bucket_bytes").select("object_key"))
     freshness = (
-        F.when(F.col("sha256").isNull(), "gone")
+        F.when(F.isnull("bucket_bytes"), "gone")
         .when(F.col("sha256") == F.col("cached_sha256"), "fresh")
         .otherwise("stale")
     )
-    return (
-        latest_per_key(copies, "object_key", "entry_id")
-        .join(source.digests(entries.select("object_key")), "object_key", "left")
-        .select(
-            "object_key",
-            "entry_id",
-            freshness.alias("freshness"),
-            "cached_bytes",
-            F.col("size_bytes").alias("bucket_bytes"),
-        )
+    return compared.join(digests, "object_key", "left").select(
+        "object_key", "entry_id", freshness.alias("freshness"), "cached_bytes", "bucket_bytes"
     )
 
 
 def _described(entries: DataFrame) -> DataFrame:
+    """Entries with all columns of the cache's table. Those that they have are trusted."""
     body = F.col("body")
-    described = entries.withColumns({"size_bytes": size_of(body), "sha256": sha256_of(body)})
-    return described.select(*as_struct(_ENTRY_SCHEMA).names)
+    derived = {"size_bytes": size_of(body), "sha256": sha256_of(body), "fetch_id": F.lit("")}
+    lacking = {name: column for name, column in derived.items() if name not in entries.columns}
+    return entries.withColumns(lacking).select(*as_struct(_ENTRY_SCHEMA).names)
 
 
 def _current_ids(entries: DataFrame) -> DataFrame:
     """Choose on keys and ids alone, so that the many bodies of one key never meet in one task."""
-    return entries.groupBy("object_key").agg(F.max("entry_id").alias("entry_id"))
+    return latest_per_key(entries.select(*_ENTRY_KEY), "object_key", _VERSION)
+
+
+def _last_id(entries: DataFrame) -> int:
+    return entries.agg(F.max("entry_id")).first()[0] or 0

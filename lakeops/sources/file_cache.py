@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeops.operators.joins import lookup
 from lakeops.scratch import materialize
 from lakeops.sources.cache import requested_keys
-from lakeops.sources.object_store import ObjectStore, read_objects
+from lakeops.sources.object_store import ObjectStore, read_objects, refuse_missing
 from lakeops.sources.transfers import download_objects
 
 
@@ -52,11 +52,16 @@ class FileCache:
         *,
         force: bool | Column = False,
         extract: Callable[[DataFrame], DataFrame] | None = None,
+        strict: bool = False,
     ) -> DataFrame:
         """Fill the cache, then add ``served_from``, ``error_text`` and ``body`` to every request.
 
-        ``extract`` can turn each body into the facts that are wanted, once per key.
+        ``extract`` can turn each body into the facts that are wanted, once per key. With
+        ``strict``, a key that neither cache nor source has raises ``FileNotFoundError``.
         """
-        copies = read_objects(self.fill(requests, key, force=force), self.near, extract=extract)
+        filled = self.fill(requests, key, force=force)
+        if strict:
+            refuse_missing(filled.where("served_from = 'missing'").select("object_key"))
+        copies = read_objects(filled, self.near, extract=extract)
         answers = copies.drop("found").withColumnRenamed("object_key", key)
         return lookup(requests, answers, key).fillna("missing", "served_from")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lakeops import Lakehouse, ObjectCache
+from lakeops import FileCache, Lakehouse, ObjectCache, ObjectStore
 from lakeops.sources.cache import audit_copies
 from tests.support import Crash, assert_rows, crash_at, keys_frame, rows_of, write_files
 
@@ -90,3 +90,20 @@ def test_inherited_entries_are_served_without_being_copied(lake, store, cache):
 def test_a_fetch_uses_up_one_entry_id(spark, cache):
     cache.fetch_fresh(keys_frame(spark, "same", "changed", "uncached"))
     assert cache.last_entry_id() == 2
+
+
+def test_two_writers_that_take_the_same_id_give_one_row_per_request(spark, cache, monkeypatch):
+    monkeypatch.setattr(ObjectCache, "last_entry_id", lambda _: 1)
+    for _ in range(2):
+        assert cache.fetch_fresh(keys_frame(spark, "uncached")).count() == 1
+    assert served(cache, "uncached") == [("uncached", "cache", b"new")]
+    cache.compact()
+    assert cache.entries().where("object_key = 'uncached'").count() == 1
+
+
+def test_a_strict_read_raises_on_a_missing_key(spark, cache, tmp_path_factory):
+    near = ObjectStore(spark, tmp_path_factory.mktemp("near"), tasks=1)
+    for each in (cache, FileCache(cache.source, near)):
+        assert each.serve(keys_frame(spark, "uncached"), strict=True).first().body == b"new"
+        with pytest.raises(FileNotFoundError, match="absent"):
+            each.serve(keys_frame(spark, "same", "absent"), strict=True)
