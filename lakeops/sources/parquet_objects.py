@@ -16,21 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeops.functions.keys import folder_prefix, without_prefix
+from lakeops.functions.keys import (
+    escape_wildcards,
+    folder_prefix,
+    is_hidden,
+    key_of_uri,
+    without_prefix,
+)
+from lakeops.functions.names import quoted
 from lakeops.operators.batches import check_batch_size, process_batches
 from lakeops.operators.joins import lookup
 from lakeops.scratch import materialize
-from lakeops.session import Schema, as_frame, as_struct
-from lakeops.sources.files import FileTree
+from lakeops.session import Schema, as_frame, as_struct, literal_frame, session_with
+from lakeops.sources import columnar
+from lakeops.sources.files import WITHOUT_CHECKSUM_FILES, FileTree
 from lakeops.sources.lakehouse import Lakehouse, Name
 from lakeops.sources.object_store import ObjectStore
-from lakeops.sources.storage_calls import STORAGE_ERRORS, describe_error
+from lakeops.sources.storage_calls import describe_error
 
 log = logging.getLogger(__name__)
 
-# An object above this size is read by several tasks, which share out its row groups.
-SPLIT_BYTES = 128 << 20
-
 # What Spark's writer leaves in a folder, finished or not, with or without checksum files.
 _EXPORT_FILE = re.compile(r"/\.?(part-[^/]*\.parquet|_SUCCESS|_temporary/)(\.crc)?\Z")
 
@@ -69,38 +74,55 @@ def read_parquet(store: ObjectStore, key: str) -> DataFrame:
     return store.spark.read.parquet(store.files.pattern(key))
 
 
-def read_parquet_objects(
-    store: ObjectStore, prefix: str, schema: Schema, split_bytes: int = SPLIT_BYTES
-) -> ParquetObjects:
+def read_parquet_objects(store: ObjectStore, prefix: str, schema: Schema) -> ParquetObjects:
     """Read every ``.parquet`` object under a prefix, whatever its name and columns.
 
     ``rows`` has ``object_key`` and the columns of ``schema``, matched by name and null where
     absent. An object that cannot be read to its end gives no rows at all; ``unreadable`` has its
-    ``object_key`` and an ``error_text``.
+    ``object_key`` and an ``error_text``. A failure of the storage fails the job.
+
+    ``rows`` is a scan by Spark's reader. A trial scan first finds the objects that it does not read
+    in full: those with hidden names, with other types, or damaged. Only these are read by Arrow.
     """
     files, declared = store.files, as_struct(schema)
     columns = to_arrow_schema(declared)
 
+    def falls_short(key: str, n_rows: int | None) -> tuple:
+        return (columnar.rows_in_footer(files, key, "parquet") != (n_rows or 0),)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for split in batch.to_pylist():
-                yield from _read_split(files, columns, **split)
-
-    splits = (
-        store.list(prefix)
-        .where(F.col("object_key").endswith(".parquet"))
-        .select("object_key", (F.floor(F.col("size_bytes") / split_bytes) + 1).alias("n_splits"))
-        .withColumn("split", F.explode(F.sequence(F.lit(0), F.col("n_splits") - 1)))
-    )
+        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            yield from _read_with_arrow(files, key, columns)
+
+    keys = store.list(prefix).select("object_key").where(F.col("object_key").endswith(".parquet"))
+    trial = _scan(store, prefix, declared, lenient=True).groupBy("object_key")
+    # Counting every column makes the trial decode them all. No count exceeds that of the rows.
+    n_rows = F.greatest(F.count("*"), *(F.count(quoted(name)) for name in declared.names))
+    counts = trial.agg(n_rows.alias("n_rows"))
+    counted = counts.join(keys, "object_key", "right")
+    checked = store.call(counted, falls_short, ["object_key", "n_rows"], "is_short boolean")
+    odd = materialize(checked.where("is_short").select("object_key"), "odd-objects")
+
     output = StructType(as_struct("object_key string, _error string").fields + declared.fields)
-    outcome = materialize(store.spread(splits).mapInArrow(read, output), "parquet")
-    unreadable = (
-        outcome.where(F.col("_error").isNotNull())
-        .groupBy("object_key")
-        .agg(F.min("_error").alias("error_text"))
-    )
-    rows = lookup(outcome.drop("_error"), unreadable, "object_key", "left_anti")
-    return ParquetObjects(rows, unreadable)
+    outcome = materialize(store.spread(odd).mapInArrow(read, output), "parquet")
+    unreadable = outcome.where("_error IS NOT NULL").selectExpr("object_key", "_error AS error_text")
+    rescued = lookup(outcome.drop("_error"), unreadable, "object_key", "left_anti")
+    # Spark's scan holds the names of its files in one process anyway, and skips these unopened.
+    skipped = [key for (key,) in odd.where(~is_hidden(F.col("object_key"))).collect()]
+    scanned = _scan(store, prefix, declared, lenient=False).where(~F.col("object_key").isin(skipped))
+    return ParquetObjects(scanned.union(rescued), unreadable)
+
+
+def _scan(store: ObjectStore, prefix: str, columns: StructType, lenient: bool) -> DataFrame:
+    """Spark's scan of the objects whose names are not hidden."""
+    spark, folder = session_with(store.spark, columnar.EXACT_NAMES), prefix.rpartition("/")[0]
+    if not next(iter(store.files.children(folder_prefix(folder))), None):
+        return literal_frame(spark, [], StructType([*as_struct("object_key string"), *columns]))
+    reader = spark.read.schema(columns).options(ignoreCorruptFiles=lenient, **WITHOUT_CHECKSUM_FILES)
+    location = escape_wildcards(f"{store.files.root}/{folder}")
+    rows = reader.parquet(location, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    key = key_of_uri(F.col("_metadata.file_path"), store.files.path)
+    return rows.where(key.startswith(prefix) & ~is_hidden(key)).select(key.alias("object_key"), "*")
 
 
 def load_parquet_objects(
@@ -165,25 +187,16 @@ def _batch_id(prefix: str) -> Column:
     return F.regexp_extract(name, r"\A(0|[1-9]\d*)\.parquet\z", 1).try_cast("bigint")
 
 
-def _read_split(
-    files: FileTree, columns: pa.Schema, object_key: str, n_splits: int, split: int
-) -> Iterator[pa.RecordBatch]:
-    """The rows of every ``n_splits``-th row group; after an error, one row that reports it."""
+def _read_with_arrow(files: FileTree, key: str, columns: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows of an object; where it turns out to be damaged, one row that reports it."""
 
     def labelled(found: dict[str, pa.Array], n_rows: int, error: str | None) -> pa.RecordBatch:
-        labels = [pa.repeat(pa.scalar(text, pa.string()), n_rows) for text in (object_key, error)]
-        values = [
-            found[c.name].cast(c.type) if c.name in found else pa.nulls(n_rows, c.type)
-            for c in columns
-        ]
+        labels = [pa.repeat(pa.scalar(text, pa.string()), n_rows) for text in (key, error)]
+        values = [found.get(c.name, pa.nulls(n_rows)).cast(c.type) for c in columns]
         return pa.record_batch(labels + values, names=["object_key", "_error", *columns.names])
 
     try:
-        with files.open(object_key) as file:
-            parquet = pq.ParquetFile(file)
-            present = [name for name in columns.names if name in parquet.schema_arrow.names]
-            groups = range(split, parquet.num_row_groups, n_splits)
-            for rows in parquet.iter_batches(row_groups=groups, columns=present, use_threads=False):
-                yield labelled(dict(zip(rows.schema.names, rows.columns)), rows.num_rows, None)
-    except STORAGE_ERRORS as error:
+        for rows in columnar.stored_batches(files, key, "parquet", columns.names):
+            yield labelled(dict(zip(rows.schema.names, rows.columns)), rows.num_rows, None)
+    except (columnar.DamagedFile, pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
         yield labelled({}, 1, describe_error(error))

@@ -11,6 +11,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakeops import ObjectStore
@@ -92,6 +93,20 @@ def breaking_store(spark: SparkSession, root: Path, n_writes: int) -> ObjectStor
     return ObjectStore(spark, BreakingTree(root), tasks=1)
 
 
+def unavailable_store(spark: SparkSession, root: Path) -> ObjectStore:
+    """A store whose files open but cannot be read, as during an outage."""
+
+    class UnavailableFile(pa.BufferReader):
+        def read(self, n_bytes=None):
+            raise OSError("try again later")
+
+    class UnavailableTree(FileTree):
+        def open(self, key):
+            return UnavailableFile(bytes(self.size(key)))
+
+    return ObjectStore(spark, UnavailableTree(root), tasks=1)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lakeops.errors import UnsafeKey
 from lakeops.session import literal_frame
@@ -24,6 +25,8 @@ from tests.support import (
     file_identities,
     read_files,
     rows_of,
+    settings,
+    unavailable_store,
     write_files,
 )
 
@@ -75,11 +78,20 @@ def test_objects_are_read_whole_or_reported(lake, store, tmp_path):
     assert_rows(lake.read_table("t__unreadable").select("object_key"), zip(broken))
 
 
-def test_a_large_object_is_shared_out_by_row_groups(store, tmp_path):
-    write_files(tmp_path, {"big.parquet": parquet_bytes(row_group_size=100, id=range(1000))})
-    for split_bytes in (300, 3000):
-        rows = read_parquet_objects(store, "", "id bigint", split_bytes).rows
-        assert_rows(rows.select("id"), zip(range(1000)))
+def test_a_large_object_is_shared_out_by_row_groups_in_a_plain_scan(spark, store, tmp_path):
+    big = parquet_bytes(row_group_size=100, id=range(1000), ID=range(1000))
+    write_files(tmp_path, {"12:30 big.parquet": big})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        rows = read_parquet_objects(store, "", "id bigint").rows
+    assert_rows(rows.select("id"), zip(range(1000)))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    assert any(path.endswith("big.parquet") for path in rows.inputFiles())
+
+
+def test_a_storage_error_fails_the_job(spark, tmp_path):
+    write_files(tmp_path, {"sound.parquet": parquet_bytes(id=[1])})
+    with pytest.raises(Exception, match="try again later"):
+        read_parquet_objects(unavailable_store(spark, tmp_path), "", "id bigint")
 
 
 def test_a_batch_export_that_crashed_resumes_with_the_missing_batches(spark, store, tmp_path):
