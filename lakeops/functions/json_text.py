@@ -33,6 +33,13 @@ def json_fields(text: Column) -> Column:
     return F.transform(F.array(_sealed(text)), unseal)[0]
 
 
+def quote_long_numbers(text: Column) -> Column:
+    """Turn numbers with more digits than a decimal has into strings, which no parser rounds."""
+    long_number = r"-?[\d.]{39,}+[-+\deE]*+"
+    before = rf'(?:{_STRING}|[^"\d-]++|(?!{long_number})[-\d][-+.\deE]*+)*+'
+    return F.regexp_replace(text, rf"\G({before})({long_number})", '$1"$2"')
+
+
 def skip_leading_fields(text: Column, names: Sequence[str]) -> Column:
     """Shorten a valid JSON object by the named fields that open it and are not nested."""
     name = "|".join(map(re.escape, map(json.dumps, names)))

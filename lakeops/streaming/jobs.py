@@ -38,10 +38,11 @@ TASK_KEY_PREFIX = "ingestion_"
 class IngestOptions:
     """How the files of a job are read.
 
-    ``columns`` is the declared schema. With None, up to ``max_columns`` are inferred from JSON as
-    it arrives. ``files_per_load`` cuts a large backlog into several loads. ``track_backlog`` lists
-    the folder after each load, to record how much is still waiting. ``skip_files`` is a frame of
-    the ``file_key`` values that must not be loaded.
+    ``columns`` is the declared schema. With None, the columns are inferred from JSON as it
+    arrives; a load that would exceed a given ``max_columns`` fails. ``files_per_load`` cuts a large
+    backlog into several loads. ``track_backlog`` records after each load how much is still waiting,
+    from a listing that is renewed every ``relist_seconds``. ``skip_files`` is a frame of the
+    ``file_key`` values that must not be loaded.
 
     With ``rebalance``, a load is first dealt out in parts of even size. Tiny landed files then do
     not become tiny table files, and one huge CSV file is not checked by a single task. Turn it off
@@ -53,7 +54,8 @@ class IngestOptions:
     track_backlog: bool = False
     skip_files: DataFrame | None = None
     rebalance: bool = True
-    max_columns: int = 500
+    max_columns: int | None = None
+    relist_seconds: float = 60
 
 
 @dataclass(frozen=True)

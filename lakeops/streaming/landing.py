@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-import pyarrow.orc
-import pyarrow.parquet
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lakeops.errors import JobRefused, UnsafeKey
 from lakeops.functions.content import without_carriage_return
+from lakeops.functions.csv_text import csv_fields
 from lakeops.functions.keys import FORMAT_SUFFIXES, data_format, is_hidden, key_of_uri
 from lakeops.operators.records import parse_csv_fields, parse_json_lines
-from lakeops.session import parallelism, set_default
+from lakeops.session import parallelism, session_with, set_default
+from lakeops.sources import columnar, text_records
+from lakeops.sources.files import WITHOUT_CHECKSUM_FILES
 from lakeops.sources.object_store import ObjectStore
-from lakeops.sources.storage_calls import STORAGE_ERRORS
 
 # The formats whose files are readable or not as a whole, rather than line by line.
 COLUMNAR_FORMATS = ("parquet", "orc")
@@ -30,19 +33,8 @@ _ANY_AGE = "100000d"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# On a mounted disk Hadoop looks for a checksum file beside each file, and fails to name one if the
-# file's name has a colon. Landed files have no such checksums.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-# Writes the fields of a record back as they were read, for the quarantine.
-_CSV_AS_READ = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# What a stream of whole files must declare. Their content is never selected, and so never read.
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -67,9 +59,13 @@ class LandingFolder:
         if self.file_format in COLUMNAR_FORMATS:
             lenient = reader.schema(self.columns).option("ignoreCorruptFiles", True)
             return self._load(lenient, self.file_format)
+        if self.file_format == "json":
+            line = without_carriage_return(F.col("value"))
+            return self._load(reader, "text").select("file_key", line.alias("raw_line"))
+        files = self._load(reader.schema(_FILE_COLUMNS), "binaryFile")
         if self.file_format == "csv":
-            return self._csv_records(reader, len(self.columns))
-        return self._lines(reader, "raw_line" if self.file_format == "json" else "log_line")
+            return text_records.csv_records(self.store, files)
+        return text_records.text_lines(self.store, files).toDF("file_key", "log_line")
 
     def check(self, arrived: DataFrame) -> DataFrame:
         """Turn rows of :meth:`stream` into ``columns``, or for text files into ``log_line``.
@@ -79,9 +75,8 @@ class LandingFolder:
         if self.file_format == "json":
             records, text = parse_json_lines(arrived, self.columns), F.col("raw_line")
         elif self.file_format == "csv":
-            fields = F.struct(*(F.get("_fields", n) for n in range(len(self.columns))))
-            text = F.coalesce("raw_line", F.to_csv(fields, _CSV_AS_READ))
-            records = parse_csv_fields(arrived, self.columns)
+            text = F.col("raw_line")
+            records = parse_csv_fields(arrived.withColumn("_fields", csv_fields(text)), self.columns)
         else:
             text = F.lit(None).cast("string")
             records = arrived.withColumn("reason", text)
@@ -106,38 +101,43 @@ class LandingFolder:
         """The ``file_key`` of the columnar files that were not read whole, and the ``n_rows`` read.
 
         Spark skips the broken part of such a file silently, so the ``rows`` that it gave are
-        counted against the number in the file's footer.
+        counted against the number in the file's footer. It also skips what a passing storage error
+        hid from it. A file that falls short is therefore read again, and is reported only if that
+        proves it damaged or of other types. Otherwise the load fails, and is repeated.
         """
         tree, file_format = self.store.files, self.file_format
+        declared = {field.name: field.dataType.simpleString() for field in self.columns}
 
-        def rows_in_footer(key: str) -> tuple:
+        def is_unreadable(key: str, n_rows: int) -> tuple:
+            if columnar.rows_in_footer(tree, key, file_format) == n_rows:
+                return (False,)
             try:
-                with tree.open(key) as file:
-                    if file_format == "orc":
-                        return (pyarrow.orc.ORCFile(file).nrows,)
-                    return (pyarrow.parquet.read_metadata(file).num_rows,)
-            except STORAGE_ERRORS:
-                return (None,)
-
-        return (
-            self.store.call(files, rows_in_footer, ["file_key"], "expected bigint")
-            .join(rows.groupBy("file_key").count(), "file_key", "left")
-            .withColumn("n_rows", F.coalesce("count", F.lit(0)))
-            .where(~F.col("expected").eqNullSafe(F.col("n_rows")))
-            .select("file_key", "n_rows")
-        )
+                for batch in columnar.stored_batches(tree, key, file_format, list(declared)):
+                    stored = from_arrow_schema(batch.schema, prefer_timestamp_ntz=True)
+                    if not all(_is_stored_as(declared[f.name], f, file_format) for f in stored):
+                        return (True,)
+            except (columnar.DamagedFile, PySparkTypeError):
+                return (True,)
+            raise OSError(f"{key} is sound, but only {n_rows} of its rows could be read")
+
+        counted = files.join(rows.groupBy("file_key").count(), "file_key", "left")
+        counted = counted.fillna(0).toDF("file_key", "n_rows")
+        judged = self.store.call(counted, is_unreadable, counted.columns, "unreadable boolean")
+        return judged.where("unreadable").drop("unreadable")
 
     def _reader(self, files_per_load: int) -> DataStreamReader:
         spark = self.store.spark
         # Left alone, Spark starts a task for every single file of a load just to learn its size.
         set_default(spark, _LISTING_TASKS, parallelism(spark))
+        if self.file_format in COLUMNAR_FORMATS:
+            spark = session_with(spark, columnar.EXACT_NAMES)
         return spark.readStream.options(
             recursiveFileLookup=True,
             pathGlobFilter="*" + FORMAT_SUFFIXES[self.file_format],
             maxFileAge=_ANY_AGE,
             maxFilesPerTrigger=files_per_load,
             lineSep="\n",
-            **_WITHOUT_CHECKSUM_FILES,
+            **WITHOUT_CHECKSUM_FILES,
         )
 
     def _load(self, reader: DataStreamReader, source: str) -> DataFrame:
@@ -154,34 +154,6 @@ class LandingFolder:
             raise JobRefused(f"{self.folder!r} cannot be a folder of the landing store") from error
         return files.pattern(self.folder.removesuffix("/"))
 
-    def _lines(self, reader: DataStreamReader, name: str) -> DataFrame:
-        line = without_carriage_return(F.col("value"))
-        return self._load(reader, "text").select("file_key", line.alias(name))
-
-    def _csv_records(self, reader: DataStreamReader, n_fields: int) -> DataFrame:
-        """Let Spark split records and fields, but keep the fields as text.
-
-        It is told to end records at LF, since it would otherwise guess one ending per file and
-        change line breaks inside quotes. The CR of a CRLF then trails the last field.
-        """
-        names = [f"field_{n}" for n in range(n_fields)]
-        reader = reader.schema(", ".join(f"{name} string" for name in [*names, "misshapen"]))
-        reader = reader.options(
-            header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="misshapen"
-        )
-        fields = F.array(*names[:-1], without_carriage_return(F.col(names[-1])))
-        misshapen = F.col("misshapen")
-        empty_line = F.col(names[0]).eqNullSafe("\r") & (misshapen.isNotNull() | (n_fields == 1))
-        return (
-            self._load(reader, "csv")
-            .where(~empty_line)
-            .select(
-                "file_key",
-                misshapen.alias("raw_line"),
-                F.when(misshapen.isNull(), fields).alias("_fields"),
-            )
-        )
-
     def _file_log(self, path: str) -> DataFrame:
         log = self.store.spark.read.schema("path string, batchId bigint").json(path)
         return self._with_key(log, F.col("path")).withColumnRenamed("batchId", "load_no")
@@ -189,3 +161,14 @@ class LandingFolder:
     def _with_key(self, rows: DataFrame, uri: Column) -> DataFrame:
         keyed = rows.withColumn("file_key", key_of_uri(uri, self.store.files.path))
         return keyed.where(~is_hidden(F.col("file_key")))
+
+
+def _is_stored_as(declared: str, stored: StructField, file_format: str) -> bool:
+    """Whether Spark reads a stored column as the declared type, which may be a wider number."""
+    kind = stored.dataType.simpleString()
+    if file_format == "orc":
+        # Spark keeps a time without a zone in ORC as a number.
+        declared, kind = (re.sub(r"timestamp\w*", "bigint", text) for text in (declared, kind))
+    widens = kind in ("tinyint", "smallint", "int") and declared in ("int", "bigint", "double")
+    same = kind.replace("_ntz", "") == declared.replace("_ntz", "")
+    return same or widens or (kind, declared) == ("float", "double")

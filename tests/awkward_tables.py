@@ -172,6 +172,8 @@ _CSV_RECORDS = [
     "8,1,2,render,SUCCESS,2024-02-30T00:00:00,5,0.5,",
     "9,1,2,render,SUCCESS,,12.5,0.5,",
     "10,1,2,render,SUCCESS,,5,NaN,",
+    '11,1,2,render,SUCCESS,,5,0.5,"50%\r"',
+    "," * 21_000,
     " ",
     _CSV_HEADER,
 ]
@@ -195,12 +197,14 @@ _LANDING_FILES = [
     ("runs/a/unix.csv", JANUARY, "\n".join(_CSV_RECORDS).encode()),
     ("runs/a/a b+c%/dos [1].csv", MARCH, "\r\n".join(["", *_CSV_RECORDS, ""]).encode()),
     ("runs/a/header.csv", JANUARY, _CSV_HEADER.encode()),
+    ("runs/a/numbers.csv", JANUARY, b"\r\n1,1,1,,,,1,1,\r\n2,2,2,,,,2,2,\r\n"),
     ("runs/a/empty.csv", JANUARY, b""),
     ("runs/a/a b+c%20/12:30.parquet", JANUARY, _RECORD_FILE),
     ("runs/a/strangers.parquet", JANUARY, parquet_bytes(queue=["bulk"])),
     ("runs/a/cut.parquet", JANUARY, _RECORD_FILE[:-9]),
     ("runs/a/empty.parquet", MARCH, b""),
     ("runs/a/log.txt", JANUARY, "one\r\n\r\n\n \ttwo\u2028\x0c \nsame\nsame".encode()),
+    ("runs/a/marked.txt", JANUARY, "\ufefffirst\nlast\r".encode()),
     ("runs/a/blank.txt", JANUARY, b"\n"),
     ("runs/b/empty.txt", JANUARY, b""),
     ("runs/b/junk.orc", JANUARY, b"ORC, but not really"),
