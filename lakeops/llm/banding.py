@@ -159,7 +159,7 @@ def _seats_of_strays(split: DataFrame, elements_per_task: int) -> DataFrame:
 def _verify(
     seats: DataFrame, vectors: DataFrame, threshold: float, elements_per_task: int
 ) -> DataFrame:
-    """Link the sets of each ``family``, ``part`` and ``guest_part``; only those that ``ask`` search.
+    """Within each ``family``, ``part`` and ``guest_part``, link the sets that ask to the rest.
 
     Small families share a call, since there can be as many of them as there are documents.
     """
@@ -177,7 +177,8 @@ def _verify(
         return pa.table({name: table[name] for name in passed_on} | found)
 
     schema = rows.select(passed_on).schema.add("label", "long").add("reached_hub", "boolean")
-    calls = rows.withColumn("call", F.pmod("meeting", F.lit(n_calls))).groupBy("call")
+    call = F.when(F.col("n_parts") == 1, F.col("meeting") % n_calls).otherwise(F.col("meeting"))
+    calls = rows.withColumn("call", call).groupBy("call")
     return store(calls.applyInArrow(link, schema), "verified")
 
 

@@ -1,4 +1,4 @@
-"""Finding benchmark items in a corpus by greedy string tiling, even if their parts are reordered."""
+"""Finding benchmark items in a corpus by greedy string tiling, even with reordered parts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,9 @@ from lakeops.session import as_struct, parallelism
 _FILTER_BITS_PER_SEED = 512
 _MAX_FILTER_BITS = 1 << 27
 
+# A seed that the benchmark has more often than this belongs to a template.
+_TEMPLATE_USES = 8
+
 _TILING = "struct<n_covered: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 
 
@@ -41,7 +44,7 @@ def flag_contaminated(
     text_col: str = "text",
     **settings,
 ) -> DataFrame:
-    """Add whether each document is ``contaminated``, by the rules and settings of :func:`find_leaks`.
+    """Add whether each document is ``contaminated``, with the settings of :func:`find_leaks`.
 
     Also adds the number of items that it leaks as ``n_items``, and the ``item_id``, ``coverage``
     and ``spans`` of the best covered one; of equally covered items, that is the first. A clean
@@ -74,7 +77,7 @@ def find_leaks(
     text_col: str = "text",
     **settings,
 ) -> DataFrame:
-    """One row per ``doc_id`` and leaked ``item_id``, with its ``coverage`` and the tiles' ``spans``.
+    """Per ``doc_id`` and leaked ``item_id``, the ``coverage`` and the tiles' ``spans``.
 
     Tiles are common runs of at least ``min_match`` words (4), marked longest first and without
     overlap in either text. Coverage is the share of the item's words in tiles, and a leak is a
@@ -150,36 +153,53 @@ def _leaks(
     min_match: int = 4,
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Join on seeds, which are runs of ``min_match`` words, and tile the pairs that can reach far.
-
-    Every word of a tile lies in a shared seed, so the words that shared seeds cover bound the
-    coverage, and no leak is lost before the tiling.
-    """
+    """Join on seeds, which are runs of ``min_match`` words, and tile the promising pairs."""
     items = documents.keyed_texts(benchmark, item_id_col, item_text_col).distinct()
-    items = store(_with_seeds(items, min_match).toDF("item", "item_text", "n_words", "seeds"), "items")
+    items = _with_seeds(items, min_match).toDF("item", "item_text", "n_words", "seeds")
+    items = store(items, "items")
     item_seeds = items.select("item", "n_words", F.posexplode("seeds").alias("start", "seed"))
     suspects = store(_with_seeds(texts, min_match, _bloom_filter(item_seeds)), "suspects")
     doc_seeds = suspects.select("doc", F.explode(F.array_distinct("seeds")).alias("seed"))
 
-    covered = F.transform(F.collect_set("start"), lambda n: F.sequence(n, n + min_match - 1))
-    pairs = (
-        doc_seeds.join(item_seeds, "seed")
-        .groupBy("doc", "item", "n_words")
-        .agg(F.size(F.array_distinct(F.flatten(covered))).alias("reach"))
-        .where(F.col("reach") / F.col("n_words") >= threshold)
-    )
+    pairs = _promising_pairs(doc_seeds, item_seeds, min_match, threshold)
     pairs = pairs.join(documents.one_per_key(suspects.select("doc", "text"), "doc"), "doc")
     pairs = lookup(pairs, items.select("item", "item_text"), "item", "inner")
 
     @F.arrow_udf(_TILING)
     def tile(item_texts: pa.Array, doc_texts: pa.Array) -> pa.Array:
         tilings = [_tiling(i.as_py(), d.as_py(), min_match) for i, d in zip(item_texts, doc_texts)]
-        return pa.array(tilings, pa.struct({"n_covered": pa.int64(), "spans": documents.ARROW_SPANS}))
+        fields = {"n_covered": pa.int64(), "spans": documents.ARROW_SPANS}
+        return pa.array(tilings, pa.struct(fields))
 
     spread = pairs.repartition(parallelism(texts.sparkSession), "doc", "item")
     tiled = documents.with_fields(spread, tile("item_text", "text"))
-    tiled = store(tiled.selectExpr("doc", "item", "n_covered / n_words AS coverage", "spans"), "tiles")
-    return tiled.where(F.col("coverage") >= threshold)
+    tiled = tiled.selectExpr("doc", "item", "n_covered / n_words AS coverage", "spans")
+    return store(tiled, "tiles").where(F.col("coverage") >= threshold)
+
+
+def _promising_pairs(
+    doc_seeds: DataFrame, item_seeds: DataFrame, min_match: int, threshold: float
+) -> DataFrame:
+    """The pairs of ``doc`` and ``item`` whose shared seeds cover enough words for a leak.
+
+    Every word of a tile lies in a shared seed, so no leak is lost here. The seeds of a template
+    would pair each document that has them with every item. Where they cannot make a leak alone,
+    they are therefore left out of the join and taken to be shared.
+    """
+
+    def reaches(starts: Column) -> Column:
+        covered = F.flatten(F.transform(starts, lambda n: F.sequence(n, n + min_match - 1)))
+        return F.size(F.array_distinct(covered)) / F.col("n_words") >= threshold
+
+    in_template = F.col("count") > _TEMPLATE_USES
+    template = F.collect_set(F.when(in_template, F.col("start"))).over(Window.partitionBy("item"))
+    counted = lookup(item_seeds, item_seeds.groupBy("seed").count(), "seed")
+    marked = store(counted.withColumn("assumed", in_template & ~reaches(template)), "seeds")
+    assumed = marked.where("assumed").groupBy("item").agg(F.collect_set("start").alias("assumed"))
+    shared = doc_seeds.join(marked.where("NOT assumed"), "seed").groupBy("doc", "item", "n_words")
+    pairs = lookup(shared.agg(F.collect_set("start").alias("shared")), assumed, "item")
+    starts = F.concat("shared", F.coalesce("assumed", F.array()))
+    return pairs.where(reaches(starts)).select("doc", "item", "n_words")
 
 
 def _tiling(item_text: str, doc_text: str, min_match: int) -> tuple[int, list[documents.Span]]:

@@ -59,7 +59,8 @@ def find_embedding_duplicates(
     clashing column names handled, as :mod:`lakeops.llm.documents` describes.
     """
     vectors = _usable_vectors(rows, id_col, vector_col)
-    copies = vectors.groupBy("content").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+    copies = vectors.groupBy("content").agg(F.min("node"), F.count("*"))
+    copies = copies.toDF("content", "node", "copies")
     nodes = store(copies.join(vectors.select("node", "vector"), "node"), "nodes")
     truth = _links_by_brute_force(nodes, threshold, audit_size)
     for effort in (2**attempt for attempt in range(_ATTEMPTS)):
@@ -157,14 +158,14 @@ def _split_cells(members: DataFrame, per_centroid: float, overlap: int) -> DataF
     sliced = sized.select(*members.columns, F.pmod(F.xxhash64("node"), "n_slices").alias("slice"))
     schema = members.selectExpr("*", "0L AS child", "0D AS score").schema
     together = sliced.groupBy("cell", "slice").cogroup(fitted.groupBy("cell", "slice"))
-    best_first = Window.partitionBy("node").orderBy(F.desc("score"), "cell", "child")
-    ranked = together.applyInArrow(assign, schema).withColumn("rank", F.row_number().over(best_first))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "cell", "child"))
+    ranked = together.applyInArrow(assign, schema).withColumn("rank", rank)
     moved = ranked.where(F.col("rank") <= overlap).withColumn("cell", F.xxhash64("cell", "child"))
     return store(moved.select(members.columns), "cells")
 
 
 def _centroids(unit: np.ndarray, k: int) -> np.ndarray:
-    """Spherical k-means. Centroids that nearly coincide are merged, to keep near copies together."""
+    """Spherical k-means. Close centroids are merged, which keeps near copies together."""
     centroids = unit[np.random.RandomState(0).permutation(len(unit))[:k]]
     for _ in range(_CLUSTERING_PASSES):
         sums = centroids * 1e-6
@@ -203,12 +204,13 @@ def _search(members: DataFrame, graph: DataFrame, threshold: float, beam: int) -
         linked = np.zeros((len(nodes), len(nodes)), bool)
         if len(hosts):
             unit, edges = _unit(rows["vector"]).astype(np.float32), _adjacency(rows.take(hosts))
-            least = threshold - _SEARCH_MARGIN
-            linked[np.ix_(guests, hosts)] = range_search(unit[hosts], edges, unit[guests], least, beam)
+            found = range_search(unit[hosts], edges, unit[guests], threshold - _SEARCH_MARGIN, beam)
+            linked[np.ix_(guests, hosts)] = found
         linked |= linked.T
         np.fill_diagonal(linked, False)
         n_links, labels = _verified(rows, linked, cell, threshold)
-        return pa.table({"node": nodes, "n_links": n_links, "label": nodes[labels]}).filter(n_links > 0)
+        outcome = pa.table({"node": nodes, "n_links": n_links, "label": nodes[labels]})
+        return outcome.filter(n_links > 0)
 
     other = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("other")
     seats = members.join(graph, "node").select("*", other)
@@ -262,8 +264,8 @@ def _links_by_brute_force(nodes: DataFrame, threshold: float, audit_size: int) -
                 queries, rows = of_length(sample.value, length), of_length(block, length)
                 if queries.num_rows:
                     asking = np.asarray(queries["node"])
-                    near = _cosines(_matrix(queries["vector"]), _matrix(rows["vector"])) >= threshold
-                    near &= asking[:, None] != np.asarray(rows["node"])
+                    cosines = _cosines(_matrix(queries["vector"]), _matrix(rows["vector"]))
+                    near = (cosines >= threshold) & (asking[:, None] != np.asarray(rows["node"]))
                     n_true = near @ np.asarray(rows["copies"])
                     yield pa.record_batch({"node": asking, "n_true": n_true}).filter(n_true > 0)
 

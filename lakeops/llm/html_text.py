@@ -12,7 +12,8 @@ import re
 from collections import Counter
 from collections.abc import Collection
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import compress, count
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -88,11 +89,12 @@ class BlockRules(NamedTuple):
 
 
 class Place(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them. Articles and forms are numbered."""
 
     furniture: bool = False
-    article: bool = False
-    heading: bool = False
+    main: bool = False
+    article: int = 0
+    heading: str = ""
     link: bool = False
     form: int = 0
 
@@ -127,13 +129,16 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks in page order, one per line, with references decoded and spaces collapsed."""
     blocks = _without_forms(_BlockReader().read(html))
     labels = [_first_label(block, rules) for block in blocks]
-    if any(block.place.article and label != BAD for block, label in zip(blocks, labels)):
-        kept = [label != BAD and block.place.article for block, label in zip(blocks, labels)]
-        outside = [block for block, label in zip(blocks, labels) if label == GOOD]
-        marked = sum(len(block.text) for block, keep in zip(blocks, kept) if keep)
+    titled = {block.place.article for block in blocks if block.place.heading == "h1"} - {0}
+    for is_marked in (lambda p: p.article in titled, attrgetter("article"), attrgetter("main")):
+        marked = [bool(is_marked(block.place)) for block in blocks]
+        if not titled and any(marked) and (first := marked.index(True)):
+            marked[first - 1] = blocks[first - 1].place.heading == "h1"
+        inside = _good_blocks(list(compress(blocks, marked)), list(compress(labels, marked)), GOOD)
+        rivals = [b.text for b, m, label in zip(blocks, marked, labels) if label == GOOD and not m]
         # A page may mark only its teasers as articles. Then the marks are not to be trusted.
-        if 4 * marked >= sum(len(block.text) for block in outside if not block.place.article):
-            return "\n".join(_article_blocks(blocks, labels))
+        if inside and (titled or 4 * sum(map(len, inside)) >= sum(map(len, rivals))):
+            return "\n".join(inside)
     if GOOD not in labels:
         labels = [GOOD if label == NEAR_GOOD else label for label in labels]
     return "\n".join(_good_blocks(blocks, labels, edge=BAD))
@@ -141,7 +146,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 def _first_label(block: Block, rules: BlockRules) -> str:
     """Inside a marked article, a lack of stop words only leaves a block undecided."""
-    in_article = block.place.article
+    in_article = block.place.article or block.place.main
     if block.link_share > (rules.max_link_share_in_article if in_article else rules.max_link_share):
         return BAD
     if len(block.text) < rules.short_length or block.link_share > rules.max_link_share:
@@ -155,17 +160,8 @@ def _first_label(block: Block, rules: BlockRules) -> str:
     return SHORT if in_article or len(block.text) < rules.long_length else BAD
 
 
-def _article_blocks(blocks: list[Block], labels: list[str]) -> list[str]:
-    """The second pass within each marked article, whose own edges count as good neighbours."""
-    texts = []
-    for in_article, pairs in groupby(zip(blocks, labels), lambda pair: pair[0].place.article):
-        if in_article:
-            texts += _good_blocks(*zip(*pairs), edge=GOOD)
-    return texts
-
-
 def _good_blocks(blocks: list[Block], labels: list[str], edge: str) -> list[str]:
-    """The second pass.
+    """The second pass. The edges of a marked article count as good, and those of a page as bad.
 
     A heading follows the block after it. A nearly good block needs one good neighbour. A short
     one needs two, or one and a nearly good block that shields it from the other; in a marked
@@ -199,7 +195,7 @@ def _nearest(labels: list[str], kinds: tuple[str, ...], edge: str) -> tuple[list
 def _without_forms(blocks: list[Block]) -> list[Block]:
     """Drop the blocks of forms, unless one form is wrapped around the whole page."""
     places = {block.place for block in blocks}
-    has_content = any(place.article or place.heading for place in places)
+    has_content = any(place.main or place.article or place.heading for place in places)
     wrapped = has_content and len({place.form for place in places}) == 1
     return [block for block in blocks if wrapped or not block.place.form]
 
@@ -212,7 +208,7 @@ class _BlockReader(HTMLParser):
         self._open: list[tuple[str, Place]] = [("", Place())]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[tuple[str, Place]] = []
-        self._n_forms = 0
+        self._numbers = count(1)
         self.feed(html)
         self.close()
         self._end_block()
@@ -258,7 +254,9 @@ class _BlockReader(HTMLParser):
     def _place_in(self, tag: str, attrs: dict[str, str]) -> Place:
         outer = self._open[-1][1]
         furniture = tag in _UNSEEN_TAGS or tag in _FURNITURE_TAGS
-        article, header = tag in ("article", "main"), tag == "header"
+        # An article within an article is a comment on it.
+        furniture |= tag == "article" and self._n_open[tag] > 0
+        main, article, header = tag == "main", tag == "article", tag == "header"
         if attrs and tag not in ("html", "body"):
             names = f"{attrs.get('class', '')} {attrs.get('id', '')}".split()
             names = [name for name in names if not _STATE_NAME.match(name)]
@@ -267,14 +265,18 @@ class _BlockReader(HTMLParser):
             furniture |= bool(_HIDING_STYLE.search(attrs.get("style", "")))
             furniture |= attrs.get("role") in _FURNITURE_ROLES
             furniture |= tag not in _HEADINGS and bool(words & _FURNITURE_WORDS)
-            article |= attrs.get("role") in ("article", "main")
+            main |= attrs.get("role") == "main"
+            article |= attrs.get("role") == "article"
             article |= any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names)
             header |= "header" in words and not words & {"article", "entry", "post", "story"}
-        self._n_forms += tag == "form"
+        # A wrapper of the main content is layout, even if it is named after the sidebar.
+        furniture |= outer.furniture and not main
+        furniture |= header and not (outer.article or outer.main)
         return Place(
-            furniture=outer.furniture or furniture or (header and not outer.article),
-            article=outer.article or article,
-            heading=outer.heading or tag in _HEADINGS,
+            furniture=furniture,
+            main=outer.main or main,
+            article=outer.article or (next(self._numbers) if article else 0),
+            heading=tag if tag in _HEADINGS else outer.heading,
             link=outer.link or (tag == "a" and "href" in attrs),
-            form=self._n_forms if tag == "form" else outer.form,
+            form=next(self._numbers) if tag == "form" else outer.form,
         )

@@ -142,7 +142,8 @@ class PieceCodec:
 
     def _encode_chunk(self, texts: list[str]) -> pa.ListArray:
         """Cut the texts into words, and encode each distinct word once."""
-        texts = [(text and self._prefix + text.replace(_SPACE_MARK, " ")).encode() for text in texts]
+        spaced = (text and self._prefix + text.replace(_SPACE_MARK, " ") for text in texts)
+        texts = [text.encode() for text in spaced]
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_starts = offsets_of([len(text) for text in texts])
         is_cut = np.ones(len(data) + 1, bool)

@@ -42,7 +42,8 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of each web page, without the boilerplate around it."""
     extracted = extract_main_text(load(spark, sf_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:

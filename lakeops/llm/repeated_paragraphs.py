@@ -151,5 +151,5 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         "".join(documents.outside(text.as_py(), runs)) if runs else text.as_py()
         for text, runs in zip(texts, removed)
     )
-    fields = [pa.array(left, pa.string(), size=len(texts)), pa.array(removed, documents.ARROW_SPANS)]
+    fields = [pa.array(left, pa.string()), pa.array(removed, documents.ARROW_SPANS)]
     return pa.StructArray.from_arrays(fields, ["text", "removed"])

@@ -3,8 +3,9 @@
 No task can hold the suffix array of a corpus, so the windows are sharded by content. The key of a
 window is its minimizer: the least hash of the shorter strings inside it. Equal windows have equal
 keys, and so do most neighbours, which travel together as one piece of text. A piece whose key
-occurs once in the corpus is never sent, and equal pieces travel as one. The suffix array of a key's
-pieces then brings equal windows side by side, where they are compared byte by byte.
+occurs once in the corpus is never sent, and equal pieces, which are repeats as a whole, travel as
+one. Wherever that leaves a piece undecided, the suffix array of all pieces of its key brings equal
+windows side by side, and they are compared byte by byte.
 """
 
 from __future__ import annotations
@@ -118,9 +119,10 @@ def _repeated_spans(pieces: DataFrame, width: int, gram: int, max_bytes: int) ->
     found = found.union(variants.where("copies > 1").selectExpr("digest", "0", "n_bytes"))
     if True in loads:
         longer_gram = width - (width - gram) // 4
-        finer = with_text("undecided AND is_large").mapInArrow(cut_finer, f"owner binary, {_PIECES}")
+        large = with_text("undecided AND is_large")
+        finer = large.mapInArrow(cut_finer, f"owner binary, {_PIECES}")
         found = found.union(_repeated_spans(finer, width, longer_gram, max_bytes))
-    placed = lookup(pieces.selectExpr("owner", "digest", "start AS shift"), found, "digest", "inner")
+    placed = lookup(pieces.withColumnRenamed("start", "shift"), found, "digest", "inner")
     return placed.selectExpr("owner", "shift + start AS start", "shift + end AS end")
 
 
@@ -222,5 +224,5 @@ def _overlapping_slices(values: np.ndarray) -> Iterator[np.ndarray]:
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     removed = [documents.merged(own) for own in documents.span_lists(spans)]
     kept = (b"".join(documents.outside(text.as_py(), runs)) for text, runs in zip(texts, removed))
-    fields = [pa.array(kept, pa.binary(), size=len(texts)), pa.array(removed, documents.ARROW_SPANS)]
+    fields = [pa.array(kept, pa.binary()), pa.array(removed, documents.ARROW_SPANS)]
     return pa.StructArray.from_arrays(fields, ["kept", "removed"])

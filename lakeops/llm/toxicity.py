@@ -29,7 +29,7 @@ _SENTENCE_ENDS = np.array([ord(mark) for mark in "\n.!?。！？"], np.uint32)
 # up in a long text nor drown an offence.
 _BASE_LOG_ODDS = -10.0
 
-_STEPS_PER_ROUND = 40
+_STEPS_PER_PASS = 40
 _STEP_SIZE = 1.0
 _PENALTY = 0.05
 
@@ -67,13 +67,13 @@ def train_toxicity(
     label_col: str = "toxic",
     examples_per_class: int = 10_000,
     shard_bytes: int = 8 << 20,
-    rounds: int = 3,
+    passes: int = 3,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks with 0 or 1.
 
-    At most ``examples_per_class`` documents of each class are drawn, by a hash of their
-    ids. They are dealt into shards of ``shard_bytes``. In each round every shard improves
-    the common weights by gradient steps, and Spark averages the outcomes.
+    At most ``examples_per_class`` documents of each class are drawn, by a hash of their ids. They
+    are dealt into shards of ``shard_bytes``. In each pass every shard improves the common weights
+    by gradient steps, and Spark averages the outcomes.
 
     Rows with a null id or label teach nothing, and of conflicting labels the toxic one counts.
     Without toxic examples, as with empty tables, the model finds every text harmless.
@@ -95,7 +95,7 @@ def train_toxicity(
     dealt = examples.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)).cast("int"))
     shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
     weights = np.zeros(1 << _FEATURE_BITS, np.float32)
-    for _ in range(rounds):
+    for _ in range(passes):
         common = spark.sparkContext.broadcast(weights)
         improved = shards.applyInArrow(
             lambda shard: _improve(shard, common.value), "feature bigint, weight float"
@@ -129,7 +129,8 @@ class _Bags:
         shifts = self.words.text_starts[owners[offends]]
         starts = self.words.starts[self.word_bounds[:-1][offends]] - shifts
         ends = self.words.ends[self.word_bounds[1:][offends] - 1] - shifts
-        found = pa.StructArray.from_arrays([starts, ends, scores[offends]], ["start", "end", "score"])
+        fields = [starts, ends, scores[offends]]
+        found = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
         offending = pa.ListArray.from_arrays(offsets_of(offends)[self.sentence_bounds], found)
         return pa.StructArray.from_arrays([np.abs(text_scores), offending], ["score", "offending"])
 
@@ -164,7 +165,7 @@ def _improve(shard: pa.Table, common: np.ndarray) -> pa.Table:
 
     weights = common[active].astype(np.float64)
     momentum, energy = np.zeros((2, len(active)))
-    for step in range(1, _STEPS_PER_ROUND + 1):
+    for step in range(1, _STEPS_PER_PASS + 1):
         hazards = _hazards(np.bincount(sentences, weights[columns], len(n_words)))
         totals = np.bincount(text_of_sentence, hazards, len(toxic))
         slopes = np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-12, 50)), 1.0)
@@ -172,7 +173,7 @@ def _improve(shard: pa.Table, common: np.ndarray) -> pa.Table:
         gradient = np.bincount(columns, by_sentence[sentences], len(active)) + _PENALTY
         momentum += 0.3 * (gradient - momentum)
         energy += (gradient**2 - energy) / min(step, 10)
-        step_size = _STEP_SIZE * min(1, 2 * (1 - step / (_STEPS_PER_ROUND + 1)))
+        step_size = _STEP_SIZE * min(1, 2 * (1 - step / (_STEPS_PER_PASS + 1)))
         weights = np.maximum(0, weights - step_size * momentum / (np.sqrt(energy) + 1))
     told = (weights > 0) | (common[active] > 0)
-    return pa.table({"feature": active[told].astype(np.int64), "weight": weights[told].astype("f4")})
+    return pa.table({"feature": active[told], "weight": weights[told].astype(np.float32)})

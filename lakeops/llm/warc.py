@@ -42,7 +42,8 @@ _SCANNED = ", ".join(
     [
         "file string, offset bigint",
         *(f"{name} string" for name in _FIELD_COLUMNS),
-        "payload binary, payload_bytes bigint, payload_digest string, n_bytes bigint, reason string",
+        "payload binary, payload_bytes bigint, payload_digest string",
+        "n_bytes bigint, reason string",
     ]
 )
 

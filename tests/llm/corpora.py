@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeops.session import literal_frame
 
 # Columns that are named like the operators' own, working or final.
-CLASHING = ["doc", "block", "label", "node", "spans", "kept", "removed", "_key_0", "_FOUND_0", "a.b"]
+CLASHING = "doc block label node spans kept removed _key_0 _FOUND_0 a.b".split()
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nü pa ré si to vu xa".split()
 
@@ -52,18 +52,19 @@ def odd_documents() -> list[tuple]:
     ]
 
 
-def with_clashes(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: F.lit("extra") for name in CLASHING})
+def table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """The rows, with the clashing columns added."""
+    return literal_frame(spark, rows, columns).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    return with_clashes(literal_frame(spark, rows, "doc_id bigint, text string"))
+    return table(spark, rows, "doc_id bigint, text string")
 
 
 def in_order(spark: SparkSession, rows: list[tuple]) -> list[tuple]:
     """The distinct rows in the order that the operators promise."""
     distinct = documents(spark, rows).select("doc_id", "text").distinct()
-    return list(map(tuple, distinct.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).collect()))
+    return distinct.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).collect()
 
 
 def assert_passed_on(result: DataFrame, *replaced: str) -> None:

@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeops.llm.decontamination import find_leaks, flag_contaminated, greedy_tiles
-from lakeops.session import literal_frame
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
 from tests.support import assert_rows
@@ -22,6 +21,7 @@ ITEMS = [
     (3, "too few words"),
     (4, None),
     (5, ""),
+    *((n, f"{prose('template', 9)} {prose(n, 11 if n % 2 else 5)}") for n in range(10, 22)),
 ]
 DOCS = [
     (0, f"{prose(0, 50)} {' '.join(ITEM).upper()}. {prose(1, 50)}"),
@@ -32,6 +32,7 @@ DOCS = [
     (5, " ".join(ITEM[::-1])),
     (6, f"{ITEMS[1][1]} {ITEMS[4][1]}"),
     (7, "too few words"),
+    (8, f"{prose('template', 9)}, and apart from it: {prose(11, 4)}"),
     *corpora.odd_documents(),
 ]
 
@@ -59,7 +60,7 @@ def test_tiles_are_those_of_the_plain_greedy_rule(item, doc, min_match):
 
 
 def benchmark(spark, rows):
-    return corpora.with_clashes(literal_frame(spark, rows, "item_id bigint, text string"))
+    return corpora.table(spark, rows, "item_id bigint, text string")
 
 
 def test_leaks_are_those_of_tiling_every_pair(spark):
@@ -79,7 +80,7 @@ def test_flags_reordered_passages_and_tells_where_they_are(spark):
     rows = flagged.collect()
     found = {row.doc_id: row for row in rows if row.contaminated}
     assert len(rows) == len(set(DOCS))
-    assert sorted(found) == [0, 1, 2, 4, 6]
+    assert sorted(found) == [0, 1, 2, 4, 6, 8]
     assert [DOCS[0][1][start:end] for start, end in found[0].spans] == [" ".join(ITEM).upper()]
     assert (found[1].coverage, len(found[1].spans)) == (1.0, 8)
     assert (found[6].n_items, found[6].item_id) == (3, 1)

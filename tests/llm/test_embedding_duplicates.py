@@ -10,7 +10,6 @@ import pytest
 from lakeops.llm import embedding_duplicates
 from lakeops.llm.embedding_duplicates import find_embedding_duplicates
 from lakeops.llm.proximity_graph import build_graph, greedy_search, medoid
-from lakeops.session import literal_frame
 from tests.llm import corpora
 from tests.support import assert_rows
 
@@ -28,7 +27,7 @@ def at_cosine(rng, vectors: np.ndarray, cosines: np.ndarray) -> np.ndarray:
 
 
 def embeddings(spark, rows):
-    return corpora.with_clashes(literal_frame(spark, rows, "vec_id bigint, embedding array<double>"))
+    return corpora.table(spark, rows, "vec_id bigint, embedding array<double>")
 
 
 def test_search_finds_the_nearest_vector():

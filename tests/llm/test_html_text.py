@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeops.llm.html_text import extract_main_text, main_text
-from lakeops.session import literal_frame
 from tests.llm import corpora
 from tests.support import assert_rows
 
@@ -72,6 +71,10 @@ def test_a_marked_article_is_kept_whole_and_alone():
 def test_misleading_markup():
     assert main_text(f"<form><h1>Title</h1>{paragraphs(LONG)}</form>") == f"Title\n{LONG}"
     assert main_text(f"{paragraphs(LONG)}{MENU}<article>Teaser</article>") == LONG
+    assert main_text("<div class=sidebar-left><main>Text</main>Side</div>") == "Text"
+    assert main_text("<h1>Title</h1><div class=entry-content>Text</div>") == "Title\nText"
+    story = f"<article><h1>Title</h1>Text<article>{LONG}</article></article>"
+    assert main_text(f"<main>{story}<article>{LONG}</article>{LONG}</main>") == "Title\nText"
 
 
 @settings(deadline=None, max_examples=300)
@@ -83,7 +86,7 @@ def test_broken_markup_never_raises(html):
 def test_frames_with_odd_rows(spark):
     many = "<div>" * 5000 + paragraphs(*[LONG] * 5000)
     rows = [(1, None), (2, ""), (None, paragraphs(LONG)), (None, paragraphs(LONG)), (3, many)]
-    pages = corpora.with_clashes(literal_frame(spark, rows, "page_id bigint, html string"))
+    pages = corpora.table(spark, rows, "page_id bigint, html string")
     extracted = extract_main_text(pages.withColumn("text", F.lit(7)))
     expected = [(1, ""), (2, ""), (None, LONG), (None, LONG), (3, "\n".join([LONG] * 5000))]
     assert_rows(extracted.select("page_id", "text"), expected)

@@ -28,7 +28,8 @@ def corpus() -> list[tuple]:
         *(f"{boilerplate} {prose(('own', n), 11)}" for n in range(40)),
         *[prose("copied", 60)] * 10,
         prose("copied", 60).upper().replace(" ", ",\n"),
-        *["two words", "Two words!", "two other words", "???", "???", "!!!", "la " * 50, "la " * 55],
+        *["two words", "Two words!", "two other words", "???", "???", "!!!"],
+        *["la " * 50, "la " * 55],
     ]
     return [*enumerate(texts), (None, prose("copied", 60)), *corpora.odd_documents()]
 
@@ -41,13 +42,15 @@ def classes_by_all_pairs(docs: list[tuple]) -> list[tuple]:
     totals = [sum(own.values()) for own in weights]
 
     def similar(a, b):
-        common = sum(min(weights[a][s], weights[b][s]) for s in weights[a].keys() & weights[b].keys())
+        shared = weights[a].keys() & weights[b].keys()
+        common = sum(min(weights[a][s], weights[b][s]) for s in shared)
         return common / (totals[a] + totals[b] - common) >= 0.8
 
     links = [pair for pair in combinations(range(len(docs)), 2) if similar(*pair)]
     labels = corpora.first_reachable(len(docs), links)
     return [
-        (*docs[n], docs[label][0], labels.count(label), n == label) for n, label in enumerate(labels)
+        (*docs[n], docs[label][0], labels.count(label), n == label)
+        for n, label in enumerate(labels)
     ]
 
 

@@ -48,7 +48,8 @@ def test_every_piece_and_very_long_words_with_a_tiny_memo(codec, monkeypatch):
 
 
 def test_frames_with_odd_rows(spark):
-    tokenizer, docs = PieceTokenizer(spark, MODEL), corpora.documents(spark, corpora.odd_documents())
+    tokenizer = PieceTokenizer(spark, MODEL)
+    docs = corpora.documents(spark, corpora.odd_documents())
     for coded in (tokenizer.decode(tokenizer.encode(docs)), tokenizer.round_trip(docs)):
         corpora.assert_passed_on(coded)
         rows = coded.collect()

@@ -22,8 +22,8 @@ from tests.llm.test_toxicity import document
 from tests.support import assert_rows, data_folder
 
 
-def sha256(data: bytes) -> str:
-    return hashlib.sha256(data).hexdigest()
+def sha256(data: bytes | str) -> str:
+    return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
 
 
 def sample(spark, table: str, *columns: str) -> list[tuple]:
@@ -49,7 +49,7 @@ def test_archived_pages_keep_their_payloads(spark):
 def test_token_digests_are_those_of_the_library(spark):
     coded = [(n, LIBRARY.encode(text)) for n, text in sample(spark, "documents", "doc_id", "text")]
     expected = [
-        (n, len(ids), sha256(",".join(map(str, ids)).encode()), sha256(LIBRARY.decode(ids).encode()))
+        (n, len(ids), sha256(",".join(map(str, ids))), sha256(LIBRARY.decode(ids)))
         for n, ids in coded
     ]
     assert_rows(queries.token_digests(spark, data_folder("sf0.001")), expected)
@@ -63,8 +63,8 @@ def test_substring_removals_are_those_of_brute_force(spark):
 
 def test_toxicity_is_accurate_on_held_out_labels(spark):
     folder = data_folder("sf0.01")
-    rows = queries.toxicity_scores(spark, folder).join(queries.load(spark, folder, "labels"), "doc_id")
-    rows = rows.collect()
+    labels = queries.load(spark, folder, "labels")
+    rows = queries.toxicity_scores(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     right = [row.predicted == row.toxic for row in rows if row.held_out]
     assert sum(right) / len(right) >= 0.95
@@ -99,7 +99,8 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, planted):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = store(stage(spark, docs, planted), name)
         assert kept.dtypes == docs.dtypes
-        dropped.append({n for (n,) in docs.select("doc_id").subtract(kept.select("doc_id")).collect()})
+        gone = docs.select("doc_id").subtract(kept.select("doc_id"))
+        dropped.append({row.doc_id for row in gone.collect()})
         docs = kept
     assert dropped == [set(range(0, 200, 4)), {203}, {204, 9001}, {205}]
     coded = corpus_pipeline.STAGES[-1][1](spark, docs, planted)

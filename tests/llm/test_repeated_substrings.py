@@ -45,7 +45,8 @@ def corpus(width: int) -> list[tuple]:
         *(edited(passage * 2, n, 2) for n in range(5)),
         *(f"{mark}{text}{mark}" for mark in "<>" for text in (exact, short)),
         *[split, "x" + split[: width // 2], split[width // 2 :] + "y"],
-        *["a" * width, "b" * (width + 1), "c" * 9 * width, "äöü" * width, "de" * (width // 2) + "d"],
+        *["a" * width, "b" * (width + 1), "c" * 9 * width, "äöü" * width],
+        "de" * (width // 2) + "d",
         *("".join(rng.choices("ab", [9, 1], k=300)) for _ in range(6)),
         f"é{passage[::-1]}é and è{passage[::-1]}è",
     ]

@@ -8,7 +8,6 @@ import random
 import pytest
 
 from lakeops.llm.toxicity import train_toxicity
-from lakeops.session import literal_frame
 from tests.llm import corpora
 
 INSULTS = ["zorglub", "quenchwit", "wrothling"]
@@ -24,7 +23,7 @@ def document(doc_id: int) -> tuple[str, list[str]]:
 
 
 def labels(spark, rows):
-    return corpora.with_clashes(literal_frame(spark, rows, "doc_id bigint, toxic int"))
+    return corpora.table(spark, rows, "doc_id bigint, toxic int")
 
 
 @pytest.fixture(scope="module")
