@@ -19,8 +19,9 @@ from lakeops.llm.toxicity import train_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from ``labels``, and drop the documents that score 0.5 or more. Empty ones stay."""
-    model = train_toxicity(docs, load(spark, sf_dir, "labels").where(~is_held_out()))
+    """Learn from the labelled documents, and drop what scores 0.5 or more. Empty texts stay."""
+    labels = load(spark, sf_dir, "labels").where(~is_held_out())
+    model = train_toxicity(load(spark, sf_dir, "documents"), labels)
     return model.score(_wrapped(docs)).where("score < 0.5").select("row.*")
 
 
