@@ -2,73 +2,80 @@
 
 Both models see only what is known before an attempt starts: ``step``, ``worker``,
 ``input_bytes`` and ``attempt``. Attempts with like inputs are first averaged into one weighted
-example, so the history is read once however often the fit iterates. The models are linear, so a
-prediction is a plain column expression that also works in a stream.
+example, so the history is read once however often the fit iterates. Every step, worker and attempt
+number gets an effect of its own. The effects are a table that a prediction joins, also in a stream.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
-
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeops.operators.batches import number_rows
 from lakeops.operators.joins import lookup
 from lakeops.scratch import materialize
+from lakeops.session import as_frame
 
 _CATEGORICAL = ("step", "worker", "attempt")
 
-# The most frequent steps, workers and attempt numbers get a weight of their own. An attempt with
-# a rarer or unseen one is predicted from its other inputs.
-MAX_CATEGORIES = 2000
+# The working columns for an attempt's categories: those above, and whether its size is known.
+_CATEGORY_COLUMNS = [f"_{name}" for name in (*_CATEGORICAL, "size")]
 
-_RIDGE = 1e-4
+_FIT = {"weightCol": "weight", "regParam": 1e-4, "tol": 1e-5}
 
 # Input sizes whose logarithms round alike to this step are like inputs.
 _LOG_BYTES_STEP = 0.25
 
-# Risks that agree in so many decimals count as tied when their ranking is judged.
-_RISK_DECIMALS = 4
-
 # Predicted durations stay between one millisecond and about a century.
 _MAX_LOG_MS = 29.0
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a weight for the logarithm of the input size, and one for each category."""
+    """An intercept, a weight for the logarithm of the input size, and an effect per category."""
 
     intercept: float
-    size_weight: float = 0.0
-    category_weights: dict[str, float] = field(default_factory=dict)
+    size_weight: float
+    effects: DataFrame
+    response: Callable[[Column], Column]
 
-    def score(self) -> Column:
-        """The weighted sum for an attempt; never null."""
-        total = F.lit(self.intercept) + _log_bytes() * self.size_weight
-        if self.category_weights:
-            names, weights = zip(*self.category_weights.items())
-            weight_of = F.map_from_arrays(F.lit(list(names)), F.lit(list(weights)))
-            total += sum(F.coalesce(weight_of[name], F.lit(0.0)) for name in _categories())
-        return total
+    def predict(self, attempts: DataFrame, column: str) -> DataFrame:
+        """Add the prediction, which is never null. An unseen category has no effect."""
+        effects = sum(F.coalesce(name, F.lit(0.0)) for name in _CATEGORY_COLUMNS)
+        score = _log_bytes() * self.size_weight + effects + self.intercept
+        joined = _translated(attempts.withColumns(_categories()), self.effects)
+        return joined.withColumn(column, self.response(score)).drop(*_CATEGORY_COLUMNS)
 
 
-def learn_duration(history: DataFrame) -> Column:
-    """An expression for an attempt's milliseconds, from rows whose ``duration_ms`` is above 0.
+def learn_duration(history: DataFrame) -> LinearModel:
+    """A model of an attempt's milliseconds, from rows whose ``duration_ms`` is above 0.
 
     The logarithm is fitted, since a slow worker or a large input multiplies the duration.
     """
-    measured = history.where(F.col("duration_ms") > 0)
-    model = _fit(measured, F.log("duration_ms"), "gaussian")
-    return F.exp(F.least(F.greatest(model.score(), F.lit(0.0)), F.lit(_MAX_LOG_MS)))
+    return _fit(
+        _averaged(history.where(F.col("duration_ms") > 0), F.log("duration_ms")),
+        LinearRegression(solver="l-bfgs", **_FIT),
+        lambda score: F.exp(F.least(F.greatest(score, F.lit(0.0)), F.lit(_MAX_LOG_MS))),
+    )
 
 
-def learn_risk(history: DataFrame) -> Column:
-    """An expression for the probability that an attempt fails, from rows that have ``failed``."""
-    model = _fit(history, F.col("failed"), "binomial")
-    return 1 / (1 + F.exp(-model.score()))
+def learn_risk(history: DataFrame) -> LinearModel:
+    """A model of the probability that an attempt fails, from rows that have ``failed``."""
+    return _fit(
+        _averaged(history, F.col("failed"), "failed"),
+        LogisticRegression(family="binomial", standardization=False, **_FIT),
+        lambda score: 1 / (1 + F.exp(-score)),
+    )
 
 
 def duration_errors(predicted: DataFrame, history: DataFrame) -> DataFrame:
@@ -101,57 +108,72 @@ def duration_errors(predicted: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame) -> float:
-    """The share of failure-success pairs in which the failure has the higher ``risk``."""
-    failed = F.col("failed")
-    levels = scored.groupBy(F.round("risk", _RISK_DECIMALS)).agg(
-        F.count_if(failed), F.count_if(~failed)
-    )
-    wins = failures = successes = 0
-    for _, n_failed, n_succeeded in sorted(levels.collect()):
-        wins += n_failed * (successes + n_succeeded / 2)
-        failures, successes = failures + n_failed, successes + n_succeeded
-    return wins / (failures * successes) if failures and successes else math.nan
-
-
-def _fit(history: DataFrame, label: Column, family: str) -> LinearModel:
-    examples = materialize(_averaged(history, label), "examples")
-    most_frequent = (
-        examples.select(F.explode("categories").alias("category"), "weight")
-        .groupBy("category")
-        .agg(F.sum("weight").alias("uses"))
-        .orderBy(F.desc("uses"), "category")
-    )
-    vocabulary = [row.category for row in most_frequent.take(MAX_CATEGORIES)]
-    if not vocabulary:
-        return LinearModel(0.0)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "categories", "one_hot")
-    assembler = VectorAssembler(inputCols=["log_bytes", "one_hot"], outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2
-    )
-    fitted = regression.fit(assembler.transform(encoder.transform(examples)))
-    size_weight, *weights = fitted.coefficients.toArray().tolist()
-    return LinearModel(fitted.intercept, size_weight, dict(zip(vocabulary, weights)))
-
+    """The share of failure-success pairs in which the failure has the higher ``risk``.
 
-def _averaged(history: DataFrame, label: Column) -> DataFrame:
-    size_class = F.when(F.col("input_bytes") > 0, F.rint(_log_bytes() / _LOG_BYTES_STEP))
+    It follows from the failures' mean rank among all exact risks, and ties count half.
+    """
+    ordered = scored.select("risk", "failed").orderBy("risk", F.monotonically_increasing_id())
+    levels = number_rows(ordered).groupBy("risk")
+    levels = levels.agg(F.avg("row_no"), F.count_if("failed"), F.count_if(~F.col("failed")))
+    totals = levels.toDF("risk", "rank", "failures", "successes")
+    ranks, failures, successes = totals.selectExpr(
+        "sum(rank * failures)", "sum(failures)", "sum(successes)"
+    ).first()
+    if not failures or not successes:
+        return math.nan
+    return (ranks - failures * (failures - 1) / 2) / (failures * successes)
+
+
+def _fit(
+    examples: DataFrame, regression: Estimator, response: Callable[[Column], Column]
+) -> LinearModel:
+    examples = materialize(examples, "examples")
+    names = examples.select(F.explode(F.array(*_CATEGORY_COLUMNS)).alias("category")).distinct()
+    if examples.isEmpty():
+        return LinearModel(0.0, 0.0, names.withColumn("effect", F.lit(0.0)), response)
+    slots = materialize(number_rows(names.orderBy("category"), "slot"), "categories")
+    numbered = _translated(examples, slots)
+
+    one_hot = [f"{name}_one_hot" for name in _CATEGORY_COLUMNS]
+    encoder = OneHotEncoder(inputCols=_CATEGORY_COLUMNS, outputCols=one_hot, dropLast=False)
+    encoder = encoder.fit(numbered)
+    assembler = VectorAssembler(inputCols=["log_bytes", *one_hot], outputCol="features")
+    fitted = regression.fit(assembler.transform(encoder.transform(numbered)))
+
+    weights = fitted.coefficients.toArray()
+    by_slot = np.bincount(np.concatenate(list(map(np.arange, encoder.categorySizes))), weights[1:])
+    table = pa.table({"slot": np.arange(len(by_slot)), "effect": by_slot})
+    effects = slots.join(as_frame(examples.sparkSession, table), "slot").drop("slot")
+    effects = materialize(effects, "effects")
+    return LinearModel(fitted.intercept, float(weights[0]), effects, response)
+
+
+def _averaged(history: DataFrame, label: Column, *kept_apart: str) -> DataFrame:
+    size_class = F.rint(_log_bytes() / _LOG_BYTES_STEP).alias("size_class")
     return (
-        history.groupBy(*_CATEGORICAL, size_class)
+        history.withColumns(_categories())
+        .groupBy(*_CATEGORY_COLUMNS, size_class, *kept_apart)
         .agg(
             F.count("*").alias("weight"),
-            F.max("input_bytes").alias("input_bytes"),
             F.avg(_log_bytes()).alias("log_bytes"),
             F.avg(label.cast("double")).alias("label"),
         )
-        .select(F.array(*_categories()).alias("categories"), "log_bytes", "label", "weight")
     )
 
 
+def _translated(rows: DataFrame, by_category: DataFrame) -> DataFrame:
+    """Replace each category by its value in a table of two columns, or by null."""
+    for name in _CATEGORY_COLUMNS:
+        named = rows.withColumnRenamed(name, "_category")
+        rows = lookup(named, by_category.toDF("_category", name), "_category").drop("_category")
+    return rows
+
+
 def _log_bytes() -> Column:
     return F.when(F.col("input_bytes") > 0, F.log("input_bytes")).otherwise(0.0)
 
 
-def _categories() -> list[Column]:
+def _categories() -> dict[str, Column]:
     named = [F.concat_ws("=", F.lit(name), name) for name in _CATEGORICAL]
-    return [*named, F.when(F.col("input_bytes") > 0, "size known").otherwise("size unknown")]
+    size = F.when(F.col("input_bytes") > 0, "size known").otherwise("size unknown")
+    return dict(zip(_CATEGORY_COLUMNS, [*named, size]))

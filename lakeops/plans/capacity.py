@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,9 @@ from lakeops.operators.task_models import (
     ranking_quality,
 )
 from lakeops.scratch import materialize
+from lakeops.session import literal_frame
 from lakeops.sources.datasets import load, requests_for
-
-log = logging.getLogger(__name__)
+from lakeops.sources.lakehouse import Lakehouse
 
 
 def working_set(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,22 +42,27 @@ def duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_quantiles(measured, "step", "duration_ms", quantiles, rank_error=0.0002)
 
 
-def forecast_durations(spark: SparkSession, sf_dir: str, since: str = "2024-03-01") -> DataFrame:
+def forecast_durations(
+    spark: SparkSession, sf_dir: str, lake: Lakehouse | None = None, since: str = "2024-03-01"
+) -> DataFrame:
     """Predict the duration of the attempts reported since a date from those before it.
 
-    The model's error on these attempts is logged beside that of each step's median.
+    The table ``duration_forecast_quality`` gets the error on these attempts, beside that of
+    predicting each step's median.
     """
     earlier, later = _split(load(spark, sf_dir, "task_results"), "duration_ms", since)
-    predicted = materialize(later.withColumn("predicted_ms", learn_duration(earlier)), "durations")
-    errors = duration_errors(predicted, earlier).first()
-    log.info("duration error: model %s, baseline %s", errors.model_error, errors.baseline_error)
+    predicted = materialize(learn_duration(earlier).predict(later, "predicted_ms"), "durations")
+    report = duration_errors(predicted, earlier)
+    (lake or Lakehouse.sandbox(spark)).write_table(report, "duration_forecast_quality")
     return predicted.select("task_id", "attempt", "duration_ms", "predicted_ms")
 
 
-def forecast_failures(spark: SparkSession, sf_dir: str, since: str = "2024-03-01") -> DataFrame:
+def forecast_failures(
+    spark: SparkSession, sf_dir: str, lake: Lakehouse | None = None, since: str = "2024-03-01"
+) -> DataFrame:
     """Score the risk of failure of the attempts reported since a date from those before it.
 
-    How well the risk ranks these attempts is logged.
+    The table ``failure_forecast_quality`` gets the ``area_under_roc`` on these attempts.
     """
     decided = (
         load(spark, sf_dir, "task_results")
@@ -67,8 +70,9 @@ def forecast_failures(spark: SparkSession, sf_dir: str, since: str = "2024-03-01
         .withColumn("failed", F.col("status") == "FAILURE")
     )
     earlier, later = _split(decided, "failed", since)
-    scored = materialize(later.withColumn("risk", learn_risk(earlier)), "risks")
-    log.info("failure ranking: area under the ROC curve %.3f", ranking_quality(scored))
+    scored = materialize(learn_risk(earlier).predict(later, "risk"), "risks")
+    report = literal_frame(spark, [(ranking_quality(scored),)], "area_under_roc double")
+    (lake or Lakehouse.sandbox(spark)).write_table(report, "failure_forecast_quality")
     return scored.select("task_id", "attempt", "failed", "risk")
 
 

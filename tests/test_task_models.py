@@ -12,6 +12,11 @@ from lakeops.session import literal_frame
 ATTEMPTS = "step string, worker string, attempt int, input_bytes bigint, duration_ms bigint"
 
 
+def assert_learned(history):
+    for row in learn_duration(history).predict(history, "predicted").collect():
+        assert row.predicted == pytest.approx(row.duration_ms, rel=0.01)
+
+
 def test_a_duration_that_is_a_product_of_its_causes_is_learned(spark):
     rows = [
         (step, worker, 1, size, size * cost * slowness)
@@ -19,9 +24,12 @@ def test_a_duration_that_is_a_product_of_its_causes_is_learned(spark):
         for worker, slowness in {"gpu": 1, "cpu": 4}.items()
         for size in (10, 11, 300, 50_000)
     ]
-    history = literal_frame(spark, rows, ATTEMPTS)
-    for actual, predicted in history.select("duration_ms", learn_duration(history)).collect():
-        assert predicted == pytest.approx(actual, rel=0.01)
+    assert_learned(literal_frame(spark, rows, ATTEMPTS))
+
+
+def test_thousands_of_workers_each_keep_their_effect(spark):
+    rows = [("render", f"worker {n}", 1, 10, 1000 * (1 + n % 7)) for n in range(5000)]
+    assert_learned(literal_frame(spark, rows, ATTEMPTS))
 
 
 def test_the_baseline_is_the_median_of_the_step_or_of_all_steps(spark):
@@ -39,3 +47,8 @@ def test_ranking_quality_counts_ties_as_half(spark):
     scored = literal_frame(spark, rows, "risk double, failed boolean")
     assert ranking_quality(scored) == 3.5 / 4
     assert math.isnan(ranking_quality(scored.where("failed")))
+
+
+def test_ranking_quality_tells_the_closest_risks_apart(spark):
+    rows = [(0.5, False), (math.nextafter(0.5, 1), True)]
+    assert ranking_quality(literal_frame(spark, rows, "risk double, failed boolean")) == 1
