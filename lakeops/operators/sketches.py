@@ -16,6 +16,9 @@ _LOG_REGISTERS = 16
 # A frequent-items sketch of m counters is off by at most 3.5 / m of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# The sketches of the reading tasks are merged in this many groups before they all meet.
+_MERGING_TASKS = 1024
+
 
 def trailing_distinct(rows: DataFrame, date: str, value: str, days: int) -> DataFrame:
     """Per date: ``n_rows``, ``distinct_day``, and ``distinct_window`` over the last ``days`` days.
@@ -65,12 +68,18 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, error: float
     """
     if not 0 < error < min_share:
         raise ValueError("the error must be above 0 and below the share")
-    most_that_qualify = math.ceil(1 / (min_share - error))
-    counters = max(math.ceil(_FREQUENT_ITEMS_ERROR / error), most_that_qualify)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(most_that_qualify), F.lit(counters))
+    n_listed = math.ceil(1 / (min_share - error))
+    counters = max(math.ceil(_FREQUENT_ITEMS_ERROR / error), n_listed)
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(counters))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {n_listed})")
     return (
         rows.where(F.col(column).isNotNull())
-        .agg(F.count("*").alias("total"), top.alias("top"))
+        .select(column, (F.spark_partition_id() % _MERGING_TASKS).alias("_group"))
+        .groupBy("_group")
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+        # Spark cannot combine no sketches at all. With a constant key, no rows give no group.
+        .groupBy(F.lit(True))
+        .agg(F.sum("n_rows").alias("total"), top.alias("top"))
         .select("total", F.inline("top"))
         .where(F.col("count") >= F.col("total") * min_share)
         .select(F.col("item").alias(column), F.col("count").alias("estimate"))

@@ -5,64 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeops.operators.lineage import trace_roots
-from lakeops.scratch import materialize
 from lakeops.sources.datasets import load, sandbox_with
 
-_HISTORY_PER_SLICE = """
+_HISTORY = """
 WITH attempts AS (
-    SELECT DISTINCT asset_id, finished_at, task_id, attempt, status, coalesce(duration_ms, 0) AS ms
+    SELECT asset_id, finished_at, task_id, attempt, status, coalesce(duration_ms, 0) AS ms
     FROM task_results
     WHERE asset_id IS NOT NULL AND finished_at IS NOT NULL
 ),
-ranged AS (
-    SELECT /*+ REPARTITION_BY_RANGE(asset_id, finished_at, task_id, attempt) */ * FROM attempts
-)
-SELECT task_id, attempt, asset_id, slice, status, finished_at,
-       row_number() OVER piece AS seq_no,
-       lag(status) OVER piece AS previous_status,
-       lag(finished_at) OVER piece AS previous_time,
-       sum(ms) OVER piece AS running_ms,
-       lead(slice) OVER piece IS NULL AS ends_piece
-FROM (SELECT *, spark_partition_id() AS slice FROM ranged)
-WINDOW piece AS (PARTITION BY asset_id, slice ORDER BY finished_at, task_id, attempt)
-"""
-
-_HISTORY_ACROSS_SLICES = """
-WITH carried AS (
-    SELECT * FROM (
-        SELECT asset_id, slice,
-               (sum(seq_no) OVER so_far) - seq_no AS rows_before,
-               (sum(running_ms) OVER so_far) - running_ms AS ms_before,
-               lag(status) OVER so_far AS status_before,
-               lag(finished_at) OVER so_far AS time_before
-        FROM {pieces}
-        WHERE ends_piece
-        WINDOW so_far AS (PARTITION BY asset_id ORDER BY slice)
-    )
-    WHERE rows_before > 0
+hot AS (
+    SELECT asset_id, true AS is_hot
+    FROM task_results
+    GROUP BY asset_id
+    HAVING count(*) * 1000 > (SELECT count(*) FROM task_results)
+),
+sliced AS (
+    SELECT /*+ BROADCAST(hot), REPARTITION(asset_id, slice) */
+           attempts.*,
+           if(is_hot, (finished_at - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL '10' MINUTE, -1)
+               AS slice
+    FROM attempts LEFT JOIN hot ON attempts.asset_id = hot.asset_id
+),
+pieces AS (
+    SELECT *,
+           row_number() OVER piece AS seq_no,
+           lag(status) OVER piece AS previous_status,
+           lag(finished_at) OVER piece AS previous_time,
+           sum(ms) OVER piece AS running_ms
+    FROM (SELECT DISTINCT * FROM sliced)
+    WINDOW piece AS (PARTITION BY asset_id, slice ORDER BY finished_at, task_id, attempt)
+),
+totals AS (
+    SELECT asset_id, slice, count(*) AS n_rows, sum(ms) AS ms,
+           max(struct(finished_at, task_id, attempt, status)) AS final
+    FROM (SELECT DISTINCT * FROM sliced WHERE slice >= 0)
+    GROUP BY asset_id, slice
+),
+carried AS (
+    SELECT asset_id, slice,
+           (sum(n_rows) OVER so_far) - n_rows AS rows_before,
+           (sum(ms) OVER so_far) - ms AS ms_before,
+           lag(final) OVER so_far AS before
+    FROM totals
+    WINDOW so_far AS (PARTITION BY asset_id ORDER BY slice)
 )
-SELECT /*+ BROADCAST(carried) */
-       task_id, attempt, asset_id,
+SELECT task_id, attempt, asset_id,
        coalesce(rows_before, 0) + seq_no AS seq_no,
-       if(seq_no = 1, status_before, previous_status) AS previous_status,
-       (finished_at - coalesce(previous_time, time_before)) DIV INTERVAL '0.000001' SECOND
+       if(seq_no = 1, before.status, previous_status) AS previous_status,
+       (finished_at - coalesce(previous_time, before.finished_at)) DIV INTERVAL '0.000001' SECOND
            AS gap_us,
        coalesce(ms_before, 0) + running_ms AS running_ms
-FROM {pieces} LEFT JOIN carried USING (asset_id, slice)
+FROM pieces LEFT JOIN carried USING (asset_id, slice)
 """
 
 
 def attempt_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each attempt's place in its asset's history, with the previous status and a running total.
 
-    A window per asset would give all attempts of the busiest asset to one task. So the attempts
-    are first cut into consecutive slices of even size, the windows run per asset and slice, and a
-    piece that continues an asset adds what its earlier pieces came to. Only the first asset of a
-    slice can be continued, so the broadcast has at most one row per slice.
+    A window per asset would give all attempts of the busiest asset to one task. So an asset with
+    over a thousandth of the rows is cut into slices of time, and each slice adds what the earlier
+    ones came to. There are fewer than a thousand such assets to broadcast. One shuffle serves both
+    the removal of repeats and the windows; only the rows of hot assets are shuffled once more.
     """
-    lake = sandbox_with(spark, sf_dir, "task_results")
-    pieces = materialize(lake.sql(_HISTORY_PER_SLICE), "history")
-    return lake.sql(_HISTORY_ACROSS_SLICES, pieces=pieces)
+    return sandbox_with(spark, sf_dir, "task_results").sql(_HISTORY)
 
 
 ATTEMPT_HISTORY_SQL = """

@@ -27,7 +27,15 @@ from lakeops.plans import (
 )
 from tests.awkward_tables import MARCH, result, write_tables
 from tests.brute_force import csv_rows, good_csv_records, table_rows
-from tests.support import assert_matches_sql, assert_rows, data_folder, duck, rows_of, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_folder,
+    duck,
+    executed_plan,
+    rows_of,
+    settings,
+)
 
 JOBS_WITH_SQL = [
     asset_history.asset_lineage,
@@ -87,7 +95,19 @@ def test_history_is_carried_across_the_slices_of_a_hot_asset(spark, tables):
     }
     with settings(spark, many_slices):
         history = asset_history.attempt_history(spark, tables)
-    assert_matches_sql(history, asset_history.ATTEMPT_HISTORY_SQL, tables)
+        assert_matches_sql(history, asset_history.ATTEMPT_HISTORY_SQL, tables)
+
+
+def test_history_shuffles_all_attempts_once_and_stores_nothing(spark):
+    plan = executed_plan(asset_history.attempt_history(spark, data_folder("sf0.01")))
+    own_rows = plan[: plan.index("FileScan")]
+    assert (own_rows.count("Exchange"), own_rows.count("Window ")) == (1, 1)
+    assert plan.count("FileScan") == plan.count("task_results.parquet")
+
+
+def test_sketches_of_hot_keys_are_merged_in_two_levels(spark):
+    plan = executed_plan(capacity.hot_keys(spark, data_folder("sf0.01")))
+    assert plan.count("Exchange") == 2
 
 
 def reads_of(tables):
@@ -111,7 +131,7 @@ def test_cleaned_column_names(spark, tables):
     assert_rows(table_names.cleaned_column_names(spark, tables), expected)
 
 
-def test_fresh_counts_come_from_the_bucket_only(spark, tables):
+def test_fresh_counts_come_from_the_bucket_only(spark, tables, lake):
     flagged = {read["object_key"] for read in reads_of(tables) if read["update_cache"]}
     expected = [
         (key, *record)
@@ -119,7 +139,13 @@ def test_fresh_counts_come_from_the_bucket_only(spark, tables):
         if key in flagged
         for record in good_csv_records(body, object_contents.COUNTS_SCHEMA)
     ]
-    assert_rows(object_contents.load_fresh_counts(spark, tables), expected)
+    assert_rows(object_contents.load_fresh_counts(spark, tables, lake), expected)
+    problems = lake.read_table("counts_problems")
+    missing = {key for key in flagged if key.endswith(".csv")} - set(csv_objects(tables))
+    assert_rows(problems.where("reason = 'missing'").select("object_key"), zip(missing))
+    bodies = (body for key, body in csv_objects(tables).items() if key in flagged)
+    n_records = sum(len(list(filter(None, csv_rows(body)))[1:]) for body in bodies)
+    assert problems.where("raw_line IS NOT NULL").count() == n_records - len(expected)
 
 
 def test_working_set_is_within_two_percent(spark, tables):
@@ -175,9 +201,9 @@ def test_every_later_attempt_gets_a_usable_forecast(spark, tables):
     assert all(0 <= row.risk <= 1 for row in risks.collect())
 
 
-def test_duration_forecast_beats_the_medians_on_held_out_attempts(spark):
+def test_duration_forecast_beats_the_medians_on_held_out_attempts(spark, lake):
     tables = data_folder("sf0.01")
-    predicted = capacity.forecast_durations(spark, tables).where("duration_ms > 0").collect()
+    predicted = capacity.forecast_durations(spark, tables, lake).where("duration_ms > 0").collect()
     error = sum(abs(math.log(r.predicted_ms / r.duration_ms)) for r in predicted) / len(predicted)
     [(baseline,)] = duck(tables).execute(
         """
@@ -188,13 +214,17 @@ def test_duration_forecast_beats_the_medians_on_held_out_attempts(spark):
         """
     ).fetchall()
     assert error <= 0.7 * baseline
+    report = lake.read_table("duration_forecast_quality").first()
+    assert tuple(report) == pytest.approx((len(predicted), error, baseline), rel=0.01)
 
 
-def test_risk_ranks_and_is_calibrated_on_held_out_attempts(spark):
-    scored = pd.DataFrame(rows_of(capacity.forecast_failures(spark, data_folder("sf0.01"))))
+def test_risk_ranks_and_is_calibrated_on_held_out_attempts(spark, lake):
+    scored = pd.DataFrame(rows_of(capacity.forecast_failures(spark, data_folder("sf0.01"), lake)))
     failed, risk = scored[2], scored[3]
     wins = risk.rank()[failed].sum() - failed.sum() * (failed.sum() + 1) / 2
-    assert wins / (failed.sum() * (~failed).sum()) >= 0.7
+    share = wins / (failed.sum() * (~failed).sum())
+    assert share >= 0.7
+    assert_rows(lake.read_table("failure_forecast_quality"), [(float(share),)])
     assert risk.mean() == pytest.approx(failed.mean(), abs=0.05)
 
 
