@@ -37,7 +37,7 @@ def number_rows(ordered: DataFrame, column: str = "row_no") -> DataFrame:
 
 
 def _numbered_in_slices(ordered: DataFrame, column: str) -> tuple[DataFrame, list[int]]:
-    """The numbered rows, still in their sorted slices, and the number at which each slice starts."""
+    """The numbered rows, still in their sorted slices, and where each slice starts."""
     positions = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     pinned = checkpoint(ordered.withColumns(positions))
     totals = pinned.groupBy("_slice").agg(F.min("_position"), F.count("*"))

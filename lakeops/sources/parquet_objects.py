@@ -105,12 +105,13 @@ def read_parquet_objects(store: ObjectStore, prefix: str, schema: Schema) -> Par
 
     output = StructType(as_struct("object_key string, _error string").fields + declared.fields)
     outcome = materialize(store.spread(odd).mapInArrow(read, output), "parquet")
-    unreadable = outcome.where("_error IS NOT NULL").selectExpr("object_key", "_error AS error_text")
+    unreadable = outcome.selectExpr("object_key", "_error AS error_text").dropna()
     rescued = lookup(outcome.drop("_error"), unreadable, "object_key", "left_anti")
     # Spark's scan holds the names of its files in one process anyway, and skips these unopened.
     skipped = [key for (key,) in odd.where(~is_hidden(F.col("object_key"))).collect()]
-    scanned = _scan(store, prefix, declared, lenient=False).where(~F.col("object_key").isin(skipped))
-    return ParquetObjects(scanned.union(rescued), unreadable)
+    scanned = _scan(store, prefix, declared, lenient=False)
+    sound = scanned.where(~F.col("object_key").isin(skipped))
+    return ParquetObjects(sound.union(rescued), unreadable)
 
 
 def _scan(store: ObjectStore, prefix: str, columns: StructType, lenient: bool) -> DataFrame:
@@ -118,7 +119,8 @@ def _scan(store: ObjectStore, prefix: str, columns: StructType, lenient: bool) -
     spark, folder = session_with(store.spark, columnar.EXACT_NAMES), prefix.rpartition("/")[0]
     if not next(iter(store.files.children(folder_prefix(folder))), None):
         return literal_frame(spark, [], StructType([*as_struct("object_key string"), *columns]))
-    reader = spark.read.schema(columns).options(ignoreCorruptFiles=lenient, **WITHOUT_CHECKSUM_FILES)
+    reader = spark.read.options(ignoreCorruptFiles=lenient, **WITHOUT_CHECKSUM_FILES)
+    reader = reader.schema(columns)
     location = escape_wildcards(f"{store.files.root}/{folder}")
     rows = reader.parquet(location, recursiveFileLookup=True, pathGlobFilter="*.parquet")
     key = key_of_uri(F.col("_metadata.file_path"), store.files.path)

@@ -30,7 +30,8 @@ def mentioned_names(spark: SparkSession, text: str) -> Iterator[Mention]:
     Columns, aliases, literals and comments that look like such names are not among them, nor are
     ``{frame}`` placeholders and ``IDENTIFIER`` clauses.
     """
-    antlr, grammar = spark._jvm.org.antlr.v4.runtime, spark._jvm.org.apache.spark.sql.catalyst.parser
+    antlr = spark._jvm.org.antlr.v4.runtime
+    grammar = spark._jvm.org.apache.spark.sql.catalyst.parser
     readable = re.sub("[{}]", "_", text).translate(_ASCII_UPPER)
     lexer = grammar.SqlBaseLexer(antlr.CharStreams.fromString(readable))
     parser = grammar.SqlBaseParser(antlr.CommonTokenStream(lexer))
@@ -44,6 +45,6 @@ def mentioned_names(spark: SparkSession, text: str) -> Iterator[Mention]:
         start, end = node.getStart().getStartIndex(), node.getStop().getStopIndex() + 1
         if not _NOT_A_PLAIN_NAME.match(text, start, end):
             found = _PIECE_OR_COMMENT.finditer(text, start, end)
-            pieces = [piece[piece.lastindex].replace("``", "`") for piece in found if piece.lastindex]
+            pieces = [each[each.lastindex].replace("``", "`") for each in found if each.lastindex]
             statement = node.getParent().getClass().getSimpleName()
             yield Mention(start, end, pieces, bool(_ABOUT_A_SCHEMA.search(statement)))

@@ -76,7 +76,8 @@ class LandingFolder:
             records, text = parse_json_lines(arrived, self.columns), F.col("raw_line")
         elif self.file_format == "csv":
             text = F.col("raw_line")
-            records = parse_csv_fields(arrived.withColumn("_fields", csv_fields(text)), self.columns)
+            split = arrived.withColumn("_fields", csv_fields(text))
+            records = parse_csv_fields(split, self.columns)
         else:
             text = F.lit(None).cast("string")
             records = arrived.withColumn("reason", text)

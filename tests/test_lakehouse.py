@@ -207,7 +207,8 @@ def test_qualified_names_in_sql_stay_in_their_environment(spark, lake, tmp_path)
         lake.identifier("environment.t"): 7,
     }
     assert {source: lake.sql(f"SELECT '🧊' FROM {source}").count() for source in counts} == counts
-    lake.sql("INSERT INTO research.gold.t SELECT * FROM {rows} WHERE id > ?", [0], rows=spark.range(3))
+    insert = "INSERT INTO research.gold.t SELECT * FROM {rows} WHERE id > ?"
+    lake.sql(insert, [0], rows=spark.range(3))
     assert ids(lake, "research.gold.t") == [0, 1, 1, 2]
     assert rows_of(lake.sql("SHOW TABLES IN research.gold").where("NOT isTemporary"), "tableName")
 
