@@ -91,7 +91,9 @@ def with_findings(
     null for a document without one.
     """
     key, found = unused_name(docs, "_key"), unused_name(docs, "_found")
-    keyed = one_per_key(docs.withColumn(key, document_key(id_col, text_col)), key)
+    # With the very same type on both sides, one shuffle serves both the window and the join.
+    same_type = document_key(id_col, text_col).cast(findings.schema["doc"].dataType)
+    keyed = one_per_key(docs.withColumn(key, same_type), key)
     details = F.struct(*(name for name in findings.columns if name != "doc"))
     joined = keyed.join(findings.select(F.col("doc").alias(key), details.alias(found)), key, "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(key, found)
