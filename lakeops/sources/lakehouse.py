@@ -30,6 +30,7 @@ Parameters = Mapping[str, Any] | Sequence[Any] | None
 WRITE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 _SESSION_CATALOG = "spark_catalog"
+_METASTORE_NAME_LENGTH = 128
 _SWAP_BEGUN = "lakeops.swap.begun"
 
 # What may stand where a schema does, and is none: Spark's own namespaces, and file formats.
@@ -105,10 +106,9 @@ class Lakehouse:
         bound as values and never pasted into the text. ``{name}`` in the text stands for a frame
         passed under that keyword. A query stays lazy; a command runs at once.
         """
-        if "." in text or "`" in text or self.prefix:
-            for mention in mentioned_names(self.spark, text):
-                if known_as := self._session_name(mention):
-                    text = text[: mention.start] + known_as + text[mention.end :]
+        for mention in mentioned_names(self.spark, text):
+            if known_as := self._session_name(mention):
+                text = text[: mention.start] + known_as + text[mention.end :]
         with self._in_default_schema():
             return self.spark.sql(text, _bound(parameters), **frames)
 
@@ -368,8 +368,11 @@ def _staged_prefix(name: TableName) -> str:
 
 
 def _storable(name: str) -> str:
-    """The name itself, however long, or a stable stand-in if a metastore refuses its characters."""
-    if re.fullmatch("[A-Za-z0-9_]+", name):
+    """The name itself if a metastore accepts it, and otherwise a stable stand-in.
+
+    Calls and SQL text both translate a name, so its table is found either way.
+    """
+    if re.fullmatch("[A-Za-z0-9_]+", name) and len(name) <= _METASTORE_NAME_LENGTH:
         return name.lower()
     return f"{cleaned(name)[:80]}_{hashlib.sha256(name.encode()).hexdigest()[:12]}".lower()
 

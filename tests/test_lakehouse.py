@@ -219,11 +219,11 @@ def test_columns_and_text_that_look_like_table_names_are_left_alone(spark, lake)
     assert rows_of(lake.sql(query)) == [(2024, "FROM silver.t")]
 
 
-def test_a_long_name_is_kept(spark, lake):
-    name = "n" * 120
-    for n_rows in (1, 2):
-        lake.write_table(spark.range(n_rows), name)
-    assert (table_names(lake), lake.sql(f"SELECT * FROM {name}").count()) == ([name], 2)
+def test_names_of_any_length_work_in_sql(spark, lake):
+    for length in (101, 128, 300, 301):
+        lake.write_table(spark.range(length), "n" * length)
+        lake.rewrite_table("n" * length, lambda rows: rows)
+        assert lake.sql(f"SELECT * FROM {'n' * length}").count() == length
 
 
 def test_a_dropped_table_stays_dropped_after_a_stopped_overwrite(spark, lake):
