@@ -24,10 +24,10 @@ from lakeops.operators.joins import lookup
 from lakeops.session import parallelism
 
 # A weighted set: its elements that other sets may hold too, the total weight of the rest, and the
-# keys of its bands.
-SET_COLUMNS = (
-    "elements array<bigint>, weights array<float>, private_weight double, bands array<bigint>"
-)
+# keys of its bands. Elements are compared only between two sets that share a 64-bit band, so 32
+# bits of their hashes tell them apart at any corpus size.
+SET_COLUMNS = "elements array<int>, weights array<float>, private_weight double, bands array<long>"
+_VECTOR = ["elements", "weights", "private_weight", "bands"]
 
 ELEMENTS_PER_TASK = 1 << 21
 
@@ -66,7 +66,7 @@ def comparable_sets(
     listed = picked[owners] & shared
     offsets = offsets_of(np.bincount(owners[listed], minlength=n_sets)[picked])
     columns = {
-        "elements": as_lists(shingles.hashes[listed], offsets),
+        "elements": as_lists(shingles.hashes[listed].astype(np.int32), offsets),
         "weights": as_lists(weights[listed], offsets),
         "private_weight": private[picked].astype(np.float64),
     }
@@ -76,7 +76,7 @@ def comparable_sets(
 def store_sets(sets: DataFrame) -> DataFrame:
     """Store rows of ``SET_COLUMNS`` with a ``set_id`` and what :func:`similar_classes` needs."""
     numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
-    content = ["elements", "weights", F.when(F.col("private_weight") > 0, F.col("set_id"))]
+    content = [*_VECTOR, F.when(F.col("private_weight") > 0, F.col("set_id"))]
     described = numbered.withColumns(
         {
             "content": F.struct(F.xxhash64(*content), F.xxhash64(F.lit(1), *content)),
@@ -97,21 +97,18 @@ def similar_classes(
     originals = sets.groupBy("content").agg(F.min("set_id").alias("node"))
     distinct = sets.withColumnRenamed("set_id", "node").join(originals, "node", "left_semi")
     members = _families(store(distinct.select("node", "load", "bands"), "bands"), elements_per_task)
-    vectors = sets.select(
-        F.col("set_id").alias("node"), "elements", "weights", "private_weight", "bands"
-    )
-
-    def verify(seats: DataFrame) -> DataFrame:
-        return _verify(seats, vectors, threshold, elements_per_task)
+    load = members.agg(F.sum("load")).first()[0] or 0
+    n_calls = max(parallelism(sets.sparkSession), 4 * load // elements_per_task)
 
-    own_part = _parts(F.col("n_parts"), F.col("is_hub"))
-    seats = members.select("*", F.explode(own_part).alias("part"), F.lit(0).alias("guest_part"))
-    labelled = verify(seats.withColumn("asks", F.lit(True)))
+    seats = members.join(sets.select(F.col("set_id").alias("node"), *_VECTOR), "node")
+    seats = seats.withColumn("part", F.explode(_parts(F.col("n_parts"), F.col("is_hub"))))
+    seats = seats.withColumns({"guest_part": F.lit(0), "asks": F.lit(True)})
+    labelled = _verify(seats, threshold, n_calls)
     labels = labelled.where("n_parts = 1").select("node", "label")
 
     split = labelled.where("n_parts > 1")
     if not split.isEmpty():
-        links = split.unionByName(verify(_seats_of_strays(split, elements_per_task)))
+        links = split.union(_verify(_seats_of_strays(split, elements_per_task), threshold, n_calls))
         labels = labels.union(smallest_reachable(links.select("node", "label")))
 
     by_content = originals.join(labels, "node", "left")
@@ -156,29 +153,30 @@ def _seats_of_strays(split: DataFrame, elements_per_task: int) -> DataFrame:
     return rows.where("NOT is_hub")
 
 
-def _verify(
-    seats: DataFrame, vectors: DataFrame, threshold: float, elements_per_task: int
-) -> DataFrame:
+def _verify(seats: DataFrame, threshold: float, n_calls: int) -> DataFrame:
     """Within each ``family``, ``part`` and ``guest_part``, link the sets that ask to the rest.
 
-    Small families share a call, since there can be as many of them as there are documents.
+    Whole families share ``n_calls`` calls, since there can be as many of them as documents. Only
+    the sets that may have to meet again, those in a part where all ask, keep their elements.
     """
-    load = seats.agg(F.sum("load")).first()[0] or 0
-    n_calls = max(parallelism(seats.sparkSession), 4 * load // elements_per_task)
-    meeting = F.xxhash64("family", "part", "guest_part")
     passed_on = ["node", "load", "family", "n_parts", "is_hub"]
-    rows = seats.select(*passed_on, "asks", meeting.alias("meeting")).join(vectors, "node")
 
     def link(table):
-        table = table.sort_by([("meeting", "ascending"), ("is_hub", "descending")])
-        labels, leaders = _Meetings(table.combine_chunks(), threshold).link()
+        table = table.sort_by([("meeting", "ascending"), ("is_hub", "descending")]).combine_chunks()
+        labels, leaders = _Meetings(table, threshold).link()
         nodes = np.asarray(table["node"])
-        found = {"label": nodes[labels], "reached_hub": labels == labels[leaders]}
-        return pa.table({name: table[name] for name in passed_on} | found)
-
-    schema = rows.select(passed_on).schema.add("label", "long").add("reached_hub", "boolean")
-    call = F.when(F.col("n_parts") == 1, F.col("meeting") % n_calls).otherwise(F.col("meeting"))
-    calls = rows.withColumn("call", call).groupBy("call")
+        is_done = (np.asarray(table["n_parts"]) == 1) | ~np.asarray(table["asks"]).all()
+        unless_done = pa.array(np.arange(len(nodes)), mask=is_done)
+        return pa.table(
+            {name: table[name] for name in passed_on}
+            | {name: table[name].take(unless_done) for name in _VECTOR}
+            | {"label": nodes[labels], "reached_hub": labels == labels[leaders]}
+        )
+
+    schema = seats.selectExpr(*passed_on, *_VECTOR, "node AS label", "asks AS reached_hub").schema
+    meeting = F.xxhash64("family", "part", "guest_part")
+    call = F.when(F.col("n_parts") == 1, meeting % n_calls).otherwise(meeting)
+    calls = seats.withColumns({"meeting": meeting, "call": call}).groupBy("call")
     return store(calls.applyInArrow(link, schema), "verified")
 
 
