@@ -107,3 +107,26 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, planted):
     row = coded.where("doc_id = 201").first()
     assert (row.ids, row.n_chars) == (LIBRARY.encode(prose(201, 40)), len(prose(201, 40)))
     assert coded.where("lossless").count() == docs.count()
+
+
+def write_blank_tables(spark, folder, n_rows: int) -> str:
+    schemas = {
+        "documents": "doc_id bigint, text string",
+        "labels": "doc_id bigint, toxic int",
+        "benchmark": "item_id bigint, text string",
+    }
+    for name, columns in schemas.items():
+        rows = [(n, None) for n in range(n_rows)]
+        corpora.table(spark, rows, columns).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", [queries.without_repeated_paragraphs, queries.substring_removals])
+def test_a_corpus_of_null_texts_loses_nothing(spark, tmp_path, query):
+    result = query(spark, write_blank_tables(spark, tmp_path, 2))
+    assert_rows(result.select("doc_id", "n_removed"), [(0, 0), (1, 0)])
+
+
+def test_the_pipeline_keeps_one_of_some_null_texts(spark, tmp_path):
+    result = corpus_pipeline.run(spark, write_blank_tables(spark, tmp_path, 2))
+    assert_rows(result.select("doc_id", "ids"), [(0, [])])
