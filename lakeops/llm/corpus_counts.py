@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeops.llm.documents import one_per_key, text_chunks
+from lakeops.llm.documents import one_per_key, release_memory, text_chunks
 from lakeops.llm.hashing import KeyCounts
 from lakeops.session import as_struct, parallelism
 
@@ -69,6 +69,7 @@ def map_with_counts(
     arrow_schema = to_arrow_schema(schema)
 
     def count_block(block, docs):
+        release_memory()
         keys = np.concatenate([keys_of(chunk["text"].to_pylist()) for chunk in text_chunks(docs)])
         keys, counts = np.unique(packing.shortened(keys), return_counts=True)
         return packing.pack(keys, counts, np.full(len(keys), block[0].as_py()))

@@ -8,18 +8,21 @@ hash of the text. Input columns are passed on, and one that is named like a resu
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeops.functions.names import quoted
 from lakeops.scratch import materialize
-from lakeops.session import default_settings
+from lakeops.session import default_settings, set_default
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -37,6 +40,19 @@ def store(frame: DataFrame, label: str) -> DataFrame:
         return materialize(frame, label)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the user has chosen a size."""
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+def release_memory() -> None:
+    """Return what earlier work has freed. A reused worker would otherwise keep all its peaks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A column name that the frame does not have."""
     taken = {name.lower() for name in frame.columns}
@@ -60,6 +76,7 @@ def document_key(id_col: str, text_col: str) -> Column:
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The columns ``doc``, which is the :func:`document_key`, and ``text``."""
+    use_small_batches(docs.sparkSession)
     return docs.select(document_key(id_col, text_col).alias("doc"), text_of(text_col).alias("text"))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from lakeops.functions.names import quoted
+from lakeops.llm import documents
 from lakeops.llm.documents import chunk_bounds, text_of, with_fields
 from lakeops.llm.hashing import offsets_of
 
@@ -32,7 +33,7 @@ _SPACE_MARK = "▁"
 _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
 
 # Encoded words and checked pairs that a Python worker remembers, from one task to the next.
-_MEMO_ENTRIES = 600_000
+_MEMO_ENTRIES = 400_000
 _MEMO_WORD_BYTES = 64
 
 _ROWS_AT_ONCE = 512
@@ -53,6 +54,7 @@ class PieceTokenizer:
     def __init__(self, spark: SparkSession, model_file: str):
         model = Path(model_file).read_bytes()
         _check_supported(model_format.ModelProto.FromString(model))
+        documents.use_small_batches(spark)
         self._shared = spark.sparkContext.broadcast({"model": model})
 
     def encode(self, docs: DataFrame, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -75,6 +77,7 @@ class PieceTokenizer:
         def call(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             # A worker keeps a broadcast value between tasks, and so the codec and its memos.
             if "codec" not in shared.value:
+                documents.release_memory()
                 shared.value["codec"] = PieceCodec(shared.value["model"])
             for values in batches:
                 for start in range(0, len(values), _ROWS_AT_ONCE):

@@ -49,6 +49,7 @@ class ToxicityModel:
         points. A text without words, as a null or empty one, scores 0. Rows are independent: each
         comes back once, only its text counts, and columns named like the results are replaced.
         """
+        documents.use_small_batches(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf(f"struct<score: double, offending: {_OFFENCES}>")
@@ -94,12 +95,17 @@ def train_toxicity(
     n_shards = (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
     dealt = examples.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)).cast("int"))
     shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+
+    def improve(shard):
+        documents.release_memory()
+        outcome = _improve(shard, common.value)
+        documents.release_memory()
+        return outcome
+
     weights = np.zeros(1 << _FEATURE_BITS, np.float32)
     for _ in range(passes):
         common = spark.sparkContext.broadcast(weights)
-        improved = shards.applyInArrow(
-            lambda shard: _improve(shard, common.value), "feature bigint, weight float"
-        )
+        improved = shards.applyInArrow(improve, "feature bigint, weight float")
         features, means = improved.groupBy("feature").avg("weight").toArrow().columns
         weights = np.zeros_like(weights)
         weights[np.asarray(features, np.int64)] = np.asarray(means)
@@ -161,7 +167,8 @@ def _improve(shard: pa.Table, common: np.ndarray) -> pa.Table:
     active, counts = np.flatnonzero(is_active), is_active[features]
     columns = (np.cumsum(is_active, dtype=np.int32) - 1)[features[counts]].astype(np.intp)
     sentences = np.broadcast_to(sentence_of_word, features.shape)[counts]
-    del parts, features, sentence_of_word
+    del shard, parts, features, sentence_of_word
+    documents.release_memory()
 
     weights = common[active].astype(np.float64)
     momentum, energy = np.zeros((2, len(active)))
