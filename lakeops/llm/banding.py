@@ -4,7 +4,8 @@ Sets that collide in a band, directly or through others, form a family. A family
 once, which verifies its colliding pairs and skips those that are already connected. A family too
 large for a task is dealt into parts that all get its most typical member, the hub. In a large
 group of near copies nearly all members link to the hub, so the work is linear. Those that do not
-are then compared with every part, so no colliding pair is lost.
+then visit the parts with which they share a band. So no colliding pair is lost, and a long chain of
+gradual edits costs no more than its collisions.
 """
 
 from __future__ import annotations
@@ -101,7 +102,8 @@ def similar_classes(
     n_calls = max(parallelism(sets.sparkSession), 4 * load // elements_per_task)
 
     seats = members.join(sets.select(F.col("set_id").alias("node"), *_VECTOR), "node")
-    seats = seats.withColumn("part", F.explode(_parts(F.col("n_parts"), F.col("is_hub"))))
+    everywhere = F.when(F.col("is_hub"), F.sequence(F.lit(0), F.col("n_parts") - 1))
+    seats = seats.withColumn("part", F.explode(everywhere.otherwise(F.array(_dealt("n_parts")))))
     seats = seats.withColumns({"guest_part": F.lit(0), "asks": F.lit(True)})
     labelled = _verify(seats, threshold, n_calls)
     labels = labelled.where("n_parts = 1").select("node", "label")
@@ -135,22 +137,35 @@ def _families(nodes: DataFrame, elements_per_task: int) -> DataFrame:
     return store(placed, "families")
 
 
-def _parts(n_parts: Column, everywhere: Column) -> Column:
-    """The numbers of all parts, or of the one part to which a node is dealt."""
-    own = F.array(F.pmod(F.xxhash64("node"), n_parts))
-    return F.when(everywhere, F.sequence(F.lit(0), n_parts - 1)).otherwise(own)
+def _dealt(n_parts: str) -> Column:
+    """The one of so many parts to which a node belongs."""
+    return F.pmod(F.xxhash64("node"), n_parts)
 
 
 def _seats_of_strays(split: DataFrame, elements_per_task: int) -> DataFrame:
-    """Send the members that did not reach their hub, a taskful at a time, to every part."""
-    strays = split.where("NOT reached_hub")
+    """Seat the members that did not reach their hub with what they collide with in other parts.
+
+    The strays of a family are dealt into guest parts. The meeting of a part and a guest part has
+    only those of their members that share a band with the other side.
+    """
     n_guest_parts = F.ceil(F.sum("load") / elements_per_task).alias("n_guest_parts")
-    crowds = strays.groupBy("family").agg(n_guest_parts)
-    hosts = split.withColumn("asks", F.lit(False))
-    rows = lookup(hosts.union(strays.withColumn("asks", F.lit(True))), crowds, "family", "inner")
-    rows = rows.withColumn("part", F.explode(_parts(F.col("n_parts"), F.col("asks"))))
-    rows = rows.withColumn("guest_part", F.explode(_parts(F.col("n_guest_parts"), ~F.col("asks"))))
-    return rows.where("NOT is_hub")
+    crowds = split.where("NOT reached_hub").groupBy("family").agg(n_guest_parts)
+    members = lookup(split.where("NOT is_hub"), crowds, "family", "inner")
+    band = F.explode("bands").alias("band")
+    hosts = members.select("node", band, _dealt("n_parts").alias("part"))
+    guests = members.where("NOT reached_hub").select(
+        "node", band, _dealt("n_parts").alias("home"), _dealt("n_guest_parts").alias("guest_part")
+    )
+    # Parts are matched before their members are, so that a hot band is spread by guest part.
+    host_parts = hosts.select("band", "part").distinct()
+    routes = guests.select("band", "guest_part").distinct().join(host_parts, "band")
+    visits = guests.join(store(routes, "routes"), ["band", "guest_part"]).where("part != home")
+    visited = hosts.join(visits.select("band", "part", "guest_part").distinct(), ["band", "part"])
+    asking, asked = (
+        side.select("node", "part", "guest_part", F.lit(asks).alias("asks"))
+        for side, asks in ((visits, True), (visited, False))
+    )
+    return split.join(store(asking.union(asked).distinct(), "seats"), "node")
 
 
 def _verify(seats: DataFrame, threshold: float, n_calls: int) -> DataFrame:

@@ -1,16 +1,17 @@
-"""Hashing, corpus-wide counts and connected components."""
+"""Hashing, corpus-wide counts, connected components and banding."""
 
 from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeops.llm.banding import tune_bands
+from lakeops.llm import banding
 from lakeops.llm.components import smallest_reachable
 from lakeops.llm.corpus_counts import map_with_counts, measure
 from lakeops.llm.documents import keyed_texts
@@ -60,6 +61,22 @@ def test_components_of_a_long_chain_a_star_and_cycles(spark):
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 0.95, 1.0])
 def test_tuned_bands_reach_the_recall(threshold):
-    bands, rows = tune_bands(threshold, 0.999)
+    bands, rows = banding.tune_bands(threshold, 0.999)
     assert 1 - (1 - threshold**rows) ** bands >= 0.999
     assert bands * rows <= 128
+
+
+def test_a_long_chain_of_edits_is_linked_with_work_in_proportion_to_its_length(spark):
+    # Each set collides with its two neighbours and is similar to them, except across the middle.
+    chain = spark.range(300).selectExpr("id", "int(id + 100 * (id div 150)) AS first").selectExpr(
+        "id",
+        "sequence(first, first + 19) AS elements",
+        "array_repeat(1F, 20) AS weights",
+        "0D AS private_weight",
+        "array(id div 2, 1000 + (id + 1) div 2) AS bands",
+    )
+    with mock.patch.object(banding, "_verify", wraps=banding._verify) as verify:
+        labelled = banding.similar_classes(banding.store_sets(chain), 0.8, elements_per_task=5000)
+    classes = labelled.groupBy("label").agg({"id": "collect_list"}).collect()
+    assert sorted(sorted(ids) for _, ids in classes) == [[*range(150)], [*range(150, 300)]]
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 6 * 300
