@@ -82,6 +82,10 @@ class Lakehouse:
         for (database,) in spark.sql(show).collect():
             spark.sql(f"DROP SCHEMA {quoted(_SESSION_CATALOG, database)} CASCADE")
 
+    def database_folder(self, database: str) -> str:
+        """Where the tables of a database that :meth:`create_schema` makes are kept."""
+        return f"{self.root}/{database}.db"
+
     def state_folder(self, name: str) -> str:
         """A lasting place, apart from the tables, for the progress of a job."""
         return f"{self.root}/{self.prefix}job.state/{name}"
@@ -156,7 +160,7 @@ class Lakehouse:
         if not self.spark.catalog.databaseExists(quoted(*namespace)):
             create = f"CREATE SCHEMA IF NOT EXISTS {quoted(*namespace)}"
             if namespace[0] == _SESSION_CATALOG:
-                self.spark.sql(f"{create} LOCATION ?", [f"{self.root}/{namespace[1]}.db"])
+                self.spark.sql(f"{create} LOCATION ?", [self.database_folder(namespace[1])])
             else:
                 self.spark.sql(create)
         return namespace

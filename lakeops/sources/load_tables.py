@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeops.errors import ColumnMismatch
-from lakeops.functions.names import quoted
+from lakeops.functions.names import cleaned, quoted
 from lakeops.operators.joins import Columns, column_list, latest_per_key
 from lakeops.session import Schema, as_struct
 from lakeops.sources.lakehouse import Lakehouse, Name
 
+LOADS_PER_FOLD = 100
+
 _SCHEMA_CHANGE_LOCK = threading.Lock()
 
 
@@ -23,7 +26,8 @@ class LoadTable:
 
     A load's files are written first, to a folder of their own, and its partition is registered
     last. Readers therefore see a load whole or not at all, repeating a load changes nothing, and
-    different jobs can append to the same table at the same time.
+    different jobs can append to the same table at the same time. The table is external: taking a
+    load out deletes no file, so it never breaks a query that is under way.
     """
 
     def __init__(self, lake: Lakehouse, name: Name, load_key: Schema = "load_no bigint") -> None:
@@ -39,11 +43,7 @@ class LoadTable:
             if self.lake.table_exists(self.name):
                 self._widen(columns)
             else:
-                self.lake.create_schema(self.name.schema, self.name.catalog)
-                self.lake.spark.sql(
-                    f"CREATE TABLE {self._identifier} ({columns.toDDL()}) USING parquet "
-                    f"PARTITIONED BY ({self._load_key.toDDL()})"
-                )
+                self._create(columns)
 
     def append(self, rows: DataFrame, **load: int) -> None:
         """Store rows with prepared columns as the given load, unless that load is stored."""
@@ -70,25 +70,59 @@ class LoadTable:
         move = f"ALTER TABLE {self._identifier} {self._partition(load)} SET LOCATION ?"
         self.lake.spark.sql(move, [folder])
 
-    def drop(self, **load: int) -> None:
-        """Take a load out of the table."""
-        self.lake.spark.sql(f"ALTER TABLE {self._identifier} DROP {self._partition(load)}")
+    def fold_before(self, load_no: int, every: int | None = LOADS_PER_FOLD, **job: int) -> None:
+        """Keep a stream's partitions and files few. Call this at the start of each of its loads.
+
+        Each ``every`` loads become one partition, as do each ``every`` of those, and so on. The
+        partitions, and the times that a row is rewritten, thus grow with the logarithm of the
+        loads. Folded rows have the negated number of the fold's last load as their ``load_no``.
+
+        The fold is registered just before its parts are dropped. A query that starts in between
+        sees those rows twice; if the job stops there, the replay of the load finishes the fold.
+        """
+        span = 1
+        while every and every > 1 and load_no and load_no % (span * every) == 0:
+            span *= every
+        if span == 1:
+            return
+        fold_no, due = 1 - load_no, range(load_no - span, load_no)
+        if parts := [n for n in self.load_numbers(**job) if abs(n) in due and n != fold_no]:
+            rows = self.read().where(F.col("load_no").isin(parts))
+            for column, value in job.items():
+                rows = rows.where(F.col(column) == value)
+            self.append(rows.drop(*self._load_key.names).hint("rebalance"), load_no=fold_no, **job)
+            self.drop(parts, **job)
+
+    def drop(self, load_numbers: Iterable[int], **job: int) -> None:
+        """Take loads out of the table. ``job`` holds the other parts of their load key."""
+        if partitions := [self._partition({**job, "load_no": n}) for n in load_numbers]:
+            self.lake.spark.sql(f"ALTER TABLE {self._identifier} DROP {', '.join(partitions)}")
 
     def read(self) -> DataFrame:
         """The rows of all stored loads, with the columns of the load key."""
         return self.lake.read_table(self.name)
 
-    def load_numbers(self) -> list[int]:
-        """The last part of the load key of every stored load."""
-        partitions = self.lake.spark.sql(f"SHOW PARTITIONS {self._identifier}").collect()
+    def load_numbers(self, **job: int) -> list[int]:
+        """The last part of the load key of every stored load that has the given other parts."""
+        of_job = self._partition(job) if job else ""
+        partitions = self.lake.spark.sql(f"SHOW PARTITIONS {self._identifier} {of_job}").collect()
         return [int(partition.rpartition("=")[2]) for (partition,) in partitions]
 
     def _values(self, load: dict[str, int]) -> list[str]:
-        return [f"{column}={load[column]:d}" for column in self._load_key.names]
+        return [f"{column}={load[column]:d}" for column in self._load_key.names if column in load]
 
     def _partition(self, load: dict[str, int]) -> str:
         return f"PARTITION ({', '.join(self._values(load))})"
 
+    def _create(self, columns: StructType) -> None:
+        _, database = self.lake.create_schema(self.name.schema, self.name.catalog)
+        folder = f"{cleaned(self.name.table)[:80]}-{uuid.uuid4().hex[:12]}"
+        self.lake.spark.sql(
+            f"CREATE TABLE {self._identifier} ({columns.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({self._load_key.toDDL()}) LOCATION ?",
+            [f"{self.lake.database_folder(database)}/{folder}"],
+        )
+
     def _widen(self, columns: StructType) -> None:
         if self.lake.describe(self.name).get("partition_columns") != self._load_key.names:
             raise ColumnMismatch(f"table {self.name} is not partitioned by {self._load_key.names}")
@@ -161,5 +195,4 @@ class UpsertTable:
             newer = changes.where(F.col("load_no") >= folded[0])
             current = latest_per_key(newer, self._keys, self._order_by).drop("load_no")
             self._changes.replace(current.orderBy(*self._keys), load_no=folded[-1])
-        for load_no in set(self._changes.load_numbers()) - {*loads[:n_left], *folded[-1:]}:
-            self._changes.drop(load_no=load_no)
+        self._changes.drop(set(self._changes.load_numbers()) - {*loads[:n_left], *folded[-1:]})

@@ -25,6 +25,7 @@ def keep_cache_filled(
     demand.prepare(_per_key(reads).schema)
 
     def fill(load: DataFrame, load_no: int) -> None:
+        demand.fold_before(load_no)
         demand.append(_per_key(load), load_no=load_no)
         cache.fill(demand.read().where(F.col("load_no") == load_no), force=F.col("n_forced") > 0)
 

@@ -22,6 +22,7 @@ from lakeops.operators.joins import lookup
 from lakeops.session import Schema
 from lakeops.sources.datasets import RECORD_SCHEMA
 from lakeops.sources.lakehouse import Lakehouse
+from lakeops.sources.load_tables import LOADS_PER_FOLD
 from lakeops.streaming.triggers import Interval, interval_text
 
 DEFAULT_FORMAT = "json"
@@ -47,6 +48,9 @@ class IngestOptions:
     With ``rebalance``, a load is first dealt out in parts of even size. Tiny landed files then do
     not become tiny table files, and one huge CSV file is not checked by a single task. Turn it off
     for landed files of a good size, and the load needs no shuffle at all.
+
+    Each ``loads_per_fold`` loads are folded into one partition; see :meth:`LoadTable.fold_before`.
+    With None, every load keeps its own.
     """
 
     columns: Schema | None = RECORD_SCHEMA
@@ -56,6 +60,7 @@ class IngestOptions:
     rebalance: bool = True
     max_columns: int | None = None
     relist_seconds: float = 60
+    loads_per_fold: int | None = LOADS_PER_FOLD
 
 
 @dataclass(frozen=True)

@@ -69,6 +69,7 @@ def keep_hourly_throughput(
     aside.prepare(others.schema)
 
     def set_aside(load: DataFrame, load_no: int) -> None:
+        aside.fold_before(load_no)
         aside.append(load, load_no=load_no)
 
     return [

@@ -99,6 +99,21 @@ def test_loads_refuse_a_table_that_does_not_fit(spark, lake):
         LoadTable(lake, "t").prepare(as_struct("id string"))
 
 
+def test_folding_keeps_partitions_few_and_spares_other_jobs_and_running_queries(spark, lake):
+    table = LoadTable(lake, "t", "job_id bigint, load_no bigint")
+    table.prepare(as_struct("id bigint"))
+    table.append(spark.range(100, 101), job_id=2, load_no=0)
+    table.append(spark.range(1), job_id=1, load_no=0)
+    under_way = spark.read.parquet(*table.read().inputFiles())
+    for load_no in (1, 2, 2, 3, 4, 4, 5, 6):
+        table.fold_before(load_no, every=2, job_id=1)
+        table.append(spark.range(load_no, load_no + 1), job_id=1, load_no=load_no)
+    assert sorted(table.load_numbers(job_id=1)) == [-5, -3, 6]
+    assert table.load_numbers(job_id=2) == [0]
+    assert_rows(table.read().select("id", "job_id"), [*((n, 1) for n in range(7)), (100, 2)])
+    assert under_way.count() == 2
+
+
 def test_upserts_keep_the_highest_row_through_replays_and_compaction(spark, lake):
     table = UpsertTable(lake, "t", "key", "version", compact_every=2)
     table.prepare(as_struct(VERSIONS))
