@@ -3,7 +3,7 @@
 The first pass judges each block alone, by its length, its share of stop words and its share of
 link text. The second lets the blocks that were too short to judge inherit from their nearest
 decided neighbours (Pomikálek, 2011). Where the markup itself says what is the article and what is
-page furniture, the rules take that into account.
+page furniture, or one element holds all the good blocks, the rules take that into account.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Collection
 from html.parser import HTMLParser
-from itertools import compress, count
+from itertools import compress, count, takewhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -44,6 +44,7 @@ _BLOCK_TAGS = frozenset(
     p pre section summary table tbody td tfoot th thead tr ul
     """.split()
 )
+_BOX_TAGS = frozenset("div section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_OWN_KIND = frozenset("a dd dt li option td th tr".split())
@@ -89,7 +90,7 @@ class BlockRules(NamedTuple):
 
 
 class Place(NamedTuple):
-    """What the open elements say about the text inside them. Articles and forms are numbered."""
+    """What the open elements say about their text. Articles, forms and boxes are numbered."""
 
     furniture: bool = False
     main: bool = False
@@ -97,6 +98,7 @@ class Place(NamedTuple):
     heading: str = ""
     link: bool = False
     form: int = 0
+    box: int = 0
 
 
 class Block(NamedTuple):
@@ -128,6 +130,9 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks in page order, one per line, with references decoded and spaces collapsed."""
     blocks = _without_forms(_BlockReader().read(html))
+    if not any(block.place.article or block.place.main for block in blocks):
+        for n in _unmarked_article(blocks, rules):
+            blocks[n] = blocks[n]._replace(place=blocks[n].place._replace(article=1))
     labels = [_first_label(block, rules) for block in blocks]
     titled = {block.place.article for block in blocks if block.place.heading == "h1"} - {0}
     for is_marked in (lambda p: p.article in titled, attrgetter("article"), attrgetter("main")):
@@ -144,6 +149,25 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(_good_blocks(blocks, labels, edge=BAD))
 
 
+def _unmarked_article(blocks: list[Block], rules: BlockRules) -> range:
+    """The blocks of the box that has most of the prose and all good blocks, from their title on.
+
+    A box of a single block is a paragraph, and one with a menu of its own wraps the whole page.
+    """
+    labels = [_first_label(block, rules) for block in blocks]
+    prose: Counter[int] = Counter()
+    for block in compress(blocks, (label in (GOOD, NEAR_GOOD) for label in labels)):
+        prose[block.place.box] += len(block.text)
+    box = max(prose, key=prose.get, default=0)
+    own = [n for n, block in enumerate(blocks) if block.place.box == box]
+    has_menu = any(blocks[n].link_share > rules.max_link_share_in_article for n in own)
+    if not box or len(own) < 2 or has_menu or 2 * prose[box] <= prose.total():
+        return range(0)
+    lead_in = takewhile(lambda n: labels[n] != BAD, range(own[0], -1, -1))
+    start, end = next((n for n in lead_in if blocks[n].place.heading == "h1"), own[0]), own[-1] + 1
+    return range(0) if GOOD in labels[:start] + labels[end:] else range(start, end)
+
+
 def _first_label(block: Block, rules: BlockRules) -> str:
     """Inside a marked article, a lack of stop words only leaves a block undecided."""
     in_article = block.place.article or block.place.main
@@ -279,4 +303,5 @@ class _BlockReader(HTMLParser):
             heading=tag if tag in _HEADINGS else outer.heading,
             link=outer.link or (tag == "a" and "href" in attrs),
             form=next(self._numbers) if tag == "form" else outer.form,
+            box=next(self._numbers) if tag in _BOX_TAGS else outer.box,
         )

@@ -68,6 +68,21 @@ def test_a_marked_article_is_kept_whole_and_alone():
     assert main_text(page) == "Fish & chips\nNever closed\ncafé AB <p>\none\nsee two"
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        (f"<div>{paragraphs('Hi.', LONG, 'Bye.')}</div><div>{MEDIUM}</div>", ["Hi.", LONG, "Bye."]),
+        (f"<h1>T</h1>{MEDIUM}<div>{paragraphs(LONG, 'Bye.')}</div>Up", ["T", MEDIUM, LONG, "Bye."]),
+        (f"<div>{paragraphs(LONG, LONG)}</div><div>{GERMAN}</div>", [LONG, LONG, GERMAN]),
+        (f"<div>{LONG}</div><div>{MEDIUM}</div>", [LONG, MEDIUM]),
+        (f"<div><p><a href=/>Home</a>{paragraphs(LONG, '© 2024')}</div>", [LONG]),
+    ],
+    ids=["alone", "with a lead", "in two boxes", "a box per paragraph", "a wrapper"],
+)
+def test_a_plain_box_around_the_good_blocks_is_the_article(html, blocks):
+    assert main_text(MENU + html) == "\n".join(blocks)
+
+
 def test_misleading_markup():
     assert main_text(f"<form><h1>Title</h1>{paragraphs(LONG)}</form>") == f"Title\n{LONG}"
     assert main_text(f"{paragraphs(LONG)}{MENU}<article>Teaser</article>") == LONG
