@@ -33,14 +33,15 @@ def remove_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_lines: int = 1,
-    min_chars: int = 40,
+    min_chars: int = 1,
     suffixes_per_task: int = SUFFIXES_PER_TASK,
 ) -> DataFrame:
     """Delete each run of lines that also starts earlier in the corpus, its own document included.
 
     A run counts if it has ``min_lines`` lines and ``min_chars`` characters besides the white space
-    around them. Blank lines, braces and short replies therefore go only as part of a longer repeat.
-    Lines end at line feeds and compare exactly, and runs never cross documents.
+    around them. By default that is every run with any text, however short or rare; blank lines are
+    layout, and go only as part of such a run. Lines end at line feeds and compare exactly, and runs
+    never cross documents.
 
     The text column holds the remaining lines. ``removed`` lists the deleted runs as line numbers of
     the input, from 0 and without the end, and ``n_lines`` counts the input's lines. Null and empty

@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+import corpus_pipeline
+from lakeops.llm import queries
 from lakeops.llm.repeated_lines import remove_repeated_lines
 from tests.llm import corpora
 from tests.support import assert_rows
@@ -51,5 +53,19 @@ def test_later_runs_go_as_by_brute_force(spark, min_lines, min_chars, per_task):
     corpora.assert_passed_on(left, "removed")
 
 
+def test_a_short_shared_line_stays_only_once_in_the_query_and_the_pipeline(spark, tmp_path):
+    shared = ["Read more."] * 30 + ["ok", "雲", "* * *"] * 2
+    rows = [(n, f"head {n}\n{line}\nbody {n}\n\nfoot {n}") for n, line in enumerate(shared)]
+    expected = [
+        (n, text if n == shared.index(shared[n]) else f"head {n}\nbody {n}\n\nfoot {n}")
+        for n, text in rows
+    ]
+    docs, folder = corpora.documents(spark, rows), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    assert_rows(queries.without_repeated_lines(spark, folder).select("doc_id", "text"), expected)
+    staged = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+    assert_rows(staged.select("doc_id", "text"), expected)
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(corpora.documents(spark, [])).collect() == []
