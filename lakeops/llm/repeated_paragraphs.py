@@ -18,6 +18,7 @@ from lakeops.llm.hashing import (
     band_keys,
     mix,
     offsets_of,
+    owners_of,
     ranges,
 )
 from lakeops.operators.joins import lookup
@@ -78,12 +79,14 @@ def remove_repeated_paragraphs(
             "bands": as_lists(bands.ravel(), np.arange(len(picked) + 1) * n_bands),
             "start": words.starts[firsts[picked]] - words.text_starts[owners],
             "end": words.next_space(lasts[picked]) - words.text_starts[owners],
+            "echoes": _share_seen(to_sign, owners, firsts[picked], lasts[picked]) >= threshold,
         }
 
-    columns = f"{banding.SET_COLUMNS}, start bigint, end bigint"
+    columns = f"{banding.SET_COLUMNS}, start bigint, end bigint, echoes boolean"
     signed = map_with_counts(texts, measure(texts), keys_of, BYTES_PER_WORD, sign, columns)
     labelled = banding.similar_classes(banding.store_sets(signed), threshold, elements_per_task)
-    paragraphs = documents.store(labelled.select("label", "doc", "start", "end"), "paragraphs")
+    placed = labelled.select("label", "doc", "start", "end", "echoes")
+    paragraphs = documents.store(placed, "paragraphs")
     cut = F.arrow_udf(_cut, f"struct<text: string, removed: {documents.SPANS}>")
 
     def results(found):
@@ -109,32 +112,61 @@ def _paragraphs(
     """The first and last word of each long enough line and repeated stretch.
 
     ``count_at`` is the corpus count of the shingle that starts at each word. Stretches are taken at
-    doubling counts, so that a popular passage also stands out in a text that is itself repeated.
+    every count, so that one more use makes a passage stand out in a text that is itself repeated.
     """
     line_ends = np.searchsorted(words.starts, np.flatnonzero(words.code_points == ord("\n")))
-    bounds = [(np.append(0, line_ends[:-1]), line_ends)]
-    level = 1
-    while level < count_at.max(initial=0):
-        starts, ends = documents.true_runs(count_at > level)
-        bounds.append((starts, ends + shingle_words - 1))
-        level *= 2
-    spans = np.hstack(bounds)
+    starts, ends = _stretches(count_at, min_words - shingle_words + 1)
+    lines = (np.append(0, line_ends[:-1]), line_ends)
+    spans = np.hstack([lines, (starts, ends + shingle_words - 1)])
     starts, ends = np.unique(spans[:, spans[1] - spans[0] >= min_words], axis=1)
     return starts, ends - 1
 
 
+def _stretches(counts: np.ndarray, min_size: int) -> np.ndarray:
+    """The starts and ends of the long enough maximal runs of counts above 1, above 2, and so on."""
+    found = []
+    runs = np.array(documents.true_runs(counts > 1))
+    for first, last in runs[:, runs[1] - runs[0] >= min_size].T:
+        levels = np.append(counts[first:last].astype(np.int64), 0)
+        steps = np.flatnonzero(np.diff(levels, prepend=0))
+        rising = [(0, first)]
+        for place, level in zip((first + steps).tolist(), levels[steps].tolist()):
+            start = place
+            while rising[-1][0] > level:
+                _, start = rising.pop()
+                if place - start >= min_size:
+                    found.append((start, place))
+            if rising[-1][0] < level:
+                rising.append((level, start))
+    return np.array(found, np.int64).reshape(-1, 2).T
+
+
+def _share_seen(
+    sets: Shingles, owners: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
+) -> np.ndarray:
+    """The share of each paragraph's shingles that the paragraphs before it in its own text hold."""
+    holders = owners_of(sets.offsets)
+    keys, slots = np.unique(sets.hashes + mix(owners)[holders], return_inverse=True)
+    earliest = np.full(len(keys), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, slots, lasts[holders])
+    n_seen = np.bincount(holders, earliest[slots] < firsts[holders], len(owners))
+    return n_seen / np.diff(sets.offsets)
+
+
 def _later_copies(paragraphs: DataFrame) -> DataFrame:
     """Per document, the ``spans`` to remove and ``n_repeated``.
 
     A line and a stretch may be nearly the same words of one text. What overlaps the first
-    paragraph of its group is that paragraph again, and no copy of it.
+    paragraph of its group is that paragraph again, and no copy of it. Stretches of growing length
+    can also chain unlike parts of a text into one group, so in the group's first document only a
+    paragraph that ``echoes`` earlier ones is a copy.
     """
     firsts = paragraphs.groupBy("label").agg(
         F.min(F.struct("doc", "start", "end")).alias("first"),
         F.max(F.struct("doc", "start")).alias("last"),
     )
     with_copies = firsts.where("last.doc != first.doc OR last.start >= first.end")
-    is_copy = (F.col("doc") != F.col("first.doc")) | (F.col("start") >= F.col("first.end"))
+    is_copy = F.expr("doc != first.doc OR (start >= first.end AND echoes)")
     return (
         lookup(paragraphs, with_copies, "label", "inner")
         .groupBy("doc")

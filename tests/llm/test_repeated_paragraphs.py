@@ -51,5 +51,26 @@ def test_odd_rows_come_back_once_and_unchanged(cleaned):
     assert sorted(odd, key=repr) == sorted(set(corpora.odd_documents()), key=repr)
 
 
+def texts_left(spark, texts: list[str]) -> list[str]:
+    rows = remove_repeated_paragraphs(corpora.documents(spark, enumerate(texts))).collect()
+    assert all(row.n_repeated for row in rows)
+    return [row.text for row in sorted(rows, key=lambda row: row.doc_id)]
+
+
+def test_a_passage_of_a_much_copied_text_is_found_in_one_other_document(spark):
+    texts, expected = [], []
+    for n_copies in (3, 5, 1100):
+        a, b, c, d, passage = (prose((part, n_copies), 60) for part in range(5))
+        texts += [f"{a} {passage} {b}"] * n_copies + [f"{c} {passage} {d}"]
+        expected += [f"{a} {passage} {b}"] + [""] * (n_copies - 1) + [f"{c}  {d}"]
+    assert texts_left(spark, texts) == expected
+
+
+def test_the_first_of_many_near_copies_stays_whole(spark):
+    groups = [[edited(prose(n, 300), (n, k), 1) for k in range(40)] for n in range(5)]
+    expected = [text for first, *others in groups for text in [first] + [""] * len(others)]
+    assert texts_left(spark, [text for group in groups for text in group]) == expected
+
+
 def test_empty_table(spark):
     assert remove_repeated_paragraphs(corpora.documents(spark, [])).collect() == []
