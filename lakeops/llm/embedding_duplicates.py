@@ -22,7 +22,7 @@ from lakeops.llm.documents import document_key, one_per_key, store, with_finding
 from lakeops.llm.hashing import as_lists, offsets_of
 from lakeops.llm.proximity_graph import build_graph, range_search
 from lakeops.operators.joins import lookup
-from lakeops.session import parallelism
+from lakeops.session import literal_frame, parallelism
 
 _FAN_OUT = 256
 _SAMPLE_PER_CENTROID = 64
@@ -30,6 +30,9 @@ _CLUSTERING_PASSES = 8
 _VECTORS_PER_ASSIGNMENT = 1 << 14
 _ATTEMPTS = 4
 
+# With so many linked vectors in the audit, none weighs more than a hundredth of the recall.
+_ENOUGH_LINKED = 100
+
 # The search runs in single precision and a little beyond the threshold; the verification does not.
 _SEARCH_MARGIN = 0.02
 
@@ -50,9 +53,11 @@ def find_embedding_duplicates(
 
     Adds ``n_links``, the ``component_id``, which is the smallest id that links reach, and whether
     the row is the one ``kept`` of its component. No link is false. ``audit_recall`` is the mean
-    share of their true links that ``audit_size`` sampled vectors found, by brute force against all
-    rows. Below ``min_recall`` the search is repeated with twice the ``overlap`` and ``beam``, and
-    after four attempts it raises. Centroids are fitted to 64 sampled vectors each.
+    share of their true links that sampled vectors found, by brute force against all rows. They are
+    drawn ``audit_size`` at a time until 100 have links or all are drawn, so the rarer links are,
+    the more the audit costs. If no two distinct vectors link, ``audit_recall`` is null. Below
+    ``min_recall`` the search is repeated with twice the ``overlap`` and ``beam``, and after four
+    attempts it raises. Centroids are fitted to 64 sampled vectors each.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing.
     Vectors of different lengths do not link. Rows are told apart, and null ids, repeated rows and
@@ -62,14 +67,14 @@ def find_embedding_duplicates(
     copies = vectors.groupBy("content").agg(F.min("node"), F.count("*"))
     copies = copies.toDF("content", "node", "copies")
     nodes = store(copies.join(vectors.select("node", "vector"), "node"), "nodes")
-    truth = _links_by_brute_force(nodes, threshold, audit_size)
+    truth = _audited_links(nodes, threshold, audit_size)
     for effort in (2**attempt for attempt in range(_ATTEMPTS)):
         members = _deal_into_shards(nodes, overlap * effort, shard_size)
         found = _search(members, _united_graph(members, beam * effort), threshold, beam * effort)
         n_found = found.groupBy("node").agg(F.sum("n_links").alias("n_found"))
         shares = truth.join(n_found, "node", "left").selectExpr("avg(nvl(n_found, 0) / n_true)")
-        recall = shares.fillna(1.0).first()[0]
-        if recall >= min_recall:
+        recall = shares.first()[0]
+        if recall is None or recall >= min_recall:
             break
     else:
         raise RuntimeError(f"the search found only {recall:.1%} of the audited links")
@@ -92,7 +97,7 @@ def find_embedding_duplicates(
             "n_links": F.coalesce(found["n_links"], F.lit(0)),
             "component_id": F.coalesce(found["id"], F.col(quoted(id_col))),
             "kept": F.coalesce(found["is_first"], F.lit(True)),
-            "audit_recall": F.lit(recall),
+            "audit_recall": F.lit(recall).cast("double"),
         },
     )
 
@@ -249,9 +254,21 @@ def _verified(
     return n_links, labels
 
 
-def _links_by_brute_force(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
-    """For the sampled nodes that have links to other nodes, their number ``n_true``."""
-    drawn = nodes.orderBy("content").limit(audit_size).select("node", "vector").toArrow()
+def _audited_links(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
+    """A sample of the nodes that have links to other nodes, with their number ``n_true``."""
+    linked, undrawn = [], nodes
+    while len(linked) < _ENOUGH_LINKED:
+        drawn = undrawn.orderBy("content").limit(audit_size).toArrow()
+        if not drawn.num_rows:
+            break
+        linked += _links_by_brute_force(nodes, drawn, threshold)
+        last = (F.lit(half).cast("long") for half in drawn["content"][-1].as_py().values())
+        undrawn = nodes.where(F.col("content") > F.struct(*last))
+    return literal_frame(nodes.sparkSession, linked, "node bigint, n_true bigint")
+
+
+def _links_by_brute_force(nodes: DataFrame, drawn: pa.Table, threshold: float) -> list[tuple]:
+    """The drawn nodes that have links to other nodes, each with their number."""
     sample = nodes.sparkSession.sparkContext.broadcast(drawn)
 
     def of_length(rows, length):
@@ -270,7 +287,9 @@ def _links_by_brute_force(nodes: DataFrame, threshold: float, audit_size: int) -
                     yield pa.record_batch({"node": asking, "n_true": n_true}).filter(n_true > 0)
 
     counted = nodes.mapInArrow(count, "node bigint, n_true bigint")
-    return store(counted.groupBy("node").agg(F.sum("n_true").alias("n_true")), "audit")
+    totals = counted.groupBy("node").sum("n_true").collect()
+    sample.destroy()
+    return [tuple(row) for row in totals]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

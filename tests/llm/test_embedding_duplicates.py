@@ -60,6 +60,27 @@ def test_recall_with_pairs_at_the_threshold_a_crowd_and_two_levels(spark, monkey
     assert found.audit_recall[0] == pytest.approx((found.n_links / true_links).mean(), abs=0.01)
 
 
+def test_the_audit_notices_the_loss_of_a_rare_link(spark, monkeypatch):
+    search, searches = embedding_duplicates._search, []
+
+    def blind_at_first(*arguments):
+        searches.append(search(*arguments))
+        return searches[-1] if len(searches) > 1 else searches[-1].limit(0)
+
+    monkeypatch.setattr(embedding_duplicates, "_search", blind_at_first)
+    apart = np.eye(40)
+    rows = embeddings(spark, enumerate(np.vstack([apart, apart[7] + apart[8] / 10]).tolist()))
+    linked = find_embedding_duplicates(rows, audit_size=5).where("n_links > 0")
+    assert_rows(linked.select("vec_id", "audit_recall"), [(7, 1.0), (40, 1.0)])
+
+
+def test_recall_is_null_without_a_link_to_measure_it_by(spark):
+    rows = embeddings(spark, enumerate(np.eye(5).tolist()))
+    found = find_embedding_duplicates(rows, audit_size=2).select("n_links", "audit_recall")
+    assert found.dtypes[1] == ("audit_recall", "double")
+    assert_rows(found, [(0, None)] * 5)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [
