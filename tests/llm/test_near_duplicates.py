@@ -9,8 +9,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lakeops.llm.hashing import Shingles, mix
-from lakeops.llm.near_duplicates import find_near_duplicates, random_draws, weighted_samples
+from lakeops.llm.hashing import Shingles, mix, offsets_of
+from lakeops.llm.near_duplicates import (
+    find_near_duplicates,
+    passage_counts,
+    random_draws,
+    weighted_samples,
+)
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
 from tests.support import assert_rows
@@ -34,11 +39,18 @@ def corpus() -> list[tuple]:
     return [*enumerate(texts), (None, prose("copied", 60)), *corpora.odd_documents()]
 
 
+def rarest_passages(counts: list[int], width: int) -> list[int]:
+    passages = [max(counts[n : n + width]) for n in range(max(len(counts) - width + 1, 1))]
+    return [min(passages[max(n - width + 1, 0) : n + 1]) for n in range(len(counts))]
+
+
 def classes_by_all_pairs(docs: list[tuple]) -> list[tuple]:
-    counts = [Counter(corpora.shingles(text) or [text or ""]) for _, text in docs]
-    holders = Counter(shingle for own in counts for shingle in own)
-    rarity = {s: 1 + math.log((1 + len(docs)) / (1 + n)) for s, n in holders.items()}
-    weights = [{s: n * rarity[s] for s, n in own.items()} for own in counts]
+    texts = [corpora.shingles(text) or [text or ""] for _, text in docs]
+    holders = Counter(shingle for own in texts for shingle in set(own))
+    weights = [Counter() for _ in texts]
+    for own, weight in zip(texts, weights):
+        for shingle, n in zip(own, rarest_passages([holders[s] for s in own], 11)):
+            weight[shingle] += 1 + math.log((1 + len(docs)) / (1 + n))
     totals = [sum(own.values()) for own in weights]
 
     def similar(a, b):
@@ -68,6 +80,22 @@ def test_shared_boilerplate_alone_would_link_without_the_weights():
     assert all(size == 1 for *_, size, _ in classes_by_all_pairs(corpus())[74:114])
 
 
+def test_an_edit_counts_no_more_in_a_large_group_than_in_a_pair(spark):
+    popular, rare = prose("popular", 200), prose("rare", 200)
+    group = [*[popular] * 150, *(edited(popular, n, 4) for n in range(150))]
+    texts = [*group, rare, edited(rare, 0, 4), edited(popular, "rewritten", 30)]
+    found = find_near_duplicates(corpora.documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "class_id"), list(enumerate([*[0] * 300, 300, 300, 302])))
+
+
+@pytest.mark.parametrize("sizes", [[1], [10], [11], [3, 4], [40, 1, 10, 11, 12, 2, 300]])
+def test_passages_stay_within_their_texts(sizes):
+    rng = np.random.default_rng(0)
+    texts = [rng.integers(1, 1000, size).tolist() for size in sizes]
+    found = passage_counts(np.concatenate(texts), offsets_of(sizes), 11)
+    assert found.tolist() == [n for counts in texts for n in rarest_passages(counts, 11)]
+
+
 def test_samples_agree_as_often_as_the_weighted_similarity_says():
     rng = np.random.default_rng(0)
     one, other = rng.uniform(0.5, 12, (2, 900)).astype(np.float32)
