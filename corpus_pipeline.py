@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop what scores 0.5 or more. Empty texts stay."""
     labels = load(spark, sf_dir, "labels").where(~is_held_out())
     model = train_toxicity(load(spark, sf_dir, "documents"), labels)
-    return model.score(_wrapped(docs)).where("score < 0.5").select("row.*")
+    return _unwrapped(model.score(_wrapped(docs)).where("score < 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,21 +31,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     ``n_chars`` follows the new text. Texts that were null or empty to begin with stay.
     """
     left = remove_repeated_lines(_wrapped(docs)).where(r"size(removed) = 0 OR text RLIKE '\\S'")
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast("long"))
-    return left.select(row.alias("row")).select("row.*")
+    lengths = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return _unwrapped(left).withColumns(lengths)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of near copies. Null and empty texts are one class."""
-    return find_near_duplicates(_wrapped(docs)).where("kept").select("row.*")
+    return _unwrapped(find_near_duplicates(_wrapped(docs)).where("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of an item of ``benchmark``. Empty ones stay."""
     flagged = flag_contaminated(_wrapped(docs), load(spark, sf_dir, "benchmark"))
-    return flagged.where("NOT contaminated").select("row.*")
+    return _unwrapped(flagged.where("NOT contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,5 +71,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Keep the whole row in a struct, where no result column of an operator can replace a part."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """Keep the row in a struct, where no result column of an operator can replace a part.
+
+    The struct only holds the place of the text, so that sorts and joins carry each text once.
+    """
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    """The columns that :func:`_wrapped` was given, with the text as it is now."""
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import pytest
 
@@ -10,7 +11,7 @@ import corpus_pipeline
 from lakeops.llm import queries
 from lakeops.llm.repeated_lines import remove_repeated_lines
 from tests.llm import corpora
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 
 def corpus() -> list[tuple]:
@@ -67,5 +68,22 @@ def test_a_short_shared_line_stays_only_once_in_the_query_and_the_pipeline(spark
     assert_rows(staged.select("doc_id", "text"), expected)
 
 
+def test_dropping_emptied_documents_takes_one_python_worker_a_task(spark, tmp_path):
+    docs = corpora.documents(spark, [(0, "shared"), (1, "shared"), (2, "own\nshared")])
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert executed_plan(left).count("ArrowEvalPython") == 1
+    assert_rows(left.select("doc_id", "text"), [(0, "shared"), (2, "own")])
+
+
+def test_the_pipeline_carries_each_text_once_through_the_operator(spark, tmp_path):
+    text = corpora.prose("once", 20)
+    docs = corpora.documents(spark, [(0, text)])
+    spy = mock.Mock(wraps=remove_repeated_lines)
+    with mock.patch.object(corpus_pipeline, "remove_repeated_lines", spy):
+        left = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert str(spy.call_args.args[0].first()).count(text) == 1
+    assert (left.dtypes, left.collect()) == (docs.dtypes, docs.collect())
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(corpora.documents(spark, [])).collect() == []
