@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+import sys
 from collections import Counter
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakeops.llm.repeated_substrings import remove_repeated_substrings
+from lakeops.llm.repeated_substrings import _search_keys, remove_repeated_substrings
 from lakeops.llm.suffix_sorting import suffix_array
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
@@ -22,6 +26,61 @@ def test_suffix_array_is_the_sorted_order(data):
     assert suffix_array(data).tolist() == sorted(range(len(data)), key=lambda n: data[n:])
 
 
+def with_lines_run(function: Callable, *arguments) -> tuple[object, int]:
+    """The result of a call, and how many lines of Python it ran: a cost that no host changes."""
+    events = Counter()
+
+    def count(frame, event, argument):
+        events[event] += 1
+        return count
+
+    earlier = sys.gettrace()
+    sys.settrace(count)
+    try:
+        return function(*arguments), events["line"]
+    finally:
+        sys.settrace(earlier)
+
+
+@pytest.mark.parametrize(
+    "data",
+    [
+        pytest.param(b"a" * 12_000, id="run"),
+        pytest.param(b"a" * 6_000 + b"b" * 6_000, id="rising runs"),
+        pytest.param(b"\xff\0\0" * 4_000, id="period"),
+        pytest.param(b"".join([b"\0", *(b" %03d" % n for n in range(999, 0, -1))]) * 3, id="fall"),
+        pytest.param(prose("copied", 400).encode() * 4, id="copies"),
+    ],
+)
+def test_long_repeats_are_sorted_without_a_step_for_each_byte(data):
+    order, n_lines = with_lines_run(suffix_array, data)
+    assert order.tolist() == sorted(range(len(data)), key=lambda n: data[n:])
+    assert n_lines < len(data)
+
+
+def test_suffix_array_of_megabytes():
+    data = random.Random(3).randbytes(2_200_000)
+    padded = np.frombuffer(data + bytes(7), np.uint8)
+    heads = np.lib.stride_tricks.sliding_window_view(padded, 8).copy().view(">u8").ravel()
+    assert len(np.unique(heads, return_counts=True)[0]) == len(data)
+    assert np.array_equal(suffix_array(data), np.argsort(heads))
+
+
+def test_many_small_keys_and_a_large_one_are_searched_in_few_steps():
+    rng, pieces, expected = random.Random(7), [], []
+    for key in range(300):
+        shared = rng.randbytes(399 + key % 3)
+        for copy in range(100 if key == 151 else 2):
+            digest, edge = f"{key} {copy}".encode(), bytes([copy]) * 20
+            pieces.append({"digest": digest, "key": key, "text": edge + shared + edge})
+            if len(shared) >= 400:
+                expected.append((digest, 20, 20 + len(shared)))
+    rng.shuffle(pieces)
+    spans, n_lines = with_lines_run(_search_keys, pa.Table.from_pylist(pieces), 400)
+    assert sorted(zip(*spans.to_pydict().values())) == sorted(expected)
+    assert n_lines < sum(len(piece["text"]) for piece in pieces) / 4
+
+
 def by_brute_force(docs: list[tuple], width: int) -> list[tuple]:
     """Each id with its number of bytes, its number of removed runs and its remaining bytes."""
     texts = [(text or "").encode() for _, text in docs]
