@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import hashlib
+import os
 import subprocess
 import sys
 import weakref
@@ -138,6 +139,39 @@ def test_a_write_that_breaks_off_leaves_the_old_file_and_nothing_else(tmp_path):
     assert read_files(tmp_path) == {"key": b"old"}
 
 
+def test_a_new_file_on_a_disk_needs_no_rename_and_its_folder_is_created_once(tmp_path):
+    tree, file_system = FileTree(tmp_path), mock.Mock(wraps=LocalFileSystem())
+    tree._connection = (file_system, str(tmp_path))
+    written = {"a/b/empty": b"", "a/b/.é": b"hidden", "a/top": b"old"}
+    for key, body in written.items():
+        tree.write(key, body)
+    assert [call[0] for call in file_system.method_calls] == ["create_dir"]
+    with tree.open("a/top") as opened_before:
+        tree.write("a/top", b"new")
+        assert opened_before.read() == b"old"
+    assert read_files(tmp_path) == written | {"a/top": b"new"}
+
+
+@pytest.mark.parametrize("has_unnamed_files", [True, False])
+def test_odd_keys_fail_alone_and_leave_nothing(tmp_path, monkeypatch, has_unnamed_files):
+    if not has_unnamed_files:
+        monkeypatch.delattr(os, "O_TMPFILE", raising=False)
+    tree = FileTree(tmp_path)
+    for key, body in [*OBJECTS.items()] * 2:
+        tree.write(key, body)
+    for key in [None, "", "a", "a/", "a/./b", "top/x", "x" * 300, "top\0", "a\0/b"]:
+        with pytest.raises(storage_calls.STORAGE_ERRORS):
+            tree.write(key, b"x")
+    assert read_files(tmp_path) == OBJECTS
+
+
+def test_a_disk_that_takes_a_few_bytes_at_a_time_gets_them_all(tmp_path):
+    write = os.write
+    with mock.patch.object(os, "write", lambda handle, chunk: write(handle, chunk[:2])):
+        FileTree(tmp_path).write("key", [b"first", b"", b"second"])
+    assert read_files(tmp_path) == {"key": b"firstsecond"}
+
+
 def counting_object_store(root):
     remote, file_system = FileTree("s3a://bucket"), mock.Mock(wraps=LocalFileSystem())
     remote._connection = (file_system, str(root))
