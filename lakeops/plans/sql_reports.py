sql_rollup: count distinct assets apart from the sums

Symptom: Totalling the work per run and step shuffled 65 MB for 45 MB of input.
Evidence: With the distinct count inside the ROLLUP, each of 2.26 million shuffled asset rows carried three partial sums and all grouping columns. The largest task held 42 MB.
Fix: Only the sums per run and step are rolled up, and each level counts its assets from its own keys. Tasks still drop repeats before the shuffle, so a hot asset stays harmless, and nothing is joined or broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 359 -> 355 s, shuffle 0.64 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1056 -> 975 s, shuffle 3.99 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.14 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 302 -> 315 s, shuffle 0.55 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -151,23 +151,39 @@ GROUP BY ALL
 def work_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The work per run and step (level 0), per run (level 1) and in all (level 2).
 
-    ``ROLLUP`` gives no grand total for an empty table, so it is given one row that counts nothing.
+    A distinct count inside the ``ROLLUP`` would shuffle all sums along with every asset of every
+    level. So only the sums are rolled up, and each level counts its assets from its own keys.
+    The last count also gives an empty table its grand total.
     """
     return sandbox_with(spark, sf_dir, "task_results").sql(
         """
-        WITH work AS (
-            SELECT run_id, step, status, asset_id, duration_ms, 1 AS n FROM task_results
+        WITH per_step AS (
+            SELECT run_id, step, count(*) AS n_rows, count_if(status = 'FAILURE') AS n_failed,
+                   sum(duration_ms) AS total_ms
+            FROM task_results
+            GROUP BY run_id, step
+        ),
+        figures AS (
+            SELECT CAST(grouping(run_id) + grouping(step) AS INT) AS total_level, run_id, step,
+                   0 AS n_assets, sum(n_rows) AS n_rows, sum(n_failed) AS n_failed,
+                   sum(total_ms) AS total_ms
+            FROM per_step
+            GROUP BY ROLLUP (run_id, step)
             UNION ALL
-            SELECT NULL, NULL, NULL, NULL, NULL, 0
+            SELECT 0, run_id, step, count(asset_id), 0, 0, NULL
+            FROM (SELECT DISTINCT asset_id, run_id, step FROM task_results)
+            GROUP BY run_id, step
+            UNION ALL
+            SELECT 1, run_id, NULL, count(asset_id), 0, 0, NULL
+            FROM (SELECT DISTINCT asset_id, run_id FROM task_results)
+            GROUP BY run_id
+            UNION ALL
+            SELECT 2, NULL, NULL, count(DISTINCT asset_id), 0, 0, NULL FROM task_results
         )
-        SELECT CAST(grouping(run_id) + grouping(step) AS INT) AS total_level, run_id, step,
-               sum(n) AS n_rows,
-               count_if(status = 'FAILURE') AS n_failed,
-               count(DISTINCT asset_id) AS n_assets,
-               sum(duration_ms) AS total_ms
-        FROM work
-        GROUP BY ROLLUP (run_id, step)
-        HAVING n_rows > 0 OR total_level = 2
+        SELECT total_level, run_id, step, sum(n_rows) AS n_rows, sum(n_failed) AS n_failed,
+               sum(n_assets) AS n_assets, sum(total_ms) AS total_ms
+        FROM figures
+        GROUP BY total_level, run_id, step
         """
     )
 

@@ -110,6 +110,34 @@ def test_sketches_of_hot_keys_are_merged_in_two_levels(spark):
     assert plan.count("Exchange") == 2
 
 
+def test_rollup_shuffles_assets_without_sums_and_broadcasts_nothing(spark):
+    plan = executed_plan(sql_reports.work_rollup(spark, data_folder("sf0.01")))
+    per_asset = re.findall(r"keys=\[[^\]]*asset_id[^\]]*\], functions=\[([^\]]*)\]", plan)
+    assert set(per_asset) == {""}
+    assert "Broadcast" not in plan
+
+
+def test_rollup_counts_repeats_and_tells_null_keys_from_subtotals(spark, tmp_path):
+    results = [
+        *[result(1, status="FAILURE")] * 2,
+        result(2, step=None, status=None, duration_ms=-5),
+        result(3, run_id=None, step=None, duration_ms=None),
+        result(4, run_id="", asset_id=None, status="failure"),
+    ]
+    write_tables(tmp_path, {"task_results": results})
+    expected = [
+        (0, "nightly", "render", 2, 2, 1, 2000),
+        (0, "nightly", None, 1, 0, 1, -5),
+        (0, None, None, 1, 0, 1, None),
+        (0, "", "render", 1, 0, 0, 1000),
+        (1, "nightly", None, 3, 2, 1, 1995),
+        (1, None, None, 1, 0, 1, None),
+        (1, "", None, 1, 0, 0, 1000),
+        (2, None, None, 5, 2, 1, 2995),
+    ]
+    assert_rows(sql_reports.work_rollup(spark, str(tmp_path)), expected)
+
+
 def reads_of(tables):
     requests = table_rows(tables, "object_requests")
     return [r for r in requests if r["verb"] == "get" and r["object_key"] is not None]
